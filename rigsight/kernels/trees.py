@@ -1,0 +1,83 @@
+"""Growing and applying single regression trees on binned features, a whole level at a time."""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Tree(NamedTuple):
+    """A complete binary tree in heap order, with the root at 1. Values above a threshold go right."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """Return the leaf value for each row of a matrix of features."""
+        starts, flat = np.arange(0, rows.size, rows.shape[1]), rows.ravel()
+        node = np.ones(len(rows), np.intp)
+        for _ in range(len(self.leaves).bit_length() - 1):
+            node = 2 * node + (flat.take(starts + self.features.take(node)) > self.thresholds.take(node))
+        return self.leaves.take(node - len(self.leaves))
+
+
+def bin_features(rows: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut every feature at its quantiles. Returns the rows' bin numbers and each feature's upper bin edges."""
+    ranks = np.arange(1, n_bins + 1) * (len(rows) - 1) // n_bins
+    edges = np.sort(rows.T, axis=1)[:, ranks]
+    binned = np.zeros(rows.shape, np.uint8)
+    for edge in edges.T[:-1]:
+        binned += rows > edge
+    return binned, edges
+
+
+def grow_tree(binned: np.ndarray, edges: np.ndarray, labels: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
+    """Grow a tree on a bootstrap sample. Each node takes the best split of a random third of the features."""
+    n_features, n_bins = edges.shape
+    draws = np.bincount(random.integers(len(labels), size=len(labels)))
+    drawn = np.flatnonzero(draws)
+    weights = draws[drawn].astype(float)
+    weighted_labels = weights * labels[drawn]
+    starts, flat = drawn * n_features, binned.ravel()
+
+    tree = Tree(np.zeros(2**depth, np.int16), np.full(2**depth, np.inf, edges.dtype), np.zeros(2**depth))
+    heap_places = np.ones(1, np.intp)
+    node = np.zeros(len(drawn), np.intp)
+    for _ in range(depth):
+        n_nodes = len(heap_places)
+        candidates = random.random((n_features, n_nodes)).argsort(axis=0)[: math.ceil(n_features / 3)]
+        histograms = np.empty((2, len(candidates), n_nodes * n_bins))
+        first_cell = node * n_bins
+        for slot, candidate in enumerate(candidates):
+            cell = first_cell + flat.take(starts + candidate.take(node))
+            histograms[0, slot] = np.bincount(cell, weights, n_nodes * n_bins)
+            histograms[1, slot] = np.bincount(cell, weighted_labels, n_nodes * n_bins)
+        slot, cut = _best_splits(*histograms.reshape(2, -1, n_nodes, n_bins))
+        feature = candidates[slot, np.arange(n_nodes)]
+        tree.features[heap_places] = feature
+        tree.thresholds[heap_places] = np.where(cut < n_bins - 1, edges[feature, cut], np.inf)
+
+        n_children = 1 + (cut < n_bins - 1)
+        first_child = np.cumsum(n_children) - n_children
+        node = first_child.take(node) + (flat.take(starts + feature.take(node)) > cut.astype(np.uint8).take(node))
+        heap_places = np.repeat(2 * heap_places + 1, n_children)
+        heap_places[first_child] -= 1
+
+    tree.leaves[heap_places - 2**depth] = np.bincount(node, weighted_labels) / np.bincount(node, weights)
+    return tree
+
+
+def _best_splits(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From histograms (candidate, node, bin), find each node's split with the greatest variance reduction.
+
+    A node that no split improves gets the last bin, which sends all of its rows to the left.
+    """
+    left_counts, left_sums = counts.cumsum(axis=2), sums.cumsum(axis=2)
+    count, total = left_counts[:, :, -1:], left_sums[:, :, -1:]
+    excess = left_sums - left_counts * (total / count)
+    balance = left_counts * (count - left_counts)
+    gains = np.divide(excess * excess, balance, out=np.zeros_like(balance), where=balance > 0)
+    by_node = gains.transpose(1, 0, 2).reshape(counts.shape[1], -1)
+    slot, cut = np.divmod(by_node.argmax(axis=1), counts.shape[2])
+    return slot, np.where(by_node.max(axis=1) > 0, cut, counts.shape[2] - 1)
