@@ -41,12 +41,14 @@ JOBS = {job.__name__: job for area in _AREAS for job in area.JOBS}
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run a job by name. With an output folder, even a job that only returns rows leaves them there."""
+    """Run a job by name. With an output folder, its result is also left there under that name."""
     job = JOBS[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, output_dir)
-    result = job(spark, data_dir)
-    return Output(spark, output_dir).save(name, result) if output_dir else result
+    if not output_dir:
+        return job(spark, data_dir)
+    output = Output(spark, output_dir)
+    writes_tables = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, data_dir, output_dir) if writes_tables else job(spark, data_dir)
+    return result if job in live.JOBS or output.holds(name, result) else output.save(name, result)
 
 
 def _headline(documented: object) -> str:

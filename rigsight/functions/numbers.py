@@ -3,8 +3,9 @@
 # A decimal with an optional sign and exponent, possibly padded with spaces.
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-_BUCKETS_PER_OCTAVE = 16
-_SMALLEST_EXPONENT = -1075
+# Buckets are about 4% wide, and the natural logarithm of every positive double exceeds -745.
+_BUCKETS_PER_E_FOLD = 24
+_LOG_OFFSET = 745
 
 
 def literal(number: float) -> str:
@@ -38,5 +39,5 @@ def round_binary(value: str, decimals: int) -> str:
 
 def magnitude_bucket(value: str) -> str:
     """An order-preserving bucket number on a logarithmic scale; all doubles fall into under 70,000."""
-    octaves = f"log2(abs({value})) - ({_SMALLEST_EXPONENT})"
-    return f"if({value} = 0, 0, bigint(signum({value})) * floor(({octaves}) * {_BUCKETS_PER_OCTAVE}))"
+    bucket = f"int(signum({value}) * (ln(abs({value})) + {_LOG_OFFSET}) * {_BUCKETS_PER_E_FOLD})"
+    return f"coalesce({bucket}, 0)"

@@ -1,11 +1,13 @@
 """Conversions between Arrow data and NumPy arrays."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_VALUES_PER_BATCH = 100_000
+
 
 def columns_to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Return numeric columns side by side."""
@@ -38,3 +40,16 @@ def to_records(batch: pa.RecordBatch) -> Iterator[dict]:
     for cells in zip(*batch.columns):
         values = (cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py() for cell in cells)
         yield dict(zip(batch.schema.names, values))
+
+
+def to_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather dictionaries into batches of bounded size. Columns that a dictionary lacks are null."""
+    pending, n_values = [], 0
+    for record in records:
+        pending.append(record)
+        n_values += sum(getattr(value, "size", 1) for value in record.values())
+        if n_values >= _VALUES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(pending, schema=schema)
+            pending, n_values = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema=schema)

@@ -6,6 +6,11 @@ from typing import NamedTuple
 import numpy as np
 
 
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # The places are always in range, and this mode spares the bounds check that would double the time.
+    return values.take(places, mode="wrap")
+
+
 class Tree(NamedTuple):
     """A complete binary tree in heap order, with the root at 1. Values above a threshold go right."""
 
@@ -18,66 +23,77 @@ class Tree(NamedTuple):
         starts, flat = np.arange(0, rows.size, rows.shape[1]), rows.ravel()
         node = np.ones(len(rows), np.intp)
         for _ in range(len(self.leaves).bit_length() - 1):
-            node = 2 * node + (flat.take(starts + self.features.take(node)) > self.thresholds.take(node))
-        return self.leaves.take(node - len(self.leaves))
-
-
-def bin_features(rows: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut every feature at its quantiles. Returns the rows' bin numbers and each feature's upper bin edges."""
-    ranks = np.arange(1, n_bins + 1) * (len(rows) - 1) // n_bins
-    edges = np.sort(rows.T, axis=1)[:, ranks]
-    binned = np.zeros(rows.shape, np.uint8)
-    for edge in edges.T[:-1]:
-        binned += rows > edge
-    return binned, edges
-
-
-def grow_tree(binned: np.ndarray, edges: np.ndarray, labels: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
-    """Grow a tree on a bootstrap sample. Each node takes the best split of a random third of the features."""
-    n_features, n_bins = edges.shape
-    draws = np.bincount(random.integers(len(labels), size=len(labels)))
-    drawn = np.flatnonzero(draws)
-    weights = draws[drawn].astype(float)
-    weighted_labels = weights * labels[drawn]
-    starts, flat = drawn * n_features, binned.ravel()
-
-    tree = Tree(np.zeros(2**depth, np.int16), np.full(2**depth, np.inf, edges.dtype), np.zeros(2**depth))
-    heap_places = np.ones(1, np.intp)
-    node = np.zeros(len(drawn), np.intp)
-    for _ in range(depth):
-        n_nodes = len(heap_places)
-        candidates = random.random((n_features, n_nodes)).argsort(axis=0)[: math.ceil(n_features / 3)]
-        histograms = np.empty((2, len(candidates), n_nodes * n_bins))
-        first_cell = node * n_bins
-        for slot, candidate in enumerate(candidates):
-            cell = first_cell + flat.take(starts + candidate.take(node))
-            histograms[0, slot] = np.bincount(cell, weights, n_nodes * n_bins)
-            histograms[1, slot] = np.bincount(cell, weighted_labels, n_nodes * n_bins)
-        slot, cut = _best_splits(*histograms.reshape(2, -1, n_nodes, n_bins))
-        feature = candidates[slot, np.arange(n_nodes)]
-        tree.features[heap_places] = feature
-        tree.thresholds[heap_places] = np.where(cut < n_bins - 1, edges[feature, cut], np.inf)
-
-        n_children = 1 + (cut < n_bins - 1)
-        first_child = np.cumsum(n_children) - n_children
-        node = first_child.take(node) + (flat.take(starts + feature.take(node)) > cut.astype(np.uint8).take(node))
-        heap_places = np.repeat(2 * heap_places + 1, n_children)
-        heap_places[first_child] -= 1
-
-    tree.leaves[heap_places - 2**depth] = np.bincount(node, weighted_labels) / np.bincount(node, weights)
-    return tree
-
-
-def _best_splits(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From histograms (candidate, node, bin), find each node's split with the greatest variance reduction.
+            node = 2 * node + (_pick(flat, starts + _pick(self.features, node)) > _pick(self.thresholds, node))
+        return _pick(self.leaves, node - len(self.leaves))
+
+
+class TrainingSet:
+    """Labelled rows whose features are cut into bins at their quantiles."""
+
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, n_bins: int):
+        columns = rows.T.copy()
+        self._edges = np.sort(columns)[:, np.arange(1, n_bins + 1) * (len(rows) - 1) // n_bins]
+        self._edges[:, -1] = np.inf
+        self._bins = np.zeros(columns.shape, np.uint8)
+        for edge in self._edges.T:
+            self._bins += columns > edge[:, None]
+        # Splits are searched in 32-bit arithmetic, which needs labels that are centred and scaled.
+        self._labels = labels
+        centred = labels - np.median(labels)
+        self._scaled_labels = centred / (np.abs(centred).max() or 1.0)
+
+    def grow_tree(self, depth: int, random: np.random.Generator) -> Tree:
+        """Grow a tree on a bootstrap sample. Each node takes the best split of a random third of the features.
+
+        The nodes of a level share that draw. A row meets only one of them, so its forecast is
+        distributed just as if every node had drawn its own.
+        """
+        n_features, n_bins = self._edges.shape
+        draws = np.bincount(random.integers(len(self._labels), size=len(self._labels)))
+        drawn = np.flatnonzero(draws)
+        bins, weights = self._bins.take(drawn, axis=1, mode="wrap"), draws[drawn].astype(float)
+        weighted_labels = weights * self._scaled_labels[drawn]
+
+        tree = Tree(np.zeros(2**depth, np.int16), np.full(2**depth, np.inf, np.float32), np.zeros(2**depth))
+        heap_places = np.ones(1, np.intp)
+        # Every node owns a run of histogram cells, one per bin; a row is known by its node's first cell.
+        first_cell, row_numbers = np.zeros(len(drawn), np.intp), np.arange(len(drawn))
+        for _ in range(depth):
+            candidates = random.permutation(n_features)[: math.ceil(n_features / 3)]
+            counts, sums = np.empty((2, len(candidates), len(heap_places) * n_bins), np.float32)
+            for slot, candidate in enumerate(candidates):
+                cell = first_cell + bins[candidate]
+                counts[slot] = np.bincount(cell, weights, counts.shape[1])
+                sums[slot] = np.bincount(cell, weighted_labels, counts.shape[1])
+            cut, slot = _best_splits(counts, sums, n_bins)
+            feature = candidates[slot]
+            tree.features[heap_places], tree.thresholds[heap_places] = feature, self._edges[feature, cut]
+
+            n_children = 1 + (cut < n_bins - 1)
+            left_child = np.cumsum(n_children) - n_children
+            next_cell = (left_child[:, None] + (np.arange(n_bins) > cut[:, None])) * n_bins
+            deciding_bin = _pick(bins, _pick(np.repeat(feature * len(drawn), n_bins), first_cell) + row_numbers)
+            first_cell = _pick(next_cell, first_cell + deciding_bin)
+            heap_places = np.repeat(2 * heap_places + 1, n_children)
+            heap_places[left_child] -= 1
+
+        leaf = first_cell // n_bins
+        means = np.bincount(leaf, weights * self._labels[drawn]) / np.bincount(leaf, weights)
+        tree.leaves[heap_places - 2**depth] = means.clip(self._labels.min(), self._labels.max())
+        return tree
+
+
+def _best_splits(counts: np.ndarray, sums: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bin and the candidate at which each node's variance is reduced most.
 
     A node that no split improves gets the last bin, which sends all of its rows to the left.
     """
-    left_counts, left_sums = counts.cumsum(axis=2), sums.cumsum(axis=2)
-    count, total = left_counts[:, :, -1:], left_sums[:, :, -1:]
-    excess = left_sums - left_counts * (total / count)
-    balance = left_counts * (count - left_counts)
-    gains = np.divide(excess * excess, balance, out=np.zeros_like(balance), where=balance > 0)
-    by_node = gains.transpose(1, 0, 2).reshape(counts.shape[1], -1)
-    slot, cut = np.divmod(by_node.argmax(axis=1), counts.shape[2])
-    return slot, np.where(by_node.max(axis=1) > 0, cut, counts.shape[2] - 1)
+    running = np.tri(n_bins, dtype=np.float32)
+    left_counts, left_sums = running @ counts.reshape(-1, n_bins).T, running @ sums.reshape(-1, n_bins).T
+    gains = np.square(left_sums - left_counts * (left_sums[-1] / left_counts[-1]))
+    balance = left_counts * (left_counts[-1] - left_counts)
+    gains *= balance > 0
+    gains /= np.maximum(balance, 1)
+    by_node = gains.reshape(n_bins * len(counts), -1)
+    cut, slot = np.divmod(by_node.argmax(axis=0), len(counts))
+    return np.where(by_node.max(axis=0) > 0, cut, n_bins - 1), slot

@@ -1,5 +1,6 @@
 """Running NumPy code on bounded chunks of gapless series, and merging what the chunks report."""
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rigsight.kernels.arrays import to_records
+from rigsight.kernels.arrays import to_batches, to_records
 from rigsight.operators.ordering import overlapping_blocks
 from rigsight.workspace import task_count
 
@@ -45,9 +46,10 @@ def map_chunks(
     columns: str,
     before: int | str = 0,
     after: int = 0,
+    chunk_steps: int | None = None,
 ) -> DataFrame:
     """Call a kernel on every chunk of gapless series. It returns ``columns``, and the keys are added."""
-    size = CHUNK_STEPS
+    size = chunk_steps or CHUNK_STEPS
     schema = keyed_schema(series, keys, columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -63,16 +65,24 @@ def map_chunks(
     return spread.groupBy(*keys, "block").applyInArrow(run, schema)
 
 
+def map_parts(parts: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+    """Stream each partition's rows, few but with large arrays, through a function of dictionaries."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(transform(record for batch in batches for record in to_records(batch)), arrow_schema)
+
+    return parts.mapInArrow(run, schema)
+
+
 def merge_parts(
     parts: DataFrame, keys: Sequence[str], merge: Callable[[Iterator[dict]], dict], columns: str
 ) -> DataFrame:
     """Reduce each key's partial results to one row. They stream through ``merge`` one by one."""
-    schema = keyed_schema(parts, keys, columns)
-    arrow_schema = to_arrow_schema(schema)
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = merge(record for batch in batches for record in to_records(batch))
-        identity = {name: value.as_py() for name, value in zip(keys, key)}
-        yield pa.RecordBatch.from_pylist([identity | merged], schema=arrow_schema)
+    def merge_groups(records: Iterator[dict]) -> Iterator[dict]:
+        for identity, group in itertools.groupby(records, lambda record: {key: record[key] for key in keys}):
+            yield identity | merge(group)
 
-    return parts.repartition(task_count(parts.sparkSession), *keys).groupBy(*keys).applyInArrow(run, schema)
+    grouped = parts.repartition(task_count(parts.sparkSession), *keys).sortWithinPartitions(*keys)
+    return map_parts(grouped, merge_groups, keyed_schema(parts, keys, columns))

@@ -52,17 +52,8 @@ def chronological_split(
     )
 
 
-def _target_and_lags(lags: Sequence[int]) -> dict[str, Neighbourhood]:
-    return {TARGET: lead("res_mean")} | {f"res_lag{steps}": lag("res_mean", steps) for steps in lags}
-
-
-def supervise_series(
-    series: DataFrame, keys: Sequence[str], lags: Sequence[int] = LAGS, split: Split = Split()
-) -> DataFrame:
-    """Give a numbered long series its target, lags and split. Rows lacking the target or a lag are dropped."""
-    shifts = _target_and_lags(lags)
-    usable = with_neighbours(series, keys, shifts, keep_block=True).where(all_present(shifts))
-    return chronological_split(usable, keys, "step_no", "block", split).drop("block", "row_no", "step_no", "n_steps")
+def _target_and_lags(value: str, lags: Sequence[int]) -> dict[str, Neighbourhood]:
+    return {TARGET: lead(value)} | {f"res_lag{steps}": lag(value, steps) for steps in lags}
 
 
 def supervise_panel(
@@ -72,39 +63,44 @@ def supervise_panel(
     optional_lags: Sequence[int] = (),
     split: Split = Split(),
 ) -> DataFrame:
-    """Do what :func:`supervise_series` does, for all sensors of a wide panel at once.
+    """Turn a wide panel into rows per sensor and step, with the target, the lags and each sensor's split.
 
-    The sensors travel as one array and become rows only after the last shuffle. ``optional_lags``
-    are added too, but may be null.
+    Rows lacking the target or a lag are dropped; ``optional_lags`` may be null. The sensors travel
+    as one array, with a bit each for their presence, and become rows only after the last shuffle.
     """
     columns = sensor_columns(panel)
     kept = [name for name in panel.columns if name not in (*columns, "step_no", "n_steps")]
-    required = _target_and_lags(lags)
-    shifts = _target_and_lags([*lags, *optional_lags])
-    packed = panel.selectExpr(*kept, "step_no", "n_steps", f"{array_of(columns)} AS res_mean")
-    shifted = with_neighbours(packed, keys, shifts, keep_block=True)
-
-    usable = {
-        f"{column}_rows": f"int({all_present(f'{name}[{at}]' for name in required)})"
-        for at, column in enumerate(columns)
-    }
-    counted = running_totals(shifted, keys, "step_no", "block", usable).selectExpr(
-        *kept,
-        "res_mean",
-        *shifts,
-        f"{array_of(usable)} AS row_no",
-        f"{array_of(f'{name}_total' for name in usable)} AS n_rows",
+    present = " | ".join(f"if({column} IS NULL, 0L, {1 << at}L)" for at, column in enumerate(columns))
+    packed = panel.selectExpr(*kept, "step_no", "n_steps", f"{array_of(columns)} AS res_mean", f"{present} AS present")
+
+    shifts = _target_and_lags("res_mean", [*lags, *optional_lags])
+    masks = {f"has_{name}": shift for name, shift in _target_and_lags("present", lags).items()}
+    shifted = with_neighbours(packed, keys, shifts | masks, keep_block=True)
+    flagged = shifted.selectExpr("*", f"{' & '.join(masks)} AS usable")
+    counts = {f"{column}_rows": f"bit_get(usable, {at})" for at, column in enumerate(columns)}
+    counted = running_totals(flagged, keys, "step_no", "block", counts).selectExpr(
+        "*", f"{array_of(counts)} AS row_no", f"{array_of(f'{name}_total' for name in counts)} AS n_rows"
     )
-    sensor_ids = array_of(f"'{column.upper()}'" for column in columns)
     return (
-        counted.selectExpr("*", f"posexplode({sensor_ids}) AS (channel, sensor_id)")
+        counted.selectExpr("*", f"posexplode({array_of(repr(name.upper()) for name in columns)}) AS (channel, sensor_id)")
+        .where("bit_get(usable, channel) = 1")
         .selectExpr(
             *kept,
             "sensor_id",
-            *(f"{name}[channel] AS {name}" for name in ("res_mean", *shifts)),
-            f"{split.label('row_no[channel]', 'n_rows[channel]')} AS split",
+            *(f"get({name}, channel) AS {name}" for name in ("res_mean", *shifts)),
+            f"{split.label('get(row_no, channel)', 'get(n_rows, channel)')} AS split",
         )
-        .where(all_present(required))
+    )
+
+
+def supervise_complete_series(
+    series: DataFrame, keys: Sequence[str], lags: Sequence[int] = LAGS, split: Split = Split()
+) -> DataFrame:
+    """Do the same for a numbered long series without nulls, which loses rows only at its two ends."""
+    row_no, n_rows = f"(step_no - {max(lags)} + 1)", f"(n_steps - {max(lags)} - 1)"
+    shifted = with_neighbours(series, keys, _target_and_lags("res_mean", lags))
+    return shifted.where(f"{row_no} >= 1 AND {row_no} <= {n_rows}").selectExpr(
+        "* EXCEPT (step_no, n_steps)", f"{split.label(row_no, n_rows)} AS split"
     )
 
 

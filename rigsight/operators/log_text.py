@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from rigsight.functions.numbers import finite, is_finite, parse_decimal
-from rigsight.functions.times import run_start
 from rigsight.operators.groups import summarize
+from rigsight.operators.timeline import with_run_start
 from rigsight.schema import RUN_FIELDS
 
 DEFECTS = ("short", "long", "unreadable")
@@ -50,6 +50,5 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def count_defects(classified: DataFrame) -> DataFrame:
     """Count each file's lines per class, and tell whether its name holds a usable start."""
     counts = {"n_lines": "count(*)"} | {f"n_{name}": f"count_if(line_class = '{name}')" for name in LINE_CLASSES}
-    return summarize(classified, ["rig_id", "file_path"], **counts).selectExpr(
-        "rig_id", "file_path", f"{run_start('file_path')} IS NOT NULL AS has_start", *counts
-    )
+    files = with_run_start(summarize(classified, ["rig_id", "file_path"], **counts))
+    return files.selectExpr("rig_id", "file_path", "start_ts IS NOT NULL AS has_start", *counts)

@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from rigsight.functions.numbers import literal
+from rigsight.functions.rowwise import array_of
 from rigsight.operators.groups import summarize
 from rigsight.operators.ordering import over, time_block
-from rigsight.operators.quantiles import order_statistics
+from rigsight.operators.quantiles import nearest_rank, order_statistics
 from rigsight.operators.reshape import sensor_columns, summarize_sensors
 from rigsight.schema import CONTEXT_MEANS, RIG
 
@@ -86,14 +87,15 @@ def valid_means(steps: DataFrame) -> DataFrame:
 
     It works on wide steps, so a context mean appears once, weighted by the step's valid sensors.
     """
-    usable = {name: VALID_RANGES["res_mean"].format(name) for name in sensor_columns(steps)}
-    n_valid = " + ".join(f"if({test}, 1, 0)" for test in usable.values())
+    sensors, is_usable = sensor_columns(steps), VALID_RANGES["res_mean"]
+    n_valid = " + ".join(f"if({is_usable.format(name)}, 1, 0)" for name in sensors)
     context = filter_valid(steps, {name: VALID_RANGES[name] for name in CONTEXT_MEANS})
-    rows = [f"'{name}', {name}, n_valid" for name in CONTEXT_MEANS]
-    rows += [f"'res_mean', {name}, if({test}, 1, 0)" for name, test in usable.items()]
+    names = array_of(map(repr, [*CONTEXT_MEANS, *["res_mean"] * len(sensors)]))
+    weight = f"if(place < {len(CONTEXT_MEANS)}, n_valid, int({is_usable.format('value')}))"
     return (
         context.selectExpr("*", f"{n_valid} AS n_valid")
-        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, value, weight)")
+        .selectExpr("n_valid", f"posexplode({array_of([*CONTEXT_MEANS, *sensors])}) AS (place, value)")
+        .selectExpr(f"{names}[place] AS column_name", "value", f"{weight} AS weight")
         .where("weight > 0")
     )
 
@@ -104,8 +106,7 @@ def clipping_bounds(values: DataFrame, low: float = 0.01, high: float = 0.99, ra
     The bounds are the observed values at ranks ``ceil(low * n)`` and ``ceil(high * n)``, give or
     take ``rank_error * n``.
     """
-    # Decimal arithmetic keeps a product such as 0.07 * 100 from landing just above a whole rank.
-    ranks = {"bound_low": f"greatest(ceil({low!r}BD * n), 1)", "bound_high": f"greatest(ceil({high!r}BD * n), 1)"}
+    ranks = {"bound_low": nearest_rank(low), "bound_high": nearest_rank(high)}
     return order_statistics(values, ["column_name"], "value", ranks, "weight", rank_error)
 
 

@@ -12,6 +12,7 @@ from rigsight.functions.numbers import literal, magnitude_bucket
 from rigsight.functions.rowwise import array_of
 from rigsight.operators.groups import attach, summarize
 from rigsight.operators.ordering import over
+from rigsight.operators.reshape import melt, with_every_label
 from rigsight.workspace import materialize, task_count
 
 # A range with more values than this is split again; a smaller one is sorted.
@@ -69,6 +70,11 @@ def _finer_ranges(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parts.selectExpr("* EXCEPT (below, part)", f"below + sum(size) {over(parent, 'part')} - size AS below")
 
 
+def nearest_rank(probability: float) -> str:
+    """Return the rank ``ceil(probability * n)``, in decimals so that 0.07 * 100 doesn't land above 7."""
+    return f"greatest(ceil({probability!r}BD * n), 1)"
+
+
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, **probabilities: float) -> DataFrame:
     """Return, per key, ``n`` and the named exact quantiles, interpolated between neighbouring values."""
     positions = {name: f"{literal(p)} * (n - 1)" for name, p in probabilities.items()}
@@ -93,12 +99,8 @@ def for_sketching(df: DataFrame) -> DataFrame:
 def estimate_quantiles(
     df: DataFrame, columns: Sequence[str], rank_error: float = 1e-4, **probabilities: float
 ) -> DataFrame:
-    """Return, per ``column_name``, the exact count ``n`` and estimates of the named quantiles."""
-    aggregates = {f"{name}_n": f"count({name})" for name in columns}
-    aggregates |= {f"{name}_at": sketch(name, list(probabilities.values()), rank_error) for name in columns}
-    rows = ", ".join(f"'{name}', {name}_n, {name}_at" for name in columns)
-    estimates = summarize(for_sketching(df), [], **aggregates).selectExpr(
-        f"stack({len(columns)}, {rows}) AS (column_name, n, estimates)"
-    )
-    picks = (f"estimates[{at}] AS {name}" for at, name in enumerate(probabilities))
-    return estimates.selectExpr("column_name", "n", *picks)
+    """Return, per ``column_name``, the exact count ``n`` and observed values close to the named quantiles."""
+    values = melt(df.selectExpr(*columns), columns, "column_name", "value")
+    ranks = {name: nearest_rank(probability) for name, probability in probabilities.items()}
+    found = order_statistics(values, ["column_name"], "value", ranks, rank_error=rank_error)
+    return with_every_label(found, "column_name", columns).fillna({"n": 0})

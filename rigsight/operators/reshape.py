@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from rigsight.functions.rowwise import array_of
 from rigsight.operators.groups import summarize
 from rigsight.schema import CONTEXT_MEANS, SENSOR_IDS
 
@@ -27,8 +28,15 @@ def melt(df: DataFrame, columns: Mapping[str, str] | Sequence[str], label: str,
     """Turn columns into rows of a label and a value, nulls included. A mapping gives label and column."""
     labelled = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     kept = [name for name in df.columns if name not in labelled.values()]
-    pairs = ", ".join(f"'{text}', {name}" for text, name in labelled.items())
-    return df.selectExpr(*kept, f"stack({len(labelled)}, {pairs}) AS ({label}, {value})")
+    # Exploding one array generates far less code than ``stack`` or ``unpivot``, and runs faster.
+    rows = df.selectExpr(*kept, f"posexplode({array_of(labelled.values())}) AS (_place, {value})")
+    return rows.selectExpr(*kept, f"{array_of(map(repr, labelled))}[_place] AS {label}", value)
+
+
+def with_every_label(summary: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
+    """Return one row per label: the summary's row where it has one, and nulls where it doesn't."""
+    expected = summary.sparkSession.sql(f"SELECT explode({array_of(map(repr, labels))}) AS {column}")
+    return expected.join(summary, column, "left")
 
 
 def to_long(wide: DataFrame, value: str = "res_mean") -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rigsight.functions.times import bin_start, plus_seconds, reading_time, run_start
+from rigsight.functions.times import bin_start, plus_seconds, reading_time, run_stamp, stamp_time
 from rigsight.operators.groups import summarize
 from rigsight.operators.neighbours import lag, with_neighbours
 from rigsight.operators.ordering import number_rows, time_block
@@ -24,10 +24,15 @@ STEP_TOTALS = (
 STEP_TOTALS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STEP_TOTALS.items())
 
 
+def with_run_start(df: DataFrame) -> DataFrame:
+    """Add ``start_ts``, the time stamped into ``file_path`` as yyyyMMdd_HHmmss."""
+    stamped = df.selectExpr("*", f"{run_stamp('file_path')} AS _stamp")
+    return stamped.selectExpr("* EXCEPT (_stamp)", f"{stamp_time('_stamp')} AS start_ts")
+
+
 def with_reading_time(readings: DataFrame) -> DataFrame:
-    """Add the run's ``start_ts``, from ``file_path``, and the reading's own ``timestamp_raw``."""
-    started = readings.selectExpr("*", f"{run_start('file_path')} AS start_ts")
-    return started.selectExpr("*", f"{reading_time('start_ts', 'time_s')} AS timestamp_raw")
+    """Add the run's ``start_ts`` and the reading's own ``timestamp_raw``."""
+    return with_run_start(readings).selectExpr("*", f"{reading_time('start_ts', 'time_s')} AS timestamp_raw")
 
 
 def _per_step(readings: DataFrame, keys: Sequence[str], seconds: int, aggregates: dict[str, str]) -> DataFrame:

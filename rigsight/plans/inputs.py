@@ -6,17 +6,31 @@ from rigsight.operators.timeline import normalize_timeline, resample, with_readi
 from rigsight.schema import RUN_FIELDS
 from rigsight.sources import filesystem
 from rigsight.sources.run_files import RunFolder, open_run_folder, unpack_log_lines
-from rigsight.sources.tables import null_non_finite, read_table
+from rigsight.sources.tables import null_non_finite, read_table, table_path
 from rigsight.workspace import Output, materialize
 
 
+def _runs_path(data_dir: str) -> str:
+    return f"{data_dir}/runs"
+
+
+def has_loaded_readings(spark: SparkSession, data_dir: str) -> bool:
+    """Tell whether the data folder has a ``sensor_readings`` table, rather than only run files."""
+    return filesystem.exists(spark, table_path(data_dir, "sensor_readings"))
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded readings, with their times and with null for every missing number."""
+    """The readings, with their times and with null for every missing number.
+
+    They come from the table ``sensor_readings``, or without one straight from the folder ``runs``.
+    """
+    if not has_loaded_readings(spark, data_dir) and filesystem.exists(spark, _runs_path(data_dir)):
+        return open_run_folder(spark, _runs_path(data_dir)).readings().selectExpr("*", "timestamp(NULL) AS received_at")
     return prepare_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
 def prepare_readings(raw: DataFrame) -> DataFrame:
-    """Do the same for any batch or stream of raw readings."""
+    """Add times to a batch or stream of raw readings, and turn its NaN and infinite values into null."""
     return with_reading_time(null_non_finite(raw, RUN_FIELDS))
 
 
@@ -38,6 +52,6 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_folder(data_dir: str, output: Output, keep_unpacked: bool = False) -> RunFolder:
     """The run files waiting to be loaded: the folder ``runs`` if there is one, else ``log_lines`` unpacked."""
     spark = output.spark
-    if filesystem.exists(spark, f"{data_dir}/runs"):
-        return open_run_folder(spark, f"{data_dir}/runs")
+    if filesystem.exists(spark, _runs_path(data_dir)):
+        return open_run_folder(spark, _runs_path(data_dir))
     return unpack_log_lines(read_table(spark, data_dir, "log_lines"), output, keep_unpacked)

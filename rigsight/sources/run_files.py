@@ -13,7 +13,7 @@ from rigsight.operators.log_text import parse_numbers
 from rigsight.operators.timeline import with_reading_time
 from rigsight.schema import READING_COLUMNS, RUN_FIELDS
 from rigsight.sources import filesystem
-from rigsight.workspace import Output
+from rigsight.workspace import Output, task_count
 
 # Fields bind by position. They are read as text, so that one rule decides what is a number.
 RUN_SCHEMA = ", ".join(f"{field} string" for field in RUN_FIELDS)
@@ -87,7 +87,7 @@ def unpack_log_lines(lines: DataFrame, output: Output, keep_existing: bool = Fal
     if keep_existing and filesystem.is_complete(spark, output.path("run_manifest")):
         manifest = spark.read.parquet(output.path("run_manifest"))
     else:
-        ordered = lines.selectExpr(run, "line_no", "line_text").repartition("run")
+        ordered = lines.selectExpr(run, "line_no", "line_text").repartition(task_count(spark), "run")
         writer = ordered.sortWithinPartitions("run", "line_no").drop("line_no").write
         writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run").text(path)
         manifest = output.save("run_manifest", lines.select("rig_id", "file_path").distinct().selectExpr("*", run))

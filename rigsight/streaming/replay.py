@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rigsight.sources import filesystem
 from rigsight.sources.tables import read_table, table_path
-from rigsight.workspace import Output, task_count
+from rigsight.workspace import Output
 
 MIN_BATCHES = 3
 
@@ -16,7 +16,7 @@ _MAX_FILES_PER_BATCH = 10_000
 
 def files_per_batch(n_files: int) -> int:
     """Return a batch size that works through a backlog of files in several bounded batches."""
-    return min(max(n_files // MIN_BATCHES, 1), _MAX_FILES_PER_BATCH)
+    return min(max(math.ceil(n_files / MIN_BATCHES), 1), _MAX_FILES_PER_BATCH)
 
 
 def replay_table(data_dir: str, name: str, output: Output, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -30,7 +30,8 @@ def replay_table(data_dir: str, name: str, output: Output, columns: Sequence[str
     path, n_files = table_path(data_dir, name), len(table.inputFiles())
     if n_files < MIN_BATCHES:
         path = output.path(f"{name}_deliveries")
-        n_files = MIN_BATCHES * math.ceil(min(task_count(spark), spark.sparkContext.defaultParallelism) / 2)
         if not filesystem.is_complete(spark, path):
-            output.save(f"{name}_deliveries", table.repartition(n_files))
+            rows_per_file = math.ceil(table.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
+            output.save(f"{name}_deliveries", table, maxRecordsPerFile=str(rows_per_file))
+        n_files = sum(file.endswith(".parquet") for file in filesystem.child_names(spark, path))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(n_files)).parquet(path)

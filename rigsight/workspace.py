@@ -11,7 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+# The frames that merely read back a stored result, with their table's path if they have one.
+_stored: weakref.WeakKeyDictionary[DataFrame, str | None] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path under the shared folder."""
+def _new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rigsight/{label}-{uuid.uuid4().hex}"
 
 
@@ -37,7 +37,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if df not in _stored:
         shared_folder(df.sparkSession)
         df = df.checkpoint()
-        _stored.add(df)
+        _stored[df] = None
     return df
 
 
@@ -56,7 +56,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+        self.folder = str(folder).rstrip("/") if folder else _new_folder(spark, "output")
 
     def path(self, name: str) -> str:
         """Return the location of the table with this name."""
@@ -70,5 +70,14 @@ class Output:
         table = self.spark.read.schema(df.schema).parquet(path)
         if partition_by:
             table = table.select(*df.columns)
-        _stored.add(table)
+        _stored[table] = path
         return table
+
+    def holds(self, name: str, df: DataFrame) -> bool:
+        """Tell whether a frame is what :meth:`save` returned for this name."""
+        return _stored.get(df) == self.path(name)
+
+
+def scratch_output(spark: SparkSession) -> Output:
+    """Return a new folder on shared storage, for tables that only the running job needs."""
+    return Output(spark, _new_folder(spark, "scratch"))

@@ -67,6 +67,11 @@ def as_line(row: dict) -> str:
     return ",".join(str(row[field]) for field in RUN_FIELDS)
 
 
+def write_run_file(path: Path, rows: list[dict], line_end: str = "\n") -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(line + line_end for line in [HEADER, *map(as_line, rows)]), newline="")
+
+
 def log_file(rig_id: int, file_path: str, lines: list[str]) -> list[tuple]:
     return [(rig_id, file_path, line_no, text) for line_no, text in enumerate(lines, 1)]
 
