@@ -39,6 +39,13 @@ _AREAS = (
 )
 JOBS = {job.__name__: job for area in _AREAS for job in area.JOBS}
 
+# Have Spark drop checkpoints that are no longer needed, and keep the generated code that jobs share.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a job by name. With an output folder, its result is also left there under that name."""
@@ -77,5 +84,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rigsight").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"rigsight {arguments.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"rigsight {arguments.job}").config(map=SESSION_SETTINGS).getOrCreate()
     run_job(spark, arguments.job, arguments.data, arguments.output).show(arguments.rows)

@@ -81,8 +81,9 @@ def supervise_panel(
     counted = running_totals(flagged, keys, "step_no", "block", counts).selectExpr(
         "*", f"{array_of(counts)} AS row_no", f"{array_of(f'{name}_total' for name in counts)} AS n_rows"
     )
+    sensor_ids = array_of(repr(name.upper()) for name in columns)
     return (
-        counted.selectExpr("*", f"posexplode({array_of(repr(name.upper()) for name in columns)}) AS (channel, sensor_id)")
+        counted.selectExpr("*", f"posexplode({sensor_ids}) AS (channel, sensor_id)")
         .where("bit_get(usable, channel) = 1")
         .selectExpr(
             *kept,

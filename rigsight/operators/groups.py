@@ -9,9 +9,10 @@ from pyspark.sql.types import ArrayType, StringType
 from rigsight.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 1_000_000
+HOT_GROUP_ROWS = 1_000_000
 
-_SALTED_GROUPS = 10_000
+# Any group outside the largest ten thousand holds under 0.01% of the rows.
+_MOST_HOT_GROUPS = 10_000
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -24,12 +25,12 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """Join rows (``inner`` or ``left``) to a summary that has one or a few rows per key.
 
     The summary is stored and measured first. A small one is broadcast. A large one is joined by
-    shuffle, with the biggest groups of ``rows`` salted in proportion to their size.
+    shuffle, except for the few hot groups, whose rows stay spread out and get theirs by broadcast.
     """
     summary = materialize(summary)
     if _size_in_bytes(summary) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(summary), list(keys), how)
-    return _salted_join(rows, summary, list(keys), how)
+    return _split_join(rows, summary, list(keys), how)
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -42,12 +43,10 @@ def _size_in_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # A group outside the largest ten thousand holds under 0.01% of the rows, and is joined unsalted.
-    sizes = summarize(rows, keys, n_salts=f"ceil(count(*) / {ROWS_PER_SALT})").where("n_salts > 1")
-    hot = F.broadcast(materialize(sizes.orderBy(F.desc("n_salts")).limit(_SALTED_GROUPS)))
-    salt = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(n_salts, 1)) AS salt"
-    every_salt = "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
-    salted = rows.join(hot, keys, "left").selectExpr(*rows.columns, salt)
-    copies = summary.join(hot, keys, "left").selectExpr(*summary.columns, every_salt)
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+def _split_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
+    sizes = summarize(rows, keys, n_rows="count(*)").where(f"n_rows > {HOT_GROUP_ROWS}")
+    hot = F.broadcast(materialize(sizes.orderBy(F.desc("n_rows")).limit(_MOST_HOT_GROUPS).drop("n_rows")))
+    if hot.isEmpty():
+        return rows.join(summary.hint("merge"), keys, how)
+    spread = rows.join(hot, keys, "left_semi").join(F.broadcast(summary.join(hot, keys, "left_semi")), keys, how)
+    return spread.unionByName(rows.join(hot, keys, "left_anti").join(summary.hint("merge"), keys, how))

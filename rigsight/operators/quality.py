@@ -15,6 +15,7 @@ from rigsight.operators.ordering import over, time_block
 from rigsight.operators.quantiles import nearest_rank, order_statistics
 from rigsight.operators.reshape import sensor_columns, summarize_sensors
 from rigsight.schema import CONTEXT_MEANS, RIG
+from rigsight.workspace import task_count
 
 # Physically impossible values.
 AUDIT_RULES = {
@@ -146,6 +147,7 @@ def coverage(steps: DataFrame, keys: Sequence[str] = RIG) -> DataFrame:
     so_far = over(cell, "t5", "UNBOUNDED PRECEDING AND CURRENT ROW")
     marked = (
         steps.selectExpr(*keys, "t5", f"{time_block('t5')} AS block", *(f"{r} IS NOT NULL AS {r}" for r in columns))
+        .repartition(task_count(steps.sparkSession), *cell)
         .selectExpr("*", f"row_number() {over(cell, 't5')} AS place")
         .selectExpr("*", *(f"max(if({r}, place, 0)) {so_far} AS {r}_seen" for r in columns))
     )

@@ -17,7 +17,8 @@ _CHECKED = f"""
     FROM ({NORMALIZED_SERIES_SQL})"""
 
 QUALITY_AUDIT_SQL = f"""
-    SELECT count(*) AS n_rows, {each('count(*) - count({0}_mean) AS null_{0}', ['co', 'rh', 'temp', 'heater_v', 'res'])},
+    SELECT count(*) AS n_rows,
+           {each('count(*) - count({0}_mean) AS null_{0}', ['co', 'rh', 'temp', 'heater_v', 'res'])},
            count(*) FILTER (broken_rules <> '') AS bad_rows
     FROM ({_CHECKED})"""
 
@@ -26,7 +27,8 @@ RANGE_VIOLATIONS_SQL = f"""
     FROM ({_CHECKED}) WHERE broken_rules <> ''"""
 
 CLEANING_LOSSES_SQL = f"""
-    SELECT rig_id, count(*) AS n_rows, count(*) FILTER (is_valid) AS n_kept, count(*) FILTER (NOT is_valid) AS n_dropped,
+    SELECT rig_id, count(*) AS n_rows, count(*) FILTER (is_valid) AS n_kept,
+           count(*) FILTER (NOT is_valid) AS n_dropped,
            count(*) FILTER (NOT is_valid AND broken_rules = '') AS n_unaudited,
            {each('count(*) FILTER (NOT {0}_ok) AS fail_{0}', ['rh', 'co', 'temp', 'flow', 'heater_v', 'res'])}
     FROM ({_CHECKED}) GROUP BY rig_id"""

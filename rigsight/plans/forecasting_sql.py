@@ -8,7 +8,8 @@ _IS_USABLE = each("{0} IS NOT NULL", FEATURES, " AND ")
 
 _SUPERVISED = f"""
     SELECT *, {split_sql('rig_id, sensor_id')} AS split
-    FROM (SELECT *, avg(res_mean) OVER (in_order ROWS 4 PRECEDING) AS res_rolling, lead(res_mean) OVER in_order AS y_next,
+    FROM (SELECT *, avg(res_mean) OVER (in_order ROWS 4 PRECEDING) AS res_rolling,
+                 lead(res_mean) OVER in_order AS y_next,
                  {each('lag(res_mean, {0}) OVER in_order AS res_lag{0}', LAGS)}
           FROM ({NORMALIZED_SERIES_SQL}) WINDOW in_order AS (PARTITION BY rig_id, sensor_id ORDER BY t5))
     WHERE y_next IS NOT NULL AND {each('res_lag{0} IS NOT NULL', LAGS, ' AND ')}"""
@@ -20,7 +21,9 @@ SPLIT_COUNTS_SQL = f"""
            count(*) AS n_rows, count(*) FILTER ({_IS_USABLE}) AS n_usable
     FROM ({_SUPERVISED}) AS rows GROUP BY ROLLUP (rows.split, rows.sensor_id)"""
 
-_STATISTICS = each("avg({0}) AS {0}_centre, CASE WHEN min({0}) < max({0}) THEN stddev_samp({0}) END AS {0}_std", FEATURES)
+_STATISTICS = each(
+    "avg({0}) AS {0}_centre, CASE WHEN min({0}) < max({0}) THEN stddev_samp({0}) END AS {0}_std", FEATURES
+)
 
 SCALED_FEATURES_SQL = f"""
     WITH usable AS MATERIALIZED (SELECT * FROM ({_SUPERVISED}) WHERE {_IS_USABLE})

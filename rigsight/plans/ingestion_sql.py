@@ -27,7 +27,8 @@ MERGE_NEW_RUN_FILES_SQL = series_sql(
         f"""SELECT *, false AS is_new FROM ({READINGS_SQL})
             UNION ALL BY NAME SELECT *, true AS is_new FROM ({INGEST_RUN_FILES_SQL})""",
         """, count(*) AS n_readings,
-           CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END AS merge_state""",
+           CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END
+               AS merge_state""",
     ),
     ", n_readings, merge_state",
 )

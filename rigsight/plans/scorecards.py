@@ -58,7 +58,8 @@ def combined_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each rig whether the logged all-sensor model beats persistence on identical targets."""
     values = ["y", "yhat", "persistence"]
-    targets = scorable(per_sensor(evaluation.with_persistence(_panel_log(spark, data_dir), RIG, "step_ts"), values), values)
+    log = evaluation.with_persistence(_panel_log(spark, data_dir), RIG, "step_ts")
+    targets = scorable(per_sensor(log, values), values)
     sensors = summarize(targets, RIG_SENSOR, n="count(*)", model=rmse_of("yhat"), baseline=rmse_of("persistence"))
     return summarize(
         sensors,

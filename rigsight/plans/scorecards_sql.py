@@ -34,7 +34,8 @@ METRICS_SUMMARY_SQL = f"""
 MULTI_OUTPUT_METRICS_SQL = scores_sql(_PANEL_LOG, "sensor_id")
 
 COMBINED_SCORECARD_SQL = f"""
-    SELECT *, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY rmse, model_name, log_name) AS INTEGER) AS rmse_rank
+    SELECT *, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY rmse, model_name, log_name) AS INTEGER)
+               AS rmse_rank
     FROM ({scores_sql(_BOTH_LOGS, 'log_name, sensor_id, model_name')})"""
 
 COMPARE_TO_BASELINE_SQL = f"""

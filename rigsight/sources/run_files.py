@@ -18,9 +18,8 @@ from rigsight.workspace import Output, task_count
 # Fields bind by position. They are read as text, so that one rule decides what is a number.
 RUN_SCHEMA = ", ".join(f"{field} string" for field in RUN_FIELDS)
 
-# Rigs never quote, so the quote is a character that no text holds. A logger that loses its line
-# ends runs many samples into one line, hence the generous field limit.
-_CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "quote": "\uffff", "maxColumns": 1 << 18}
+# Characters that no text holds. As quote and as separator, they switch off quoting and splitting.
+_NO_QUOTE, _NO_SEPARATOR = "\uffff", "\ufffe"
 
 _RIG_FOLDER = r"(?:^|/)rig-(\d+)/"
 
@@ -34,7 +33,7 @@ class RunFolder:
 
     spark: SparkSession
     path: str
-    schema: str
+    line_schema: str
     options: dict[str, object]
     tag_source: Callable[[DataFrame], DataFrame]
 
@@ -51,8 +50,12 @@ class RunFolder:
         return self._readings(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
 
     def _readings(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        rows = reader.schema(self.schema).options(**_CSV_OPTIONS, **self.options).csv(self.path)
-        typed = parse_numbers(self.tag_source(rows), {field: field for field in RUN_FIELDS})
+        reader = reader.schema(self.line_schema).options(**self.options)
+        lines = self.tag_source(reader.csv(self.path, header=True, sep=_NO_SEPARATOR, quote=_NO_QUOTE))
+        # A logger that loses its line ends writes more fields than the CSV parser survives, so cut them first.
+        wanted = F.substring_index("line", ",", len(RUN_FIELDS))
+        rows = lines.withColumn("fields", F.from_csv(wanted, RUN_SCHEMA, {"quote": _NO_QUOTE}))
+        typed = parse_numbers(rows.select("rig_id", "file_path", "fields.*"), {field: field for field in RUN_FIELDS})
         return with_reading_time(typed).selectExpr(*READING_COLUMNS)
 
 
@@ -72,7 +75,7 @@ def open_run_folder(spark: SparkSession, path: str, default_rig: int = 0) -> Run
 
     # A stream would otherwise ignore uploads whose files are a week older than the newest one.
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFileAge": "36500d"}
-    return RunFolder(spark, path, RUN_SCHEMA, options, tag_source)
+    return RunFolder(spark, path, "line string", options, tag_source)
 
 
 def unpack_log_lines(lines: DataFrame, output: Output, keep_existing: bool = False) -> RunFolder:
@@ -95,4 +98,4 @@ def unpack_log_lines(lines: DataFrame, output: Output, keep_existing: bool = Fal
     def tag_source(rows: DataFrame) -> DataFrame:
         return rows.join(manifest, "run") if rows.isStreaming else attach(rows, manifest, ["run"])
 
-    return RunFolder(spark, path, f"{RUN_SCHEMA}, run string", {"lineSep": "\n"}, tag_source)
+    return RunFolder(spark, path, "line string, run string", {"lineSep": "\n"}, tag_source)

@@ -1,13 +1,13 @@
 """What all live tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rigsight.sources.keyed_table import KeyedTable
+from rigsight.workspace import session_defaults
 
 # Uploads can be weeks late and must still count, so there is no watermark and state is never
 # dropped. It therefore lives in RocksDB rather than on the executors' heaps.
@@ -19,18 +19,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class LiveTable(ABC):
     """A stored table that one streaming query keeps current.
 
@@ -47,7 +35,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start following a stream. Keywords are those of ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        with session_defaults(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

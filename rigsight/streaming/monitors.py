@@ -62,7 +62,9 @@ class LiveConditionShare(RevisedTable):
 class LiveForecastErrors(RevisedTable):
     """The running error of deployed models, from a stream of their logs. Repeated deliveries count once."""
 
-    schema = "sensor_id string, model_name string, n bigint, last_step_ts timestamp, mae double, mape double, rmse double"
+    schema = (
+        "sensor_id string, model_name string, n bigint, last_step_ts timestamp, mae double, mape double, rmse double"
+    )
     keys = ("sensor_id", "model_name")
 
     def _changes(self, stream: DataFrame) -> DataFrame:

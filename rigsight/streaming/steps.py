@@ -9,7 +9,14 @@ from rigsight.operators.evaluation import per_sensor
 from rigsight.operators.groups import summarize
 from rigsight.operators.ordering import first_rows
 from rigsight.operators.quality import AUDIT_RULES
-from rigsight.operators.timeline import STEP_TOTALS, STEP_TOTALS_SCHEMA, add_totals, resample, step_totals, totals_to_means
+from rigsight.operators.timeline import (
+    STEP_TOTALS,
+    STEP_TOTALS_SCHEMA,
+    add_totals,
+    resample,
+    step_totals,
+    totals_to_means,
+)
 from rigsight.schema import CONTEXT_MEANS, READING_COLUMNS, RIG, RIG_SENSOR, RUN_FIELDS, SENSOR_COLUMNS, STEP_MEANS
 from rigsight.sources.keyed_table import KeyedTable
 from rigsight.streaming.live_table import LiveTable, RevisedTable

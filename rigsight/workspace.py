@@ -7,7 +7,8 @@ one executor staying alive.
 import tempfile
 import uuid
 import weakref
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,19 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has set itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 class Output:
     """The folder that a job writes its tables to; a new one on shared storage if none is given."""
 
@@ -66,7 +80,9 @@ class Output:
         """Write a Parquet table in place of any earlier version, and return it as stored."""
         path = self.path(name)
         writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
-        writer.partitionBy(*partition_by).parquet(path)
+        # With a file open for each of a few partitions, the rows need not be sorted by partition first.
+        with session_defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            writer.partitionBy(*partition_by).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         if partition_by:
             table = table.select(*df.columns)

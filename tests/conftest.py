@@ -54,4 +54,4 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(windows, "SEGMENT_WINDOWS", 40)
     monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 5)
     monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(groups, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 100)

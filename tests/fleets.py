@@ -40,6 +40,10 @@ def write(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def write_readings(folder: Path, rows: list[dict]) -> str:
+    return write(folder, {"sensor_readings": rows})
+
+
 def run_name(steps_after_start: int = 0) -> str:
     return f"{START + steps_after_start * STEP:%Y%m%d_%H%M%S}.csv"
 
@@ -97,7 +101,8 @@ def _awkward_readings(random: np.random.Generator) -> list[dict]:
     busy = run(1, 0, 900) + run(1, 880, 300, per_step=2) + run(1, 50_000, 450)
     for at in random.choice(len(busy), 40, replace=False):
         busy[at] |= {str(random.choice(RUN_FIELDS)): MISSING[at % 4]}
-    out_of_range = [{"humidity_rh": -1.0}, {"humidity_rh": 100.5, "co_ppm": -2.0}, {"heater_v": 0.0}, {"heater_v": 1.25}]
+    out_of_range = [{"humidity_rh": -1.0}, {"humidity_rh": 100.5, "co_ppm": -2.0}]
+    out_of_range += [{"heater_v": 0.0}, {"heater_v": 1.25}]
     out_of_range += [{"temp_c": 81.0}, {"flow_ml_min": 0.0}, {"r3": 0.0, "r4": -5.0}, {"r10": 9e5}, {"heater_v": 1.2}]
     for at, values in enumerate(out_of_range):
         busy[100 + 3 * at] |= values
@@ -120,12 +125,13 @@ def _awkward_readings(random: np.random.Generator) -> list[dict]:
 def _awkward_lines() -> list[tuple]:
     good = [as_line(row) for row in run(1, 1170, 20)]
     fields = good[0].split(",")
-    words = ["NaN", "Inf", "1d", "0x1p3", "1e999", "41 %", "", " 12.5 ", "+.5e2", "5.", "1_0", '"11', "\t11", "１２", "1e"]
+    words = ["NaN", "Inf", "1d", "0x1p3", "1e999", "41 %", "", " 12.5 ", "+.5e2", "5."]
+    words += ["1_0", '"11', "\t11", "１２", "1e"]
     damaged = [",".join([fields[0], word, *fields[2:]]) for word in words]
     voltages = ["0.205", "0.215", "0.125", "0.005", "0.004", "-0.004", "-0.375", "0", "1234567.891", "1e22"]
     damaged += [",".join([*fields[:5], volts]) for volts in voltages]
-    damaged += ["", "   ", "," * 19, good[1] + ",", good[1] * 300, good[1].replace(",", ";"), "# pump restarted", HEADER]
-    damaged += ["Timeout on channel 3", " " + HEADER, "1,20,10", good[2], good[2]]
+    damaged += ["", "   ", "," * 19, good[1] + ",", good[1] * 3000, good[1].replace(",", ";")]
+    damaged += ["# pump restarted", HEADER, "Timeout on channel 3", " " + HEADER, "1,20,10", good[2], good[2]]
     unsafe_names = ["../" + run_name(), "_hidden/." + run_name(), "a:b/[x]*%20+ü/" + "y" * 600 + run_name(), "no stamp"]
     return (
         log_file(1, run_name(1170), [HEADER, *good, *damaged])
@@ -141,7 +147,8 @@ def _awkward_points(random: np.random.Generator) -> list[tuple]:
     steps = np.arange(420)
     wave = 1e4 + 0.01 * steps + 3 * np.sin(2 * np.pi * steps / 11) + random.normal(0, 0.2, len(steps))
     wave[[50, 200, 333]] += 40
-    gappy = points("Walk ", [None, math.nan, *random.normal(size=200).cumsum(), math.inf], START + timedelta(seconds=7.5))
+    walk = [None, math.nan, *random.normal(size=200).cumsum(), math.inf]
+    gappy = points("Walk ", walk, START + timedelta(seconds=7.5))
     strays = [("Walk ", None, 1.0), ("Walk ", START + 210.5 * STEP, 2.0), gappy[5], (*gappy[6][:2], 0.5)]
     return [
         *points("wave", wave),
@@ -158,7 +165,8 @@ def _awkward_points(random: np.random.Generator) -> list[tuple]:
 
 
 def _awkward_forecasts(random: np.random.Generator) -> list[tuple]:
-    models = [(1, "R10", "lr"), (1, "R10", "rf"), (1, "R2", "lr"), (2, "R10", "RF"), (2, "R10", "gru"), (2, "r10", "rf")]
+    models = [(1, "R10", "lr"), (1, "R10", "rf"), (1, "R2", "lr")]
+    models += [(2, "R10", "RF"), (2, "R10", "gru"), (2, "r10", "rf")]
     rows = [(*model, START + step * STEP, *random.normal(50, 5, 2)) for model in models for step in range(0, 60, 2)]
     rows += [(1, "R10", "lr", START + (2 * at + 1) * STEP, value, 1.0) for at, value in enumerate((*MISSING, -3.0))]
     rows += [(3, "R1", "lr", START + step * STEP, 0.0, 0.5) for step in range(3)]

@@ -36,7 +36,8 @@ def one_hot_key(spark):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield spark.range(200_000).selectExpr("id div 1000000 AS key", "id AS step_no", "200000L AS n_steps", "sin(id) AS x")
+    columns = ["id div 1000000 AS key", "id AS step_no", "200000L AS n_steps", "sin(id) AS x"]
+    yield spark.range(200_000).selectExpr(*columns)
     for name in settings:
         spark.conf.unset(name)
 
@@ -49,11 +50,11 @@ def one_hot_key(spark):
         lambda rows: interpolate(rows, ["key"], "x"),
         lambda rows: attach(rows, summarize(rows, ["key"], top="max(x)"), ["key"]),
     ],
-    ids=["numbering", "neighbours", "interpolation", "salted join"],
+    ids=["numbering", "neighbours", "interpolation", "join with a large summary"],
 )
 def test_a_hot_key_is_spread_over_tasks(one_hot_key, monkeypatch, operator):
     monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(groups, "ROWS_PER_SALT", 4000)
+    monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 4000)
     assert largest_task_share(operator(one_hot_key)) < 0.3
 
 
@@ -63,10 +64,10 @@ def test_only_a_measured_small_summary_is_broadcast(spark, monkeypatch, how):
     summary = summarize(rows.where("key < 40"), ["key"], n="count(*)")
     broadcast = attach(rows, summary, ["key"], how)
     monkeypatch.setattr(groups, "BROADCAST_BYTES", 1000)
-    monkeypatch.setattr(groups, "ROWS_PER_SALT", 100)
-    salted = attach(rows, summary, ["key"], how)
-    assert "SortMergeJoin" not in plan_of(broadcast) and "SortMergeJoin" in plan_of(salted)
-    assert_same_rows(salted, broadcast)
+    monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 100)
+    split = attach(rows, summary, ["key"], how)
+    assert "SortMergeJoin" not in plan_of(broadcast) and "SortMergeJoin" in plan_of(split)
+    assert_same_rows(split, broadcast)
 
 
 @pytest.mark.parametrize(
@@ -91,7 +92,8 @@ def test_scans_read_only_the_columns_needed(spark, small_fleet, job, columns):
 
 
 def test_a_sensor_filter_reaches_the_scan(spark, small_fleet):
-    assert re.search(r"PushedFilters:.*EqualTo\(sensor_id,R10\)", plan_of(scorecards.forecast_trace(spark, small_fleet)))
+    plan = plan_of(scorecards.forecast_trace(spark, small_fleet))
+    assert re.search(r"PushedFilters:.*EqualTo\(sensor_id,R10\)", plan)
 
 
 @pytest.mark.parametrize("job", [series.wide_panel, series.timeline_pauses, series.outage_steps])

@@ -39,7 +39,7 @@ def series(spark, table):
 
 @pytest.fixture
 def one_rig(tmp_path) -> str:
-    return fleets.write(tmp_path, {"sensor_readings": fleets.run(1, 0, 103)})
+    return fleets.write_readings(tmp_path, fleets.run(1, 0, 103))
 
 
 def test_numbering(series, table):

@@ -37,7 +37,8 @@ def stl(values: np.ndarray, period: int = 11) -> np.ndarray:
                 subseries, weights = (values - trend)[phase::period], robustness[phase::period]
                 inner = _loess(subseries, weights, 7)
                 first, last = (_local_line(subseries, weights, 7, at) for at in (-1, len(subseries)))
-                cycle[phase::period] = [inner[0] if first is None else first, *inner, inner[-1] if last is None else last]
+                first, last = inner[0] if first is None else first, inner[-1] if last is None else last
+                cycle[phase::period] = [first, *inner, last]
             averaged = cycle
             for width in (period, period, 3):
                 averaged = np.convolve(averaged, np.ones(width) / width, "valid")
@@ -50,14 +51,16 @@ def stl(values: np.ndarray, period: int = 11) -> np.ndarray:
 
 def acf(values: np.ndarray, max_lag: int = 144) -> np.ndarray:
     centred, n = values - values.mean(), len(values)
-    return np.array([centred[lag:] @ centred[: n - lag] for lag in range(min(max_lag, n - 1) + 1)]) / (centred @ centred)
+    products = np.array([centred[lag:] @ centred[: n - lag] for lag in range(min(max_lag, n - 1) + 1)])
+    return products / products[0]
 
 
 def pacf(values: np.ndarray, max_lag: int = 144) -> np.ndarray:
     """From lag 1 on, by solving each order's Yule-Walker equations afresh."""
     r = acf(values, max_lag)
     orders = range(1, min(max_lag, len(values) // 2 - 1) + 1)
-    return np.array([np.linalg.solve(r[np.abs(np.subtract.outer(range(k), range(k)))], r[1 : k + 1])[-1] for k in orders])
+    toeplitz = r[np.abs(np.subtract.outer(range(len(r)), range(len(r))))]
+    return np.array([np.linalg.solve(toeplitz[:k, :k], r[1 : k + 1])[-1] for k in orders])
 
 
 def significant_lags(values: np.ndarray) -> tuple[list[int], list[int]]:
@@ -77,7 +80,8 @@ def adf(values: np.ndarray) -> dict:
 
     def regress(lags: int, rows: int) -> tuple[np.ndarray, np.ndarray, float]:
         times = np.arange(n - 1 - rows, n - 1)
-        design = np.column_stack([values[times] - values[0], np.ones(rows), *(changes[times - k] for k in range(1, lags + 1))])
+        lagged = [changes[times - k] for k in range(1, lags + 1)]
+        design = np.column_stack([values[times] - values[0], np.ones(rows), *lagged])
         coefficients = np.linalg.lstsq(design, changes[times], rcond=None)[0]
         return design, coefficients, np.sum((changes[times] - design @ coefficients) ** 2)
 
