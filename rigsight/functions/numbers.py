@@ -3,9 +3,9 @@
 # A decimal with an optional sign and exponent, possibly padded with spaces.
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-# Buckets are about 4% wide, and the natural logarithm of every positive double exceeds -745.
+# Buckets are about 4% wide, and the natural logarithm of every finite magnitude is within 745 of zero.
 _BUCKETS_PER_E_FOLD = 24
-_LOG_OFFSET = 745
+_LOG_LIMIT = 745
 
 
 def literal(number: float) -> str:
@@ -38,6 +38,7 @@ def round_binary(value: str, decimals: int) -> str:
 
 
 def magnitude_bucket(value: str) -> str:
-    """An order-preserving bucket number on a logarithmic scale; all doubles fall into under 70,000."""
-    bucket = f"int(signum({value}) * (ln(abs({value})) + {_LOG_OFFSET}) * {_BUCKETS_PER_E_FOLD})"
-    return f"coalesce({bucket}, 0)"
+    """An order-preserving bucket number on a logarithmic scale. All doubles fit in some 70,000."""
+    height = f"least(ln(abs({value})), {_LOG_LIMIT}) + {_LOG_LIMIT}"
+    # Zero has no logarithm, and lands in bucket 0 between the two signs.
+    return f"coalesce(int(signum({value}) * ({height}) * {_BUCKETS_PER_E_FOLD}), 0)"

@@ -9,8 +9,8 @@ from rigsight.functions.numbers import literal
 from rigsight.functions.rowwise import all_present, array_of
 from rigsight.operators.groups import summarize
 from rigsight.operators.neighbours import Neighbourhood, lag, lead, with_neighbours
-from rigsight.operators.ordering import running_totals
-from rigsight.operators.reshape import sensor_columns
+from rigsight.operators.ordering import first_rows, running_totals
+from rigsight.operators.reshape import per_sensor, sensor_columns
 from rigsight.schema import CONTEXT_MEANS, RIG, SERIES_MEANS
 
 # How many steps back the per-sensor models look.
@@ -105,6 +105,19 @@ def supervise_complete_series(
     )
 
 
+def latest_features(steps: DataFrame, keys: Sequence[str] = RIG, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Return each sensor's features at the last of its key's wide steps. Lags that don't exist are null."""
+    ages = {"res_mean": 0} | {f"res_lag{age}": age for age in lags}
+    step = f"struct(t5, {', '.join(CONTEXT_MEANS)}, {array_of(sensor_columns(steps))} AS levels)"
+    recent = first_rows(steps, keys, "t5 DESC", max(lags) + 1)
+    arrays = summarize(recent, keys, steps=f"sort_array(collect_list({step}), false)").selectExpr(
+        *keys,
+        *(f"steps[0].{name} AS {name}" for name in ("t5", *CONTEXT_MEANS)),
+        *(f"get(steps, {age}).levels AS {name}" for name, age in ages.items()),
+    )
+    return per_sensor(arrays, list(ages))
+
+
 def count_splits(supervised: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Count rows, and those with all features, per sensor and split. 'all' marks the subtotals."""
     finest = summarize(

@@ -34,8 +34,11 @@ def order_statistics(
     Ranks are SQL expressions in ``n``. A row counts ``weight`` times, and nulls don't count. With a
     ``rank_error``, the search ends as soon as it is within ``rank_error * n`` ranks.
     """
-    values = df.selectExpr(*keys, f"double({value}) AS value", f"bigint({weight}) AS weight")
-    values = values.where("value IS NOT NULL").selectExpr("*", f"{magnitude_bucket('value')} AS bucket")
+    values = (
+        df.selectExpr(*keys, f"double({value}) AS value", f"bigint({weight}) AS weight")
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .selectExpr("*", f"{magnitude_bucket('value')} AS bucket")
+    )
     holds = {name: f"({rank}) > below AND ({rank}) <= below + size" for name, rank in ranks.items()}
     wanted = " OR ".join(holds.values())
     unsettled = f"(low < high AND size - 1 > {literal(rank_error)} * n)"

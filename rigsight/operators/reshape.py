@@ -44,6 +44,18 @@ def to_long(wide: DataFrame, value: str = "res_mean") -> DataFrame:
     return melt(wide, {name.upper(): name for name in sensor_columns(wide)}, "sensor_id", value)
 
 
+def per_sensor(df: DataFrame, arrays: Sequence[str], sensor_ids: Sequence[str] = SENSOR_IDS) -> DataFrame:
+    """Turn arrays with one element per sensor into rows of doubles, each with its ``sensor_id``.
+
+    Elements that an array lacks are null, and surplus ones are ignored.
+    """
+    kept = [name for name in df.columns if name not in arrays]
+    labels = array_of(map(repr, sensor_ids))
+    return df.selectExpr("*", f"posexplode({labels}) AS (channel, sensor_id)").selectExpr(
+        *kept, "sensor_id", *(f"double(get({name}, channel)) AS {name}" for name in arrays)
+    )
+
+
 def to_wide(
     series: DataFrame,
     step: Sequence[str],

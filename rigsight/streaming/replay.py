@@ -16,7 +16,8 @@ _MAX_FILES_PER_BATCH = 10_000
 
 def files_per_batch(n_files: int) -> int:
     """Return a batch size that works through a backlog of files in several bounded batches."""
-    return min(max(math.ceil(n_files / MIN_BATCHES), 1), _MAX_FILES_PER_BATCH)
+    even_share, leaves_a_last_batch = math.ceil(n_files / MIN_BATCHES), (n_files - 1) // (MIN_BATCHES - 1)
+    return max(min(even_share, leaves_a_last_batch, _MAX_FILES_PER_BATCH), 1)
 
 
 def replay_table(data_dir: str, name: str, output: Output, columns: Sequence[str] = ("*",)) -> DataFrame:

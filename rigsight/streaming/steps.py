@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rigsight.functions.rowwise import array_of
-from rigsight.operators.datasets import FEATURES, LAG_COLUMNS, LAGS
-from rigsight.operators.evaluation import per_sensor
+from rigsight.operators.datasets import FEATURES, LAGS, latest_features
 from rigsight.operators.groups import summarize
 from rigsight.operators.ordering import first_rows
 from rigsight.operators.quality import AUDIT_RULES
@@ -17,9 +16,10 @@ from rigsight.operators.timeline import (
     step_totals,
     totals_to_means,
 )
-from rigsight.schema import CONTEXT_MEANS, READING_COLUMNS, RIG, RIG_SENSOR, RUN_FIELDS, SENSOR_COLUMNS, STEP_MEANS
+from rigsight.schema import READING_COLUMNS, RIG, RIG_SENSOR, RUN_FIELDS, SENSOR_COLUMNS, STEP_MEANS
 from rigsight.sources.keyed_table import KeyedTable
 from rigsight.streaming.live_table import LiveTable, RevisedTable
+from rigsight.workspace import materialize
 
 # When a step raises each alert. ``res_mean`` stands for the lowest of its resistances.
 _ALERTS = {
@@ -96,16 +96,13 @@ class LiveFeatures(RevisedTable):
         return stream
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        known = self._recent.read(before=batch_id).join(changes.select("rig_id").distinct(), "rig_id", "left_semi")
-        steps = add_totals(step_totals(changes).unionByName(known.selectExpr("rig_id", "inline(steps)")))
+        arrived = materialize(self._latest(step_totals(changes)))
+        known = self._recent.read(before=batch_id).join(arrived, "rig_id", "left_semi")
+        steps = add_totals(arrived.unionByName(known.selectExpr("rig_id", "inline(steps)")).repartition("rig_id"))
         newest_first = f"sort_array(collect_list(struct(t5, {', '.join(STEP_TOTALS)})), false)"
-        recent = summarize(first_rows(steps, RIG, "t5 DESC", max(LAGS) + 1), RIG, steps=newest_first)
-        self._rows.upsert(self._features(self._recent.upsert(recent, batch_id)), batch_id)
+        recent = self._recent.upsert(summarize(self._latest(steps), RIG, steps=newest_first), batch_id)
+        self._rows.upsert(latest_features(totals_to_means(recent.selectExpr("rig_id", "inline(steps)"))), batch_id)
 
     @staticmethod
-    def _features(recent: DataFrame) -> DataFrame:
-        steps = recent.selectExpr("rig_id", "posexplode(steps) AS (age, step)").selectExpr("rig_id", "age", "step.*")
-        ages = dict(zip(("res_mean", *LAG_COLUMNS), (0, *LAGS)))
-        latest = {name: f"max({name}) FILTER (WHERE age = 0)" for name in ("t5", *CONTEXT_MEANS)}
-        levels = {name: f"max({array_of(SENSOR_COLUMNS)}) FILTER (WHERE age = {age})" for name, age in ages.items()}
-        return per_sensor(summarize(totals_to_means(steps), RIG, **latest, **levels), list(levels))
+    def _latest(steps: DataFrame) -> DataFrame:
+        return first_rows(steps, RIG, "t5 DESC", max(LAGS) + 1).drop("row_no")

@@ -81,7 +81,7 @@ class Output:
         path = self.path(name)
         writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
         # With a file open for each of a few partitions, the rows need not be sorted by partition first.
-        with session_defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        with session_defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"} if partition_by else {}):
             writer.partitionBy(*partition_by).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         if partition_by:
