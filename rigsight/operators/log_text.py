@@ -14,6 +14,9 @@ LINE_CLASSES = ("header", "blank", *DEFECTS, "good")
 
 _IS_HEADER = "startswith(line_text, 'Time')"
 
+# Nearly all lines are twenty short decimals, and one match settles those without splitting them.
+_ORDINARY_LINE = r"\A" + ",".join([r"-?\d{1,20}+(?:\.\d*+)?+"] * len(RUN_FIELDS)) + r"\z"
+
 
 def parse_numbers(df: DataFrame, texts: Mapping[str, str]) -> DataFrame:
     """Set each named column to its text read as a finite decimal, or to null."""
@@ -36,15 +39,16 @@ def extract_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_class``: the first of ``LINE_CLASSES`` that fits the line."""
     expected = len(RUN_FIELDS)
+    pieces = f"split(line_text, ',', {expected + 1})"
     line_class = f"""
-        CASE WHEN {_IS_HEADER} THEN 'header'
+        CASE WHEN line_text RLIKE r'{_ORDINARY_LINE}' THEN 'good'
+             WHEN {_IS_HEADER} THEN 'header'
              WHEN trim(line_text) = '' THEN 'blank'
-             WHEN size(pieces) < {expected} THEN 'short'
-             WHEN size(pieces) > {expected} THEN 'long'
-             WHEN forall(pieces, piece -> {is_finite(parse_decimal("piece"))}) THEN 'good'
+             WHEN size({pieces}) < {expected} THEN 'short'
+             WHEN size({pieces}) > {expected} THEN 'long'
+             WHEN forall({pieces}, piece -> {is_finite(parse_decimal("piece"))}) THEN 'good'
              ELSE 'unreadable' END"""
-    split = lines.selectExpr("*", f"split(line_text, ',', {expected + 1}) AS pieces")
-    return split.selectExpr(*lines.columns, f"{line_class} AS line_class")
+    return lines.selectExpr("*", f"{line_class} AS line_class")
 
 
 def count_defects(classified: DataFrame) -> DataFrame:

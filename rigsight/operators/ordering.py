@@ -12,7 +12,8 @@ from rigsight.functions.times import MICROS
 from rigsight.operators.groups import summarize
 from rigsight.schema import STEP_SECONDS
 
-BLOCK_STEPS = 4096
+# With its overlap, a block stays under the 4096 rows that a window function buffers in plain memory.
+BLOCK_STEPS = 4000
 
 
 def over(partition: Sequence[str], order: str | None = None, frame: str | None = None) -> str:

@@ -13,7 +13,7 @@ from rigsight.operators.log_text import parse_numbers
 from rigsight.operators.timeline import with_reading_time
 from rigsight.schema import READING_COLUMNS, RUN_FIELDS
 from rigsight.sources import filesystem
-from rigsight.workspace import Output, task_count
+from rigsight.workspace import Output, listing_settings, session_defaults, task_count
 
 # Fields bind by position. They are read as text, so that one rule decides what is a number.
 RUN_SCHEMA = ", ".join(f"{field} string" for field in RUN_FIELDS)
@@ -39,11 +39,13 @@ class RunFolder:
 
     def lines(self) -> DataFrame:
         """Every line of every file as ``line_text``, headers and blank lines included."""
-        return self.spark.read.options(**self.options).text(self.path).selectExpr("value AS line_text")
+        with session_defaults(self.spark, listing_settings(self.spark)):
+            return self.spark.read.options(**self.options).text(self.path).selectExpr("value AS line_text")
 
     def readings(self) -> DataFrame:
         """Typed and timed readings: every non-blank line but each file's first."""
-        return self._readings(self.spark.read)
+        with session_defaults(self.spark, listing_settings(self.spark)):
+            return self._readings(self.spark.read)
 
     def arriving_readings(self, files_per_batch: int) -> DataFrame:
         """The same readings as a stream that picks up files as they land."""
@@ -92,7 +94,8 @@ def unpack_log_lines(lines: DataFrame, output: Output, keep_existing: bool = Fal
     else:
         ordered = lines.selectExpr(run, "line_no", "line_text").repartition(task_count(spark), "run")
         writer = ordered.sortWithinPartitions("run", "line_no").drop("line_no").write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run").text(path)
+        writer = writer.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.partitionBy("run").text(path)
         manifest = output.save("run_manifest", lines.select("rig_id", "file_path").distinct().selectExpr("*", run))
 
     def tag_source(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rigsight.sources.keyed_table import KeyedTable
-from rigsight.workspace import session_defaults
+from rigsight.workspace import listing_settings, session_defaults
 
 # Uploads can be weeks late and must still count, so there is no watermark and state is never
 # dropped. It therefore lives in RocksDB rather than on the executors' heaps.
@@ -35,7 +35,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start following a stream. Keywords are those of ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with session_defaults(self.spark, _STATE_DEFAULTS):
+        with session_defaults(self.spark, _STATE_DEFAULTS | listing_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

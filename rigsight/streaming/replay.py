@@ -1,7 +1,9 @@
 """Reading stored tables as streams, to backfill a live table with their history."""
 
+import hashlib
 import math
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 
@@ -23,16 +25,24 @@ def files_per_batch(n_files: int) -> int:
 def replay_table(data_dir: str, name: str, output: Output, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Stream an input table's columns with their declared schema, file by file.
 
-    A table with too few files for several batches is first copied into more, once per output
-    folder, so that a resumed stream meets the files it has seen before.
+    A table that starts out with too few files for several batches is streamed from smaller copies
+    of them. Each file is copied once per output folder, so a resumed stream sees only what is new.
     """
     spark = output.spark
     table = read_table(spark, data_dir, name).selectExpr(*columns)
-    path, n_files = table_path(data_dir, name), len(table.inputFiles())
-    if n_files < MIN_BATCHES:
-        path = output.path(f"{name}_deliveries")
-        if not filesystem.is_complete(spark, path):
-            rows_per_file = math.ceil(table.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
-            output.save(f"{name}_deliveries", table, maxRecordsPerFile=str(rows_per_file))
-        n_files = sum(file.endswith(".parquet") for file in filesystem.child_names(spark, path))
+    files, copies = table.inputFiles(), Output(spark, output.path(f"{name}_deliveries"))
+    if len(files) >= MIN_BATCHES and not filesystem.exists(spark, copies.folder):
+        path, n_files = table_path(data_dir, name), len(files)
+    else:
+        path, n_files = f"{copies.folder}/*", sum(_copy_in_pieces(file, table, copies) for file in files)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(n_files)).parquet(path)
+
+
+def _copy_in_pieces(file: str, table: DataFrame, copies: Output) -> int:
+    """Make sure that one of the table's files is copied, and return the number of its pieces."""
+    spark, name = copies.spark, hashlib.sha256(file.encode()).hexdigest()
+    if not filesystem.is_complete(spark, copies.path(name)):
+        rows = table.where(table.metadataColumn("_metadata")["file_path"].endswith(urlparse(file).path))
+        rows_per_piece = math.ceil(rows.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
+        copies.save(name, rows, maxRecordsPerFile=str(rows_per_piece))
+    return sum(piece.endswith(".parquet") for piece in filesystem.child_names(spark, copies.path(name)))

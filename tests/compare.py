@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -13,7 +14,10 @@ def to_pandas(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Return the rows with times as naive UTC."""
     if isinstance(table, pd.DataFrame):
         return table
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
+        # Pandas can't tell NaN from null, so make sure here that results use only null.
+        assert not any(pc.any(pc.is_nan(column)).as_py() for column in table if pa.types.is_floating(column.type))
     columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table]
     return pa.table(columns, names=table.column_names).to_pandas()
 

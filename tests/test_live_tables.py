@@ -1,5 +1,7 @@
 """Live tables must not depend on how input is batched, nor on stops in between."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from rigsight.schema import SENSOR_COLUMNS
 from rigsight.sources.keyed_table import KeyedTable
 from rigsight.sources.tables import SCHEMAS
 from rigsight.streaming.monitors import LiveForecastErrors, LiveHighHeaterCo
+from rigsight.streaming.replay import files_per_batch
 from rigsight.streaming.steps import LiveAlerts, LiveFeatures, LiveSteps
 from tests import fleets
 from tests.compare import assert_same_rows, run_sql
@@ -91,6 +94,22 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, small_f
     assert_same_rows(job(spark, small_fleet, tmp_path), expected)
 
 
+def test_a_table_that_gains_files_is_read_only_once(spark, tmp_path):
+    data_dir = tmp_path / "fleet 100% (a+b)"
+    (data_dir / "sensor_readings.parquet").mkdir(parents=True)
+    for numbers in ([0], [1, 2]):
+        for number in numbers:
+            rows = fleets.to_arrow("sensor_readings", fleets.run(1, number, 5))
+            pq.write_table(rows, data_dir / "sensor_readings.parquet" / f"{number}.parquet")
+        statistics = live.stream_sensor_stats(spark, str(data_dir), tmp_path / "output")
+        assert {row.n for row in statistics.collect()} == {5 * (numbers[-1] + 1)}
+
+
+@pytest.mark.parametrize("n_files", [3, 4, 5, 24, 25, 10**6])
+def test_a_backlog_takes_several_batches(n_files):
+    assert math.ceil(n_files / files_per_batch(n_files)) >= 3
+
+
 def test_run_files_are_appended_once_as_they_land(spark, tmp_path):
     for delivery in range(2):
         for rig_id in range(3):
