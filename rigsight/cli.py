@@ -62,6 +62,13 @@ def _headline(documented: object) -> str:
     return inspect.getdoc(documented).partition("\n")[0]
 
 
+def _catalogue() -> str:
+    lines = []
+    for area in _AREAS:
+        lines += [_headline(area), *(f"  {job.__name__:<29}{_headline(job)}" for job in area.JOBS), ""]
+    return "\n".join(lines)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rigsight", description="Analytics for fleets of gas-sensor rigs.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -78,9 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for area in _AREAS:
-            print(_headline(area))
-            print("".join(f"  {job.__name__:<29}{_headline(job)}\n" for job in area.JOBS))
+        print(_catalogue(), end="")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rigsight").setLevel(logging.INFO)

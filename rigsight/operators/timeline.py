@@ -125,5 +125,5 @@ def catalog_runs(readings: DataFrame) -> DataFrame:
         last_ts="max(last_ts)",
         n_rows="sum(n_rows)",
         n_untimed="sum(n_untimed)",
-        n_uploads="count(received_at)",
+        n_uploads="count(*)",
     )

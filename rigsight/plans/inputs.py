@@ -49,6 +49,13 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_panel(spark, data_dir))
 
 
+def load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the run files waiting to be loaded: from the folder ``runs``, else ``log_lines``."""
+    if filesystem.exists(spark, _runs_path(data_dir)):
+        return open_run_folder(spark, _runs_path(data_dir)).numbered_lines()
+    return read_table(spark, data_dir, "log_lines")
+
+
 def load_run_folder(data_dir: str, output: Output, keep_unpacked: bool = False) -> RunFolder:
     """The run files waiting to be loaded: the folder ``runs`` if there is one, else ``log_lines`` unpacked."""
     spark = output.spark

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rigsight.operators.groups import attach
 from rigsight.operators.log_text import parse_numbers
+from rigsight.operators.ordering import number_rows
 from rigsight.operators.timeline import with_reading_time
 from rigsight.schema import READING_COLUMNS, RUN_FIELDS
 from rigsight.sources import filesystem
@@ -40,7 +41,17 @@ class RunFolder:
     def lines(self) -> DataFrame:
         """Every line of every file as ``line_text``, headers and blank lines included."""
         with session_defaults(self.spark, listing_settings(self.spark)):
-            return self.spark.read.options(**self.options).text(self.path).selectExpr("value AS line_text")
+            return self.spark.read.options(**self.options).text(self.path).withColumnRenamed("value", "line_text")
+
+    def numbered_lines(self) -> DataFrame:
+        """The same lines with their rig, their file and their ``line_no`` in it, counted from 1."""
+        placed = self.tag_source(
+            self.lines().selectExpr(
+                "*", "_metadata.file_block_start AS split_start", "monotonically_increasing_id() AS read_order"
+            )
+        )
+        numbered = number_rows(placed, ["rig_id", "file_path"], "split_start, read_order", "split_start")
+        return numbered.selectExpr("rig_id", "file_path", "step_no + 1 AS line_no", "line_text")
 
     def readings(self) -> DataFrame:
         """Typed and timed readings: every non-blank line but each file's first."""
