@@ -7,9 +7,9 @@ from rigsight.plans.inputs_sql import (
     RUN_START_SQL,
     each,
     field_sql,
+    long_sql,
     number_sql,
     panel_sql,
-    series_sql,
     timed_sql,
 )
 from rigsight.schema import CONTEXT_MEASURES, RUN_FIELDS
@@ -20,9 +20,9 @@ INGEST_RUN_FILES_SQL = timed_sql(f"""
     SELECT rig_id, file_path, {_FIELDS} FROM log_lines WHERE trim(line_text, ' ') <> ''
     QUALIFY row_number() OVER (PARTITION BY rig_id, file_path ORDER BY line_no) > 1""")
 
-RUN_FILES_TO_SERIES_SQL = series_sql(panel_sql(INGEST_RUN_FILES_SQL))
+RUN_FILES_TO_SERIES_SQL = long_sql(panel_sql(INGEST_RUN_FILES_SQL))
 
-MERGE_NEW_RUN_FILES_SQL = series_sql(
+MERGE_NEW_RUN_FILES_SQL = long_sql(
     panel_sql(
         f"""SELECT *, false AS is_new FROM ({READINGS_SQL})
             UNION ALL BY NAME SELECT *, true AS is_new FROM ({INGEST_RUN_FILES_SQL})""",

@@ -47,7 +47,7 @@ def panel_sql(readings: str, extra: str = "") -> str:
           FROM ({readings}) WHERE timestamp_raw IS NOT NULL GROUP BY 1, 2)"""
 
 
-def series_sql(panel: str, extra: str = "") -> str:
+def long_sql(panel: str, extra: str = "") -> str:
     """The long series of a panel, with any extra columns."""
     return f"""
     SELECT rig_id, {EACH_SENSOR_SQL}, t5, timestamp_norm, {each('{0}', CONTEXT_MEANS)},

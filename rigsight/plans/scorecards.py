@@ -7,8 +7,7 @@ from rigsight.operators.evaluation import METRICS, rmse_of, scorable, score
 from rigsight.operators.groups import summarize
 from rigsight.operators.ordering import first_rows, number_rows, over, time_block
 from rigsight.operators.reshape import per_sensor
-from rigsight.plans.sequences import TRACE_POINTS
-from rigsight.schema import FOCUS_SENSOR, RIG, RIG_SENSOR, SENSOR
+from rigsight.schema import FOCUS_SENSOR, RIG, RIG_SENSOR, SENSOR, TRACE_POINTS
 from rigsight.sources.tables import read_table
 
 _PANEL_MODEL = "gru"

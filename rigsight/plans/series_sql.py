@@ -1,11 +1,11 @@
 """Plain SQL (DuckDB) for the results of the series jobs."""
 
-from rigsight.plans.inputs_sql import PANEL_SQL, each, series_sql
+from rigsight.plans.inputs_sql import PANEL_SQL, each, long_sql
 from rigsight.schema import SENSOR_COLUMNS, STEP_MEANS
 
 _RESISTANCES = f"[{each('{0}', SENSOR_COLUMNS)}]"
 
-NORMALIZED_SERIES_SQL = series_sql(PANEL_SQL)
+NORMALIZED_SERIES_SQL = long_sql(PANEL_SQL)
 
 WIDE_PANEL_SQL = f"SELECT rig_id, timestamp_norm, t5, {each('{0}', STEP_MEANS)} FROM ({PANEL_SQL})"
 
@@ -50,4 +50,4 @@ PANEL_SEGMENT_SQL = f"""
 HEATER_PHASE_RESPONSE_SQL = f"""
     SELECT rig_id, sensor_id, heater_phase, count(*) AS n_steps, count(res_mean) AS n,
            avg(res_mean) AS mean_res, var_samp(res_mean) AS var_res
-    FROM ({series_sql(_FEATURES, ', heater_phase')}) GROUP BY rig_id, sensor_id, heater_phase"""
+    FROM ({long_sql(_FEATURES, ', heater_phase')}) GROUP BY rig_id, sensor_id, heater_phase"""

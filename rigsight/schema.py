@@ -8,6 +8,9 @@ SENSOR_COLUMNS = tuple(sensor_id.lower() for sensor_id in SENSOR_IDS)
 # The sensor that single-sensor reports show unless told otherwise.
 FOCUS_SENSOR = "R10"
 
+# How many of the network's forecasts a trace shows per rig.
+TRACE_POINTS = 300
+
 # The conditions in the chamber, as logged and as averaged over a step.
 CONTEXT_MEASURES = ("co_ppm", "humidity_rh", "temp_c", "flow_ml_min", "heater_v")
 CONTEXT_MEANS = ("co_mean", "rh_mean", "temp_mean", "flow_mean", "heater_v_mean")

@@ -104,9 +104,8 @@ def unpack_log_lines(lines: DataFrame, output: Output, keep_existing: bool = Fal
         manifest = spark.read.parquet(output.path("run_manifest"))
     else:
         ordered = lines.selectExpr(run, "line_no", "line_text").repartition(task_count(spark), "run")
-        writer = ordered.sortWithinPartitions("run", "line_no").drop("line_no").write
-        writer = writer.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        writer.partitionBy("run").text(path)
+        ordered = ordered.sortWithinPartitions("run", "line_no").drop("line_no")
+        output.writer("run_files", ordered).partitionBy("run").save(format="text", maxRecordsPerFile=0)
         manifest = output.save("run_manifest", lines.select("rig_id", "file_path").distinct().selectExpr("*", run))
 
     def tag_source(rows: DataFrame) -> DataFrame:

@@ -4,13 +4,19 @@ Everything lives on the shared storage named by ``spark.checkpoint.dir``, so no
 one executor staying alive.
 """
 
+import re
 import tempfile
 import uuid
 import weakref
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from rigsight.sources import filesystem
+
+# What an unfinished write can leave behind: hidden entries, data files and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"[._]|part-|\w+=")
 
 # The frames that merely read back a stored result, with their table's path if they have one.
 _stored: weakref.WeakKeyDictionary[DataFrame, str | None] = weakref.WeakKeyDictionary()
@@ -81,13 +87,20 @@ class Output:
         """Return the location of the table with this name."""
         return f"{self.folder}/{name}"
 
+    def writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        """Return a writer that replaces the table with this name. A folder that Spark didn't write is refused."""
+        path = self.path(name)
+        if not filesystem.is_complete(self.spark, path):
+            if not all(map(_WRITTEN_BY_SPARK.match, filesystem.child_names(self.spark, path))):
+                raise FileExistsError(f"{path} holds files that are not an earlier version of this table.")
+        return df.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
     def save(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write a Parquet table in place of any earlier version, and return it as stored."""
         path = self.path(name)
-        writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
         # With a file open for each of a few partitions, the rows need not be sorted by partition first.
         with session_defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"} if partition_by else {}):
-            writer.partitionBy(*partition_by).parquet(path)
+            self.writer(name, df).partitionBy(*partition_by).save(format="parquet", **options)
         table = self.spark.read.schema(df.schema).parquet(path)
         if partition_by:
             table = table.select(*df.columns)
