@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from rigsight.workspace import materialize
 
@@ -36,7 +36,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 def _size_in_bytes(df: DataFrame) -> int:
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.columns))]
     for field in df.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"8 * coalesce(array_size({field.name}), 0)")

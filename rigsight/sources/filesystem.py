@@ -3,26 +3,33 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Return Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file or folder at the location."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:
     """Return the location's full path, without scheme or host."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.makeQualified(path).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """Return the location with its scheme and host, so that it means the same on every machine."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names of a folder's entries; none if the folder doesn't exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(path)]

@@ -18,6 +18,9 @@ from rigsight.sources import filesystem
 # What an unfinished write can leave behind: hidden entries, data files and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"[._]|part-|\w+=")
 
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The frames that merely read back a stored result, with their table's path if they have one.
 _stored: weakref.WeakKeyDictionary[DataFrame, str | None] = weakref.WeakKeyDictionary()
 
@@ -115,3 +118,27 @@ class Output:
 def scratch_output(spark: SparkSession) -> Output:
     """Return a new folder on shared storage, for tables that only the running job needs."""
     return Output(spark, _new_folder(spark, "scratch"))
+
+
+class Scratch:
+    """A new folder of intermediate tables. As a context manager, it removes that folder at the end."""
+
+    def __init__(self, spark: SparkSession):
+        self._output = scratch_output(spark)
+
+    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute a frame once into a compressed table, and free the shuffle files that this took."""
+        with session_defaults(self._output.spark, _FREE_SHUFFLE_FILES):
+            return self._output.save(uuid.uuid4().hex, df, partition_by, compression="zstd")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        storage, folder = filesystem.resolve(self._output.spark, self._output.folder)
+        storage.delete(folder, True)
+
+
+def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once into a table that stays. Unlike a checkpoint, it can be read by column."""
+    return Scratch(df.sparkSession).store(df, partition_by)
