@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and the row handling that all operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ def unwrap(df: DataFrame, **results: str | Column) -> DataFrame:
     return df.select(*columns.values())
 
 
+def keep_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """Filter documents by a condition on an operator's results, and leave all their own columns as they are."""
+    standard = {name: name for name in ("doc_id", "text", "lang", "source", "n_chars") if name in docs.columns}
+    return unwrap(operator(wrap(docs, **standard)).where(condition))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a single file out over the cores. Such a file often has one row group, and so one reader."""
     if len(df.inputFiles()) != 1:

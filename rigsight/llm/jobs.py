@@ -1,11 +1,22 @@
 """The corpus operators with their production settings, as jobs on a folder of corpus tables."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rigsight.llm.boilerplate import remove_boilerplate
-from rigsight.llm.corpus import read_corpus_table
+from rigsight.llm.corpus import read_corpus_table, spread
+from rigsight.llm.decontamination import flag_leaks
+from rigsight.llm.kneser_ney import fit_trigram_model
 from rigsight.llm.mixing import Tempered, mix, with_tokens_and_topic
+from rigsight.llm.near_duplicates import jaccard_join
+from rigsight.llm.neighbours import build_index
+from rigsight.llm.quality import judge_quality
 from rigsight.llm.sharding import DOCUMENT_SIZE, write_shards
+from rigsight.llm.token_store import read_tokens, write_tokens
+from rigsight.llm.toxicity import fit_chain, score_toxicity
+from rigsight.operators.groups import attach, summarize
 from rigsight.workspace import Output
 
 # Large sources are played down most. The sample is small enough that rare languages can reach their share.
@@ -14,6 +25,16 @@ MIX_TOKEN_SHARE = 0.6
 
 N_SHARDS = 8
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def rate_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Score documents with a chain trained on the corpus's labels: first spam, then toxic, which alone rejects."""
+    spark = docs.sparkSession
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    chain = fit_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["spam", "toxic"])
+    return score_toxicity(spread(docs), chain, reject_on=["toxic"])
+
 
 def mix_to_targets(docs: DataFrame) -> DataFrame:
     """Mark the documents of the training mix as ``sampled``."""
@@ -44,6 +65,52 @@ def hilbert_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as a token store, and read it back to give each one's place, length and checksum.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    output, tokenizer = Output(spark, output_dir), Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_tokens(read_corpus_table(spark, data_dir, "documents"), output, str(tokenizer))
+    stored = read_tokens(spark, output.folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how likely each document is to be spam and to be toxic, and whether it is rejected."""
+    scored = rate_toxicity(read_corpus_table(spark, data_dir, "documents"), data_dir)
+    return scored.select("doc_id", "rejected", "toxic_probability", "spam_probability")
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lines that five or more sources share."""
     return remove_boilerplate(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds benchmark items, how many, and how much of the closest."""
+    flagged = flag_leaks(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return flagged.selectExpr("doc_id", "contaminated", "array_size(leaked_items) AS n_items", "overlap")
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model of those labelled as good, and keep the best 85% of each language."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ratings = summarize(read_corpus_table(spark, data_dir, "labels"), ["doc_id"], good="min(quality)", bad="max(toxic)")
+    trusted = attach(docs, ratings.where("good = 1 AND bad IS DISTINCT FROM 1").select("doc_id"), ["doc_id"])
+    judged = judge_quality(docs, fit_trigram_model(trusted))
+    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", "keep")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest for each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates, and the number of documents that it is 80% similar to."""
+    joined = jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+    return joined.select("doc_id", "class_id", "n_links")
