@@ -46,10 +46,9 @@ def map_chunks(
     columns: str,
     before: int | str = 0,
     after: int = 0,
-    chunk_steps: int | None = None,
 ) -> DataFrame:
     """Call a kernel on every chunk of gapless series. It returns ``columns``, and the keys are added."""
-    size = chunk_steps or CHUNK_STEPS
+    size = CHUNK_STEPS
     schema = keyed_schema(series, keys, columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -76,13 +75,16 @@ def map_parts(parts: DataFrame, transform: Callable[[Iterator[dict]], Iterator[d
 
 
 def merge_parts(
-    parts: DataFrame, keys: Sequence[str], merge: Callable[[Iterator[dict]], dict], columns: str
+    parts: DataFrame, keys: Sequence[str], merge: Callable[[Iterator[dict]], dict], columns: str, cheap: bool = False
 ) -> DataFrame:
-    """Reduce each key's partial results to one row. They stream through ``merge`` one by one."""
+    """Reduce each key's partial results to one row. They stream through ``merge`` one by one.
+
+    A ``cheap`` merge lets Spark size the tasks by bytes, so that a few keys don't start a worker on every core.
+    """
 
     def merge_groups(records: Iterator[dict]) -> Iterator[dict]:
         for identity, group in itertools.groupby(records, lambda record: {key: record[key] for key in keys}):
             yield identity | merge(group)
 
-    grouped = parts.repartition(task_count(parts.sparkSession), *keys).sortWithinPartitions(*keys)
-    return map_parts(grouped, merge_groups, keyed_schema(parts, keys, columns))
+    grouped = parts.repartition(*keys) if cheap else parts.repartition(task_count(parts.sparkSession), *keys)
+    return map_parts(grouped.sortWithinPartitions(*keys), merge_groups, keyed_schema(parts, keys, columns))
