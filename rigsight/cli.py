@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rigsight.plans import (
     analysis,
     cleaning,
+    deployment,
     diagnostics,
     exploration,
     forecasting,
@@ -34,6 +35,7 @@ _AREAS = (
     diagnostics,
     forecasting,
     sequences,
+    deployment,
     scorecards,
     live,
 )

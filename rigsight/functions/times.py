@@ -37,3 +37,8 @@ def bin_start(time: str, seconds: int = STEP_SECONDS, offset_seconds: int = 0) -
 def plus_seconds(time: str, seconds: int | str) -> str:
     """The time a whole number of seconds later, on the absolute clock."""
     return f"timestamp_micros(unix_micros({time}) + ({seconds}) * {MICROS}L)"
+
+
+def month_start_seconds(time: str) -> str:
+    """The epoch second at which the time's calendar month begins in UTC, whatever the session's zone."""
+    return f"86400L * unix_date(trunc(date_from_unix_date(int(floor(unix_seconds({time}) / 86400))), 'MM'))"

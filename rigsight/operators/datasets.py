@@ -105,6 +105,21 @@ def supervise_complete_series(
     )
 
 
+def usable_rows(supervised: DataFrame, split: str) -> DataFrame:
+    """Keep the rows of a split that have all features."""
+    return supervised.where(f"split = '{split}' AND {all_present(FEATURES)}")
+
+
+def step_features(
+    panel: DataFrame, keys: Sequence[str] = RIG, lags: Sequence[int] = LAGS, **extra: Neighbourhood
+) -> DataFrame:
+    """Give every sensor and step of a wide panel its target, its lags and any extra columns. Nulls stay."""
+    columns, shifts = sensor_columns(panel), _target_and_lags("res_mean", lags)
+    packed = panel.selectExpr("*", f"{array_of(columns)} AS res_mean").drop(*columns)
+    shifted = with_neighbours(packed, keys, shifts | extra)
+    return per_sensor(shifted, ["res_mean", *shifts], [name.upper() for name in columns])
+
+
 def latest_features(steps: DataFrame, keys: Sequence[str] = RIG, lags: Sequence[int] = LAGS) -> DataFrame:
     """Return each sensor's features at the last of its key's wide steps. Lags that don't exist are null."""
     ages = {"res_mean": 0} | {f"res_lag{age}": age for age in lags}

@@ -12,6 +12,19 @@ from rigsight.schema import STEP_SECONDS
 from rigsight.workspace import task_count
 
 
+def regular_grid(timed: DataFrame, keys: Sequence[str], time: str, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """Return a numbered series of the times, one step apart, from each key's first to at most its last."""
+    span = f"unix_micros(max({time})) - unix_micros(min({time}))"
+    extents = summarize(timed, keys, origin=f"min({time})", n_steps=f"({span}) div {step_seconds * MICROS} + 1")
+    size = ordering.BLOCK_STEPS
+    return (
+        extents.selectExpr("*", f"explode(sequence(0L, n_steps - 1, {size}L)) AS first_step")
+        .repartition(task_count(timed.sparkSession), *keys, "first_step")
+        .selectExpr("*", f"explode(sequence(first_step, least(first_step + {size}, n_steps) - 1)) AS step_no")
+        .selectExpr(*keys, f"{plus_seconds('origin', f'step_no * {step_seconds}')} AS {time}", "step_no", "n_steps")
+    )
+
+
 def regularize(
     points: DataFrame, keys: Sequence[str], time: str, value: str, step_seconds: int = STEP_SECONDS
 ) -> DataFrame:
@@ -21,15 +34,7 @@ def regularize(
     between grid times, or without a time, are dropped.
     """
     timed = points.where(f"{time} IS NOT NULL")
-    span = f"unix_micros(max({time})) - unix_micros(min({time}))"
-    extents = summarize(timed, keys, origin=f"min({time})", n_steps=f"({span}) div {step_seconds * MICROS} + 1")
-    size = ordering.BLOCK_STEPS
-    grid = (
-        extents.selectExpr("*", f"explode(sequence(0L, n_steps - 1, {size}L)) AS first_step")
-        .repartition(task_count(points.sparkSession), *keys, "first_step")
-        .selectExpr("*", f"explode(sequence(first_step, least(first_step + {size}, n_steps) - 1)) AS step_no")
-        .selectExpr(*keys, f"{plus_seconds('origin', f'step_no * {step_seconds}')} AS {time}", "step_no", "n_steps")
-    )
+    grid = regular_grid(timed, keys, time, step_seconds)
     instants = summarize(timed, [*keys, time], n_points="count(*)", **{value: f"avg({value})"})
     return grid.join(instants, [*keys, time], "left").fillna({"n_points": 0})
 

@@ -14,6 +14,7 @@ HOT_GROUP_ROWS = 1_000_000
 # Any group outside the largest ten thousand holds under 0.01% of the rows.
 _MOST_HOT_GROUPS = 10_000
 _ROW_OVERHEAD_BYTES = 48
+_SALTS = 32
 
 
 def summarize(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -26,11 +27,12 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
     The summary is stored and measured first. A small one is broadcast. A large one is joined by
     shuffle, except for the few hot groups, whose rows stay spread out and get theirs by broadcast.
+    The hot groups of a stream aren't known in advance, so all its groups are salted instead.
     """
     summary = materialize(summary)
     if _size_in_bytes(summary) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(summary), list(keys), how)
-    return _split_join(rows, summary, list(keys), how)
+    return (_salted_join if rows.isStreaming else _split_join)(rows, summary, list(keys), how)
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -43,6 +45,12 @@ def _size_in_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
+def _salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
+    salted = rows.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS _salt")
+    copies = summary.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _split_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
     sizes = summarize(rows, keys, n_rows="count(*)").where(f"n_rows > {HOT_GROUP_ROWS}")
     hot = F.broadcast(materialize(sizes.orderBy(F.desc("n_rows")).limit(_MOST_HOT_GROUPS).drop("n_rows")))

@@ -64,7 +64,7 @@ def to_wide(
     sensor_ids: Sequence[str] = SENSOR_IDS,
 ) -> DataFrame:
     """Turn a long series into one row per step, with the context that its sensors share."""
-    shared = {name: f"min_by({name}, sensor_id)" for name in context}
+    shared = {name: f"max({name})" for name in context}
     sensors = {name.lower(): f"max({value}) FILTER (WHERE sensor_id = '{name}')" for name in sensor_ids}
     return summarize(series, step, **shared, **sensors)
 

@@ -14,6 +14,7 @@ from rigsight.operators.groups import summarize
 from rigsight.operators.neighbours import lag, with_neighbours
 from rigsight.operators.ordering import number_rows, time_block
 from rigsight.schema import MEASURES, RIG, STEP_MEANS, STEP_SECONDS, TIMELINE_ANCHOR
+from rigsight.workspace import materialize
 
 # The additive form of a step, from which its means follow however its readings were batched.
 STEP_TOTALS = (
@@ -77,8 +78,11 @@ def normalize_timeline(
     anchor: datetime = TIMELINE_ANCHOR,
     step_seconds: int = STEP_SECONDS,
 ) -> DataFrame:
-    """Number the steps and add ``timestamp_norm``, on which they follow each other without pauses."""
-    numbered = number_rows(steps, keys, "t5", time_block("t5", step_seconds))
+    """Number the steps and add ``timestamp_norm``, on which they follow each other without pauses.
+
+    Numbering reads the steps twice, so they are stored first. Drop the columns that you don't need beforehand.
+    """
+    numbered = number_rows(materialize(steps), keys, "t5", time_block("t5", step_seconds))
     return numbered.selectExpr("*", f"{normalized_time('step_no', anchor, step_seconds)} AS timestamp_norm")
 
 

@@ -1,12 +1,16 @@
 """Auditing the 5-minute series, and the optional cleaning stage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rigsight.functions.rowwise import count_present
 from rigsight.functions.sensors import sensor_number
 from rigsight.operators import quality
-from rigsight.operators.reshape import to_long
+from rigsight.operators.gaps import regular_grid
+from rigsight.operators.reshape import select_sensors, sensor_columns, to_long, to_wide
 from rigsight.plans.inputs import load_steps, stored_panel
-from rigsight.schema import SERIES_COLUMNS, SERIES_MEANS
+from rigsight.schema import RIG, SENSOR_IDS, SERIES_COLUMNS, SERIES_MEANS
 from rigsight.workspace import Output, materialize
 
 
@@ -58,6 +62,21 @@ def clean_and_winsorize(spark: SparkSession, data_dir: str, output_dir: str | No
     return save_cleaned(stored_panel(spark, data_dir), Output(spark, output_dir))
 
 
+def cleaned_series_to_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sensor_ids: Sequence[str] = SENSOR_IDS
+) -> DataFrame:
+    """Pivot the stored, cleaned series into a panel on a regular grid, in which the holes of cleaning stay visible.
+
+    A step that lost all its rows has ``n_sensors`` 0 and only nulls. Nothing is interpolated.
+    """
+    output, step = Output(spark, output_dir), [*RIG, "timestamp_norm"]
+    cleaned = save_cleaned(stored_panel(spark, data_dir), output)
+    steps = select_sensors(to_wide(cleaned, [*step, "t5"]), sensor_ids)
+    panel = regular_grid(cleaned, RIG, "timestamp_norm").select(*step).join(steps, step, "left")
+    counted = panel.selectExpr("*", f"{count_present(sensor_columns(panel))} AS n_sensors")
+    return output.save("cleaned_series_to_panel", counted)
+
+
 def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact clipping bounds of the six means and how many values they clip, without cleaning."""
     steps = materialize(load_steps(spark, data_dir))
@@ -83,6 +102,7 @@ JOBS = (
     cleaning_losses,
     sensor_coverage,
     clean_and_winsorize,
+    cleaned_series_to_panel,
     winsor_bounds,
     approx_winsor_bounds,
 )

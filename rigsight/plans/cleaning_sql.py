@@ -2,7 +2,7 @@
 
 from rigsight.plans.inputs_sql import each
 from rigsight.plans.series_sql import NORMALIZED_SERIES_SQL
-from rigsight.schema import SERIES_MEANS
+from rigsight.schema import CONTEXT_MEANS, SENSOR_COLUMNS, SERIES_MEANS
 
 _CHECKED = f"""
     SELECT *,
@@ -63,3 +63,15 @@ _CLIPPED = each(
 CLEAN_AND_WINSORIZE_SQL = f"""
     WITH bounds AS MATERIALIZED (SELECT column_name, bound_low, bound_high FROM ({WINSOR_BOUNDS_SQL}))
     SELECT rig_id, sensor_id, t5, timestamp_norm, {_CLIPPED} FROM ({_CHECKED}) WHERE is_valid"""
+
+_PIVOTED = each("max(res_mean) FILTER (lower(sensor_id) = '{0}') AS {0}", SENSOR_COLUMNS)
+
+CLEANED_SERIES_TO_PANEL_SQL = f"""
+    WITH cleaned AS MATERIALIZED ({CLEAN_AND_WINSORIZE_SQL}),
+    grid AS (
+        SELECT rig_id,
+               unnest(generate_series(min(timestamp_norm), max(timestamp_norm), INTERVAL 5 MINUTE)) AS timestamp_norm
+        FROM cleaned GROUP BY rig_id)
+    SELECT rig_id, timestamp_norm, {each('min({0}) AS {0}', ['t5', *CONTEXT_MEANS])}, {_PIVOTED},
+           count(res_mean) AS n_sensors
+    FROM grid LEFT JOIN cleaned USING (rig_id, timestamp_norm) GROUP BY rig_id, timestamp_norm"""

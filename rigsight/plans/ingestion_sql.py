@@ -17,7 +17,7 @@ from rigsight.schema import CONTEXT_MEASURES, RUN_FIELDS
 _FIELDS = ", ".join(f"{field_sql(position)} AS {name}" for position, name in enumerate(RUN_FIELDS, 1))
 
 INGEST_RUN_FILES_SQL = timed_sql(f"""
-    SELECT rig_id, file_path, {_FIELDS} FROM log_lines WHERE trim(line_text, ' ') <> ''
+    SELECT rig_id, file_path, {_FIELDS} FROM log_lines WHERE regexp_matches(line_text, '[^\\x00-\\x20]')
     QUALIFY row_number() OVER (PARTITION BY rig_id, file_path ORDER BY line_no) > 1""")
 
 RUN_FILES_TO_SERIES_SQL = long_sql(panel_sql(INGEST_RUN_FILES_SQL))

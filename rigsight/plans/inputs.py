@@ -1,13 +1,15 @@
 """The starting points that many jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rigsight.operators.timeline import normalize_timeline, resample, with_reading_time
-from rigsight.schema import RUN_FIELDS
+from rigsight.schema import RUN_FIELDS, STEP_MEANS
 from rigsight.sources import filesystem
-from rigsight.sources.run_files import RunFolder, open_run_folder, unpack_log_lines
+from rigsight.sources.run_files import RunFolder, open_run_folder, unpack_log_lines, unpack_new_runs, unpack_text
 from rigsight.sources.tables import null_non_finite, read_table, table_path
-from rigsight.workspace import Output, materialize
+from rigsight.workspace import Output, materialize, scratch_output
 
 
 def _runs_path(data_dir: str) -> str:
@@ -24,7 +26,7 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They come from the table ``sensor_readings``, or without one straight from the folder ``runs``.
     """
-    if not has_loaded_readings(spark, data_dir) and filesystem.exists(spark, _runs_path(data_dir)):
+    if not has_loaded_readings(spark, data_dir) and has_run_files(spark, data_dir):
         return open_run_folder(spark, _runs_path(data_dir)).readings().selectExpr("*", "timestamp(NULL) AS received_at")
     return prepare_readings(read_table(spark, data_dir, "sensor_readings"))
 
@@ -39,9 +41,9 @@ def load_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(load_readings(spark, data_dir)).drop("n_readings")
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps as a numbered series per rig, on the pause-free timeline."""
-    return normalize_timeline(load_steps(spark, data_dir))
+def load_panel(spark: SparkSession, data_dir: str, means: Sequence[str] = STEP_MEANS) -> DataFrame:
+    """The steps as a numbered series per rig, on the pause-free timeline, from one scan of the readings."""
+    return normalize_timeline(load_steps(spark, data_dir).select("rig_id", "t5", *means))
 
 
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +51,32 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_panel(spark, data_dir))
 
 
+def has_run_files(spark: SparkSession, data_dir: str) -> bool:
+    """Tell whether the data folder has a folder ``runs``."""
+    return filesystem.exists(spark, _runs_path(data_dir))
+
+
 def load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the run files waiting to be loaded: from the folder ``runs``, else ``log_lines``."""
-    if filesystem.exists(spark, _runs_path(data_dir)):
+    if has_run_files(spark, data_dir):
         return open_run_folder(spark, _runs_path(data_dir)).numbered_lines()
     return read_table(spark, data_dir, "log_lines")
 
 
+def load_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines read as plain text, for questions that don't care which file a line is in."""
+    if has_run_files(spark, data_dir):
+        return open_run_folder(spark, _runs_path(data_dir)).lines()
+    return unpack_text(read_table(spark, data_dir, "log_lines"), scratch_output(spark))
+
+
 def load_run_folder(data_dir: str, output: Output, keep_unpacked: bool = False) -> RunFolder:
-    """The run files waiting to be loaded: the folder ``runs`` if there is one, else ``log_lines`` unpacked."""
+    """The run files waiting to be loaded: the folder ``runs`` if there is one, else ``log_lines`` unpacked.
+
+    With ``keep_unpacked``, files from earlier calls stay as they are, so that a resumed stream recognizes them.
+    """
     spark = output.spark
-    if filesystem.exists(spark, _runs_path(data_dir)):
+    if has_run_files(spark, data_dir):
         return open_run_folder(spark, _runs_path(data_dir))
-    return unpack_log_lines(read_table(spark, data_dir, "log_lines"), output, keep_unpacked)
+    unpack = unpack_new_runs if keep_unpacked else unpack_log_lines
+    return unpack(read_table(spark, data_dir, "log_lines"), output)

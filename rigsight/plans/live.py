@@ -3,11 +3,19 @@
 Given the same ``output_dir`` again, a job resumes and reads only the files that it hasn't seen.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rigsight.plans.inputs import load_run_folder, prepare_readings
+from rigsight.models.per_sensor import LEARNERS
+from rigsight.operators.datasets import supervise_panel, usable_rows
+from rigsight.plans.ingestion import open_series_store
+from rigsight.plans.inputs import has_loaded_readings, has_run_files, load_run_folder, prepare_readings, stored_panel
 from rigsight.schema import SENSOR_COLUMNS
+from rigsight.sources import filesystem
+from rigsight.sources.run_files import RunFolder
 from rigsight.sources.tables import null_non_finite
+from rigsight.streaming.forecasts import LiveForecasts
 from rigsight.streaming.monitors import LiveConditionShare, LiveForecastErrors, LiveHighHeaterCo, LiveSensorStats
 from rigsight.streaming.replay import files_per_batch, replay_table
 from rigsight.streaming.steps import LiveAlerts, LiveFeatures, LiveReadings, LiveSteps
@@ -18,54 +26,81 @@ def _home(spark: SparkSession, output_dir: str | None, job: str) -> Output:
     return Output(spark, Output(spark, output_dir).path(job))
 
 
-def _timed_readings(data_dir: str, home: Output) -> DataFrame:
+def _batch_size(runs: RunFolder) -> int:
+    return files_per_batch(len(runs.lines().inputFiles()))
+
+
+def _arriving_runs(data_dir: str, home: Output) -> DataFrame:
+    runs = load_run_folder(data_dir, home, keep_unpacked=True)
+    return runs.arriving_readings(_batch_size(runs))
+
+
+def _readings(data_dir: str, home: Output, measures: Sequence[str] = ()) -> DataFrame:
+    """Stream what the batch jobs analyse: timed readings, or only the rig and the given measures."""
+    if not has_loaded_readings(home.spark, data_dir) and has_run_files(home.spark, data_dir):
+        arriving = _arriving_runs(data_dir, home)
+        return arriving.select("rig_id", *measures) if measures else arriving
+    if measures:
+        return null_non_finite(replay_table(data_dir, "sensor_readings", home, ["rig_id", *measures]), measures)
     return prepare_readings(replay_table(data_dir, "sensor_readings", home))
 
 
 def stream_ingest_run_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load run files as they land in a folder, appending typed, timed readings exactly once."""
     home = _home(spark, output_dir, "stream_ingest_run_files")
-    runs = load_run_folder(data_dir, home, keep_unpacked=True)
-    arriving = runs.arriving_readings(files_per_batch(len(runs.lines().inputFiles())))
-    return LiveReadings(spark, home.folder).catch_up(arriving)
+    return LiveReadings(spark, home.folder).catch_up(_arriving_runs(data_dir, home))
+
+
+def stream_live_forecasting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast every new step with saved linear models as run files land, and record the truth once it is known.
+
+    The first run fits the models to the loaded readings. A resumed one keeps them.
+    """
+    home, learner = _home(spark, output_dir, "stream_live_forecasting"), LEARNERS["lr"]
+    if not filesystem.is_complete(spark, home.path("linear_models")):
+        learner.fit(usable_rows(supervise_panel(stored_panel(spark, data_dir)), "train")).save(home, "linear_models")
+    table = LiveForecasts(spark, home.folder, open_series_store(data_dir, home), learner.load(home, "linear_models"))
+    return table.catch_up(_arriving_runs(data_dir, home))
 
 
 def stream_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the 5-minute means of every rig up to date as readings arrive, however late."""
     home = _home(spark, output_dir, "stream_resample")
-    return LiveSteps(spark, home.folder).catch_up(_timed_readings(data_dir, home))
+    return LiveSteps(spark, home.folder).catch_up(_readings(data_dir, home))
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live list of the steps that break the audit's ranges or have lost all sensors."""
     home = _home(spark, output_dir, "stream_quality_alerts")
-    return LiveAlerts(spark, home.folder).catch_up(_timed_readings(data_dir, home))
+    return LiveAlerts(spark, home.folder).catch_up(_readings(data_dir, home))
 
 
 def stream_latest_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each sensor's newest forecasting features current as readings arrive, ready for scoring."""
     home = _home(spark, output_dir, "stream_latest_features")
-    return LiveFeatures(spark, home.folder).catch_up(_timed_readings(data_dir, home))
+    return LiveFeatures(spark, home.folder).catch_up(_readings(data_dir, home))
 
 
 def stream_sensor_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the running mean and variance of resistance for every physical sensor."""
     home = _home(spark, output_dir, "stream_sensor_stats")
-    readings = replay_table(data_dir, "sensor_readings", home, ["rig_id", *SENSOR_COLUMNS])
-    return LiveSensorStats(spark, home.folder).catch_up(null_non_finite(readings, SENSOR_COLUMNS))
+    return LiveSensorStats(spark, home.folder).catch_up(_readings(data_dir, home, SENSOR_COLUMNS))
 
 
 def stream_high_heater_co(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the high-heater CO total current, although each new maximum voltage moves its threshold."""
     home = _home(spark, output_dir, "stream_high_heater_co")
-    readings = replay_table(data_dir, "sensor_readings", home, ["heater_v", "co_ppm"])
-    return LiveHighHeaterCo(spark, home.folder).catch_up(null_non_finite(readings, readings.columns))
+    return LiveHighHeaterCo(spark, home.folder).catch_up(_readings(data_dir, home, ["heater_v", "co_ppm"]))
 
 
 def stream_condition_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track per rig, from arriving log text, the share of samples with high CO in dry air."""
     home = _home(spark, output_dir, "stream_condition_share")
-    lines = replay_table(data_dir, "log_lines", home, ["rig_id", "line_text"])
+    if has_run_files(spark, data_dir):
+        runs = load_run_folder(data_dir, home)
+        lines = runs.arriving_lines(_batch_size(runs))
+    else:
+        lines = replay_table(data_dir, "log_lines", home, ["rig_id", "line_text"])
     return LiveConditionShare(spark, home.folder).catch_up(lines)
 
 
@@ -77,6 +112,7 @@ def stream_forecast_metrics(spark: SparkSession, data_dir: str, output_dir: str
 
 JOBS = (
     stream_ingest_run_files,
+    stream_live_forecasting,
     stream_resample,
     stream_quality_alerts,
     stream_latest_features,

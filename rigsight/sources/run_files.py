@@ -1,16 +1,16 @@
 """Folders of run files: the CSV logs that a rig writes, one per run."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rigsight.operators.groups import attach
 from rigsight.operators.log_text import parse_numbers
-from rigsight.operators.ordering import number_rows
+from rigsight.operators.ordering import number_rows, over
 from rigsight.operators.timeline import with_reading_time
 from rigsight.schema import READING_COLUMNS, RUN_FIELDS
 from rigsight.sources import filesystem
@@ -24,6 +24,15 @@ _NO_QUOTE, _NO_SEPARATOR = "\uffff", "\ufffe"
 
 _RIG_FOLDER = r"(?:^|/)rig-(\d+)/"
 
+_RUN_DIGEST = "sha2(concat(rig_id, '/', file_path), 256) AS run"
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+# A stream would otherwise ignore uploads whose files are a week older than the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class RunFolder:
@@ -34,7 +43,7 @@ class RunFolder:
 
     spark: SparkSession
     path: str
-    line_schema: str
+    folder_columns: str
     options: dict[str, object]
     tag_source: Callable[[DataFrame], DataFrame]
 
@@ -53,18 +62,34 @@ class RunFolder:
         numbered = number_rows(placed, ["rig_id", "file_path"], "split_start, read_order", "split_start")
         return numbered.selectExpr("rig_id", "file_path", "step_no + 1 AS line_no", "line_text")
 
-    def readings(self) -> DataFrame:
-        """Typed and timed readings: every non-blank line but each file's first."""
+    def files(self) -> DataFrame:
+        """Each file's rig, ``file_path``, ``location`` and size ``n_bytes``, from the listing alone."""
+        with session_defaults(self.spark, listing_settings(self.spark)):
+            reader = self.spark.read.schema(_FILE_COLUMNS + self.folder_columns).options(**self.options)
+            listed = self.tag_source(reader.format("binaryFile").load(self.path))
+        return listed.selectExpr("rig_id", "file_path", "path AS location", "length AS n_bytes")
+
+    def readings(self, locations: Sequence[str] = ()) -> DataFrame:
+        """Typed and timed readings: every non-blank line but each file's first. By default, of all files."""
         with session_defaults(self.spark, listing_settings(self.spark)):
-            return self._readings(self.spark.read)
+            if not locations:
+                return self._readings(self.spark.read, self.path)
+            literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
+            return self._readings(self.spark.read.option("basePath", self.path), literal_paths)
 
     def arriving_readings(self, files_per_batch: int) -> DataFrame:
         """The same readings as a stream that picks up files as they land."""
-        return self._readings(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        return self._readings(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), self.path)
+
+    def arriving_lines(self, files_per_batch: int) -> DataFrame:
+        """Every line with its rig and file, as such a stream."""
+        reader = self.spark.readStream.schema(f"line_text string{self.folder_columns}").options(**self.options)
+        lines = self.tag_source(reader.option("maxFilesPerTrigger", files_per_batch).text(self.path))
+        return lines.select("rig_id", "file_path", "line_text")
 
-    def _readings(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.schema(self.line_schema).options(**self.options)
-        lines = self.tag_source(reader.csv(self.path, header=True, sep=_NO_SEPARATOR, quote=_NO_QUOTE))
+    def _readings(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        reader = reader.schema(f"line string{self.folder_columns}").options(**self.options)
+        lines = self.tag_source(reader.csv(paths, header=True, sep=_NO_SEPARATOR, quote=_NO_QUOTE))
         # A logger that loses its line ends writes more fields than the CSV parser survives, so cut them first.
         wanted = F.substring_index("line", ",", len(RUN_FIELDS))
         rows = lines.withColumn("fields", F.from_csv(wanted, RUN_SCHEMA, {"quote": _NO_QUOTE}))
@@ -86,29 +111,61 @@ def open_run_folder(spark: SparkSession, path: str, default_rig: int = 0) -> Run
         named = rows.withColumn("file_path", F.regexp_replace(location, prefix, ""))
         return named.withColumn("rig_id", F.coalesce(rig, F.lit(default_rig)))
 
-    # A stream would otherwise ignore uploads whose files are a week older than the newest one.
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFileAge": "36500d"}
-    return RunFolder(spark, path, "line string", options, tag_source)
+    return RunFolder(spark, path, "", {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"} | _ANY_AGE, tag_source)
 
 
-def unpack_log_lines(lines: DataFrame, output: Output, keep_existing: bool = False) -> RunFolder:
+def unpack_log_lines(lines: DataFrame, output: Output) -> RunFolder:
     """Lay a table of log lines out as files again: one per run, its lines unchanged and in order.
 
     A logged path can be too long, hidden or unsafe as a real one. So each file sits in a folder
-    named by a digest, and a manifest maps the digests back to rig and path. With ``keep_existing``,
-    files that were completely unpacked before stay, so that a resumed stream recognizes them.
+    named by a digest, and a manifest maps the digests back to rig and path.
     """
-    spark, path = output.spark, output.path("run_files")
-    run = "sha2(concat(rig_id, '/', file_path), 256) AS run"
-    if keep_existing and filesystem.is_complete(spark, output.path("run_manifest")):
-        manifest = spark.read.parquet(output.path("run_manifest"))
-    else:
-        ordered = lines.selectExpr(run, "line_no", "line_text").repartition(task_count(spark), "run")
-        ordered = ordered.sortWithinPartitions("run", "line_no").drop("line_no")
-        output.writer("run_files", ordered).partitionBy("run").save(format="text", maxRecordsPerFile=0)
-        manifest = output.save("run_manifest", lines.select("rig_id", "file_path").distinct().selectExpr("*", run))
+    return _unpacked_folder(output, _write_runs(lines, output))
+
 
+def unpack_new_runs(lines: DataFrame, output: Output) -> RunFolder:
+    """Do the same for the runs that the folder doesn't have yet, as one more delivery beside the earlier ones.
+
+    A delivery counts once its manifest is complete. One that was interrupted is written again.
+    """
+    spark, deliveries = output.spark, []
+    while filesystem.is_complete(spark, path := output.path(f"run_manifest/delivery={len(deliveries)}")):
+        deliveries.append(path)
+    if deliveries:
+        known = spark.read.parquet(*deliveries)
+        lines = attach(lines, known, ["rig_id", "file_path"], "left").where("run IS NULL").drop("run")
+    if not deliveries or not lines.isEmpty():
+        _write_runs(lines, output, f"/delivery={len(deliveries)}")
+        deliveries.append(path)
+    return _unpacked_folder(output, spark.read.parquet(*deliveries), ", delivery int")
+
+
+def unpack_text(lines: DataFrame, output: Output) -> DataFrame:
+    """Write log lines as plain text and read them back, in no order and without their files, which needs no shuffle."""
+    opens_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    output.writer("log_text", lines.select(_protected(opens_file))).save(format="text", maxRecordsPerFile=0)
+    return output.spark.read.text(output.path("log_text"), lineSep="\n").toDF("line_text")
+
+
+def _protected(opens_file: str) -> Column:
+    """A line as it must be written. Readers drop a file's byte order mark, so a line's own needs one before it."""
+    at_risk = F.expr(opens_file) & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    return F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line_text").alias("line_text")
+
+
+def _write_runs(lines: DataFrame, output: Output, subfolder: str = "") -> DataFrame:
+    """Write the files and then their manifest, and return that."""
+    runs = lines.selectExpr(_RUN_DIGEST, "line_no", "line_text").repartition(task_count(output.spark), "run")
+    texts = runs.select("run", "line_no", _protected(f"row_number() {over(['run'], 'line_no')} = 1"))
+    ordered = texts.sortWithinPartitions("run", "line_no").drop("line_no")
+    output.writer(f"run_files{subfolder}", ordered).partitionBy("run").save(format="text", maxRecordsPerFile=0)
+    manifest = lines.select("rig_id", "file_path").distinct().selectExpr("*", _RUN_DIGEST)
+    return output.save(f"run_manifest{subfolder}", manifest)
+
+
+def _unpacked_folder(output: Output, manifest: DataFrame, outer_columns: str = "") -> RunFolder:
     def tag_source(rows: DataFrame) -> DataFrame:
-        return rows.join(manifest, "run") if rows.isStreaming else attach(rows, manifest, ["run"])
+        return attach(rows, manifest, ["run"])
 
-    return RunFolder(spark, path, "line string, run string", {"lineSep": "\n"}, tag_source)
+    options = {"lineSep": "\n"} | _ANY_AGE
+    return RunFolder(output.spark, output.path("run_files"), f"{outer_columns}, run string", options, tag_source)

@@ -69,8 +69,9 @@ class LiveAlerts(RevisedTable):
         return steps.selectExpr("rig_id", "t5", f"array_compact({raised}) AS holding")
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        step = ["rig_id", "t5"]
-        listed = summarize(self._rows.read(before=batch_id), step, listed="collect_list(alert)")
+        step, changes = ["rig_id", "t5"], materialize(changes)
+        concerned = self._rows.read(before=batch_id).join(changes, step, "left_semi")
+        listed = summarize(concerned, step, listed="collect_list(alert)")
         alerts = changes.join(listed, step, "left").selectExpr(
             "*", "explode(array_union(holding, coalesce(listed, array()))) AS alert"
         )

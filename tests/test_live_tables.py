@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rigsight.operators import groups
 from rigsight.plans import ingestion, live, live_sql
 from rigsight.plans.inputs import prepare_readings
 from rigsight.schema import SENSOR_COLUMNS
@@ -18,6 +19,8 @@ from tests import fleets
 from tests.compare import assert_same_rows, run_sql
 from tests.fleets import reading
 
+ON_RUN_FILES = (live.stream_ingest_run_files, live.stream_live_forecasting)
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -77,7 +80,7 @@ def test_a_forecast_delivered_again_much_later_counts_once(deliver):
     assert [(row.n, row.mae) for row in deliver(LiveForecastErrors, [old], "forecast_log").collect()] == [(2, 2.0)]
 
 
-@pytest.mark.parametrize("job", [job for job in live.JOBS if job is not live.stream_ingest_run_files])
+@pytest.mark.parametrize("job", [job for job in live.JOBS if job not in ON_RUN_FILES])
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, small_fleet, tmp_path, monkeypatch, job):
     upsert = KeyedTable.upsert
 
@@ -125,6 +128,28 @@ def test_unpacked_run_files_are_not_appended_again(spark, small_fleet, tmp_path)
     assert counts[0] == counts[1] > 0
 
 
+@pytest.mark.parametrize("broadcast_bytes", [groups.BROADCAST_BYTES, 0], ids=["small manifest", "large manifest"])
+def test_runs_that_join_the_line_table_later_are_picked_up(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", broadcast_bytes)
+    lines = []
+    for first_step, n_steps in ((100, 2), (0, 3)):
+        texts = [fleets.HEADER, *map(fleets.as_line, fleets.run(1, first_step, n_steps))]
+        lines += fleets.log_file(1, fleets.run_name(first_step), texts)
+        data_dir = fleets.write(tmp_path, {"log_lines": lines})
+        loaded = live.stream_ingest_run_files(spark, data_dir, tmp_path / "output")
+    assert loaded.count() == 5
+    assert_same_rows(loaded, ingestion.ingest_run_files(spark, data_dir))
+
+
+def test_a_folder_of_run_files_is_enough_for_the_streams(spark, tmp_path):
+    samples = [reading(time_s=0.0, r1=1.0), reading(time_s=10.0, r1=3.0, co_ppm=2.0), reading(time_s=300.0, r1=8.0)]
+    fleets.write_run_file(tmp_path / "runs" / "rig-4" / fleets.run_name(), samples)
+    data_dir = str(tmp_path)
+    assert sorted(live.stream_resample(spark, data_dir).select("rig_id", "r1").collect()) == [(4, 2.0), (4, 8.0)]
+    assert live.stream_high_heater_co(spark, data_dir).collect() == [(0.875, 3, 26.0)]
+    assert [row[:3] for row in live.stream_condition_share(spark, data_dir).collect()] == [(4, 3, 2)]
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, deliver):
     before = spark.conf.getAll
     deliver(LiveSteps, [reading()])

@@ -15,7 +15,8 @@ from rigsight.operators.groups import attach, summarize
 from rigsight.operators.neighbours import lag, with_neighbours
 from rigsight.operators.ordering import number_rows, step_block
 from rigsight.plans import forecasting, probes, questions, scorecards, series
-from rigsight.workspace import shared_folder
+from rigsight.sources import filesystem
+from rigsight.workspace import Scratch, shared_folder, store
 from tests.compare import assert_same_rows
 
 
@@ -30,6 +31,16 @@ def largest_task_share(df: DataFrame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+@pytest.fixture
+def all_plans(spark, small_fleet, monkeypatch):
+    """Run a job, and give the plans of its result and of everything that it checkpoints or writes."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
+    return lambda job: plan_of(job(spark, small_fleet)) + "".join(plans)
+
+
 @pytest.fixture
 def one_hot_key(spark):
     """Rows of a single key, in a session that neither merges small partitions nor broadcasts on its own."""
@@ -74,8 +85,8 @@ def test_only_a_measured_small_summary_is_broadcast(spark, monkeypatch, how):
     "job",
     [*questions.JOBS, *scorecards.JOBS, series.wide_panel, probes.interpolate_series, forecasting.baseline_scorecard],
 )
-def test_relational_jobs_use_neither_python_nor_cross_joins(spark, small_fleet, job):
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan_of(job(spark, small_fleet)))
+def test_relational_jobs_use_neither_python_nor_cross_joins(all_plans, job):
+    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", all_plans(job))
 
 
 @pytest.mark.parametrize(
@@ -86,25 +97,41 @@ def test_relational_jobs_use_neither_python_nor_cross_joins(spark, small_fleet,
         (series.timeline_pauses, {"rig_id", "file_path", "time_s"}),
     ],
 )
-def test_scans_read_only_the_columns_needed(spark, small_fleet, job, columns):
-    schemas = " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan_of(job(spark, small_fleet))))
+def test_scans_read_only_the_columns_needed(all_plans, job, columns):
+    schemas = " ".join(re.findall(r"ReadSchema: struct<(.*)>", all_plans(job)))
     assert set(re.findall(r"(\w+):", schemas)) == columns
 
 
+@pytest.mark.parametrize("job", [series.wide_panel, series.normalized_series, forecasting.linear_predictions])
+def test_the_readings_are_scanned_once(all_plans, job):
+    assert len(re.findall(r"ReadSchema: struct<.*time_s", all_plans(job))) == 1
+
+
+def test_text_questions_do_not_shuffle_the_lines(all_plans):
+    assert "hashpartitioning" not in all_plans(questions.condition_share)
+
+
 def test_a_sensor_filter_reaches_the_scan(spark, small_fleet):
     plan = plan_of(scorecards.forecast_trace(spark, small_fleet))
     assert re.search(r"PushedFilters:.*EqualTo\(sensor_id,R10\)", plan)
 
 
 @pytest.mark.parametrize("job", [series.wide_panel, series.timeline_pauses, series.outage_steps])
-def test_paths_are_not_parsed_a_second_time_in_a_filter(spark, small_fleet, job):
-    assert not re.search("Condition :.*regexp_extract", plan_of(job(spark, small_fleet)))
+def test_paths_are_not_parsed_a_second_time_in_a_filter(all_plans, job):
+    assert not re.search("Condition :.*regexp_extract", all_plans(job))
 
 
 def test_first_rows_are_picked_before_the_shuffle(spark, small_fleet):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(series.series_preview(spark, small_fleet)))
 
 
+def test_a_scratch_folder_goes_when_its_block_ends_and_other_tables_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(5))
+        files, lasting = passing.inputFiles(), store(passing)
+    assert not any(filesystem.exists(spark, file) for file in files) and lasting.count() == 5
+
+
 def test_a_local_session_may_leave_the_shared_folder_unset():
     chosen = []
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
