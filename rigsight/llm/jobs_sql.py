@@ -1,7 +1,9 @@
 """Plain DuckDB statements for the corpus jobs whose result SQL can state."""
 
 BOILERPLATE_REMOVAL_SQL = r"""
-WITH docs AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no, string_split(text, chr(10)) AS lines FROM documents),
+WITH docs AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_no, string_split(text, chr(10)) AS lines FROM documents
+),
 raw AS (SELECT row_no, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM docs),
 lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM raw),
 shared AS (

@@ -34,7 +34,8 @@ class Incidence:
         if feature_nos is None:
             return np.add.reduceat(values.astype(np.float32)[self._examples], self._starts)
         counts = self._counts[feature_nos]
-        return np.add.reduceat(values[self._examples[ranges(self._starts[feature_nos], counts)]], bounds_of(counts)[:-1])
+        examples = self._examples[ranges(self._starts[feature_nos], counts)]
+        return np.add.reduceat(values[examples], bounds_of(counts)[:-1])
 
     def per_example(self, weights: np.ndarray) -> np.ndarray:
         """Sum the weights of the features that each example has."""

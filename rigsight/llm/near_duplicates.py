@@ -91,7 +91,8 @@ def _sign(rows: DataFrame, settings: JoinSettings) -> DataFrame:
 
     columns = f"doc_id {dict(rows.dtypes)['doc_id']}, digest binary, n_shingles bigint, paths array<bigint>"
     first = {name: f"first({name})" for name in ("n_shingles", "paths")}
-    texts = summarize(spread(rows).mapInArrow(sign, columns), ["digest"], doc_id="min(doc_id)", copies="count(*)", **first)
+    signed = spread(rows).mapInArrow(sign, columns)
+    texts = summarize(signed, ["digest"], doc_id="min(doc_id)", copies="count(*)", **first)
     return texts.selectExpr("monotonically_increasing_id() AS node", "*")
 
 

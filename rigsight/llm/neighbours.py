@@ -57,8 +57,9 @@ class _Shard:
 
     def candidates(self, strings: np.ndarray, wanted: int) -> np.ndarray:
         """Return the rows under the longest common prefix length that gives ``wanted`` of them over all trees."""
-        starts = np.array([tree.searchsorted(string & ~_OPEN_BITS) for tree, string in zip(self._trees, strings)])
-        stops = np.array([tree.searchsorted(string | _OPEN_BITS, "right") for tree, string in zip(self._trees, strings)])
+        trees = list(zip(self._trees, strings))
+        starts = np.array([tree.searchsorted(string & ~_OPEN_BITS, "left") for tree, string in trees])
+        stops = np.array([tree.searchsorted(string | _OPEN_BITS, "right") for tree, string in trees])
         found, tree_starts = np.zeros(len(self.ids), bool), np.arange(len(strings)) * len(self.ids)
         # A level whose matches are too few even with repeats needn't be looked at.
         for level in np.flatnonzero((stops - starts).sum(axis=0) >= min(wanted, len(found))):
@@ -118,12 +119,9 @@ class ForestIndex:
         asking = queries.selectExpr("*", f"pmod(xxhash64(vec_id), {n_blocks}) AS block", f"{shards} AS shard")
         sides = asking, self.table.selectExpr("*", f"{blocks} AS block")
         asking, indexed = (side.repartition(task_count(side.sparkSession), *task).groupBy(*task) for side in sides)
-        return (
-            asking.cogroup(indexed)
-            .applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-            .selectExpr("query_id", f"row_number() {over(['query_id'], 'score DESC, vec_id')} AS rank", "vec_id", "score")
-            .where(f"rank <= {settings.k}")
-        )
+        found = asking.cogroup(indexed).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+        rank = f"row_number() {over(['query_id'], 'score DESC, vec_id')} AS rank"
+        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {settings.k}")
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:

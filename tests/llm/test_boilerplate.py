@@ -31,7 +31,8 @@ def test_against_brute_force(spark, request, limits):
     rows += ODD_ROWS
     cleaned = remove_boilerplate(with_extra_columns(documents(spark, rows), "line", "owner", "n_lines"), min_sites=4)
     assert Counter(cleaned.select("doc_id", "text", "n_lines", "n_removed").collect()) == brute_force(rows, 4)
-    assert cleaned.where("NOT n_chars <=> length(text)").isEmpty() and kept_extra_columns(cleaned) and is_native(cleaned)
+    assert cleaned.where("NOT n_chars <=> length(text)").isEmpty()
+    assert kept_extra_columns(cleaned) and is_native(cleaned)
 
 
 def test_a_high_threshold_is_exact_although_the_merged_sketches_are_not(spark):

@@ -14,8 +14,8 @@ from tests.llm.corpora import ODD_ROWS, document, documents, edited, kept_extra_
 ITEMS = "item_id bigint, text string, answer string"
 
 
-def hidden(doc_id: int, passage: str, before: int | None = None) -> tuple:
-    return document(doc_id, f"{prose(doc_id, doc_id % 67 if before is None else before)} {passage} {prose(-doc_id, doc_id % 5 * 9)}")
+def hidden(doc_id: int, passage: str, before: int = 0) -> tuple:
+    return document(doc_id, f"{prose(doc_id, before + doc_id % 67)} {passage} {prose(-doc_id, doc_id % 5 * 9)}")
 
 
 def leaks(flagged) -> dict:

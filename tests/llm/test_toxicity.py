@@ -24,8 +24,8 @@ def labelled_corpus(ids: range) -> tuple[list, list]:
 @pytest.fixture(scope="module")
 def chain(spark):
     rows, labels = labelled_corpus(range(900))
-    odd_labels = [(None, 1, 1, 1), (9001, 1, 1, 1), (9003, 0, None, 0), (9010, None, None, None), labels[0], (77_777, 1, 1, 1)]
-    labels = spark.createDataFrame(labels + odd_labels, LABELS)
+    odd_labels = [(None, 1, 1, 1), (9001, 1, 1, 1), (9003, 0, None, 0), (9010, None, None, None), (77_777, 1, 1, 1)]
+    labels = spark.createDataFrame(labels + labels[:1] + odd_labels, LABELS)
     return fit_chain(documents(spark, rows + ODD_ROWS), labels, ["insult", "threat", "toxic"], ChainSettings(800))
 
 
