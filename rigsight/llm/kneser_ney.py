@@ -27,7 +27,7 @@ from rigsight.functions.numbers import literal
 from rigsight.llm import trigrams
 from rigsight.llm.trigrams import FIRST_WORD, LAST_TWO_WORDS, LAST_WORD, START, UNKNOWN, WORD_BITS, sum_by_gram
 from rigsight.llm.words import text_slices
-from rigsight.operators.groups import attach, summarize
+from rigsight.operators.groups import summarize
 from rigsight.workspace import Scratch, store
 
 # The trigram occurrences that one counting task takes on.
@@ -56,7 +56,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The hashes of the known ``words`` by rank, and a table of each ``gram`` with its ``weight`` and ``frequency``."""
+    """The hashes of the known ``words`` by rank, and rows of ``gram``, ``frequency`` and a part of its ``weight``."""
 
     words: np.ndarray
     weights: DataFrame
@@ -89,16 +89,17 @@ def fit_trigram_model(trusted: DataFrame, settings: ModelSettings = ModelSetting
                 grams = grams.selectExpr("*", f"1D / {n_outcomes} AS lower")
             else:
                 grams = grams.selectExpr("*", f"gram & {(1 << WORD_BITS * (length - 1)) - 1} AS suffix")
-                grams = attach(grams, estimates.selectExpr("gram AS suffix", "p AS lower"), ["suffix"])
+                grams = _look_up(grams, estimates.selectExpr("gram AS suffix", "p AS lower"), "suffix", length)
             interpolated = "own + backoff * lower AS p", "log1p(own / (backoff * lower)) AS nats"
-            estimates = scratch.store(grams.selectExpr("gram", "frequency", *interpolated))
+            estimates = grams.selectExpr("gram", "frequency", *interpolated)
+            estimates = scratch.store(estimates) if length < 3 else estimates
             entries += [estimates.drop("p"), backoffs]
 
         every_word = trusted.sparkSession.range(trigrams.END, FIRST_WORD + len(words))
         floor = f"-ln({n_outcomes}) - if(id = {UNKNOWN}, ln({n_unknown + 1}), 0)"
         entries.append(every_word.selectExpr("id AS gram", "0L AS frequency", f"{floor} AS nats"))
-        weight = f"bigint(rint(sum(nats) / {literal(WEIGHT_UNIT)}))"
-        weights = summarize(reduce(DataFrame.unionByName, entries), ["gram"], weight=weight, frequency="max(frequency)")
+        weight = f"bigint(rint(nats / {literal(WEIGHT_UNIT)})) AS weight"
+        weights = reduce(DataFrame.unionByName, entries).selectExpr("gram", "frequency", weight)
         return TrigramModel(words, store(weights), n_tokens)
 
 
@@ -191,5 +192,13 @@ def _discount(counts: DataFrame, length: int, scratch: Scratch) -> tuple[DataFra
     masses = grams.selectExpr("context", "kept", "0L AS total").union(totals.selectExpr("gram", "0D", "total"))
     contexts = summarize(masses, ["context"], kept="sum(kept)", total="sum(total)").where("kept > 0")
     contexts = scratch.store(contexts.selectExpr("context", "total", "1 - kept / total AS backoff"))
-    shares = attach(grams, contexts, ["context"]).selectExpr("gram", "frequency", "kept / total AS own", "backoff")
+    shares = _look_up(grams, contexts, "context", length).selectExpr("*", "kept / total AS own")
     return shares, contexts.selectExpr("context AS gram", "total AS frequency", "ln(backoff) AS nats")
+
+
+def _look_up(grams: DataFrame, shorter: DataFrame, key: str, length: int) -> DataFrame:
+    """Join distinct n-grams to a table keyed by one word less.
+
+    The vocabulary bounds both a table of single words and the number of n-grams that share a key.
+    """
+    return grams.join(shorter.hint("broadcast" if length < 3 else "merge"), key)

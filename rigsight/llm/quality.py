@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from rigsight.functions.numbers import literal
@@ -25,12 +26,15 @@ from rigsight.operators.groups import attach, summarize
 from rigsight.operators.quantiles import nearest_rank, order_statistics
 from rigsight.workspace import Scratch, store
 
-# A task of the join holds one shard of this many n-grams, and its share of the packets from this much text.
-GRAMS_PER_SHARD = 1 << 19
+# A task of the join holds one shard of up to this many n-grams, and the packets for about this much text.
+# Shards are few and large, since a document gets an answer from each. Lanes supply the parallelism.
+MIN_SHARDS = 8
+GRAMS_PER_SHARD = 1 << 22
 TEXT_BYTES_PER_TASK = 128 << 20
 
 # N-grams above this share of the trusted tokens are broadcast. Of each length there are at most its inverse.
-HOT_SHARE = 2.0**-17
+HOT_SHARE = 2.0**-20
+_FEWEST_HOT_USES = 32
 
 _FILTER_BITS = 1 << 28
 
@@ -76,7 +80,7 @@ def _filter_places(grams: np.ndarray, n_bits: int) -> np.ndarray:
 def _make_shards(weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
     """Store one row per shard with its packed ``grams``, and return them with a row of filter bits for each."""
     n_grams = weights.count()
-    n_shards = n_grams // GRAMS_PER_SHARD + 1
+    n_shards = max(n_grams // GRAMS_PER_SHARD + 1, MIN_SHARDS)
     n_bits = 1 << max((min(16 * n_grams, _FILTER_BITS // 2) // n_shards).bit_length(), 3)
 
     def pack_shard(table: pa.Table) -> pa.Table:
@@ -97,18 +101,18 @@ def _make_shards(weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.nd
 
 def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
     """Rows of ``key``, ``weight`` and ``n_predicted`` that add up to each text's log probability and length."""
-    is_hot = f"gram <= {LAST_WORD} OR frequency > {max(HOT_SHARE * model.n_tokens, 100):.0f}"
+    is_hot = f"gram <= {LAST_WORD} OR frequency > {max(HOT_SHARE * model.n_tokens, _FEWEST_HOT_USES):.0f}"
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
     shards, filters = _make_shards(model.weights.where(f"NOT ({is_hot})"), scratch)
     n_shards, context = len(filters), texts.sparkSession.sparkContext
-    shared = context.broadcast((model.words, hot["gram"].to_numpy(), hot["weight"].to_numpy(), filters))
-    # A shard is copied into as many lanes as it takes to bound the packets of each task.
+    shared = context.broadcast((model.words, *trigrams.sum_by_gram(*(column.to_numpy() for column in hot)), filters))
+    # A shard is copied into as many lanes as it takes to bound the packets of each task. A partition
+    # keeps to one lane, so a retry sends every n-gram the same way even if its rows come in another order.
     n_lanes = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_TASK) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(*shared.value)
+        sender, lane = _Sender(*shared.value), TaskContext.get().partitionId() % (n_lanes * n_shards)
         for batch in text_slices(batches, trigrams.TEXT_BYTES_AT_ONCE):
-            lane = batch["key"][0].as_py() % (n_lanes * n_shards)
             shard_numbers, owners, grams = zip(*sender.packets(batch))
             tasks = [lane if shard == _HOME_SHARD else shard * n_lanes + lane % n_lanes for shard in shard_numbers]
             yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "owners": owners, "grams": grams})
@@ -124,7 +128,8 @@ def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) ->
 
     requests = spread(texts).mapInArrow(ask, "task int, owners binary, grams binary")
     copies = shards.selectExpr(f"explode(sequence(shard * {n_lanes}, (shard + 1) * {n_lanes} - 1)) AS task", "grams")
-    requests, copies = (side.repartition(n_shards * n_lanes, "task").groupBy("task") for side in (requests, copies))
+    # With spare partitions, few tasks hash to the same one.
+    requests, copies = (side.repartition(4 * n_shards * n_lanes, "task").groupBy("task") for side in (requests, copies))
     return requests.cogroup(copies).applyInArrow(answer, "key bigint, weight bigint, n_predicted bigint")
 
 

@@ -64,7 +64,7 @@ def test_discounts_by_hand():
 def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, settings):
     monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 5000)
     monkeypatch.setattr(quality, "GRAMS_PER_SHARD", 2000)
-    monkeypatch.setattr(quality, "TEXT_BYTES_PER_TASK", 100_000)
+    monkeypatch.setattr(quality, "TEXT_BYTES_PER_TASK", 20_000)
     textbook = TextbookModel(TRUSTED, settings)
     for context in [("<s>", "<s>"), tuple(TRUSTED[0].split()[:2]), ("<unk>", "again")]:
         outcomes = [*textbook.words, "<unk>", "</s>"]
