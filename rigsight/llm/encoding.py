@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rigsight.llm.words import utf8_bytes
+from rigsight.llm.words import bounds_of, utf8_bytes
 
 # The words that an encoder remembers before it starts afresh: about 50 MB.
 REMEMBERED_WORDS = 1 << 20
@@ -14,12 +14,16 @@ REMEMBERED_WORDS = 1 << 20
 # How a byte-level tokenizer is set up if it never merges across the start of a word.
 _SPLITS_AT_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
+# Many words are encoded in one call, parted by this added token. No word holds it, since texts are cut at its space.
+_SEPARATOR = "x y"
+_WORDS_PER_CALL = 1024
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer starts a new token wherever a space follows a visible character. Its texts
-    are cut there, and each distinct word is encoded once. Other tokenizers get the whole texts.
+    A byte-level tokenizer never merges across the edge of a word. Its texts are cut there, and each
+    distinct word is encoded once. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -33,14 +37,16 @@ class Encoder:
             and not setup["model"].get("dropout")
             and not any(_reaches_across_words(token) for token in setup["added_tokens"])
         )
+        if self._by_word:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text in them. A null has no ids."""
         if not self._by_word:
-            ids = self._ids_of(texts.fill_null(""))
+            ids = pa.array([self._encode(text or "") for text in texts.to_pylist()], self._ids.type)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut_into_words(texts)
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
         n_known = len(self._words)
@@ -53,25 +59,39 @@ class Encoder:
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
-    def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
-        chunks = [self._ids[:0]]
-        for start in range(0, len(pieces), 1024):
-            chunk = pieces[start : start + 1024].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False)
-            chunks.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(chunks)
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+        ids = np.concatenate([self._encode(_SEPARATOR.join([*call.to_numpy(False), ""])) for call in calls])
+        separators = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return pa.LargeListArray.from_arrays(bounds_of(np.diff(separators, prepend=-1) - 1), np.delete(ids, separators))
 
 
 def _reaches_across_words(added_token: dict) -> bool:
     content = added_token["content"]
-    return content.split() != [content] or added_token["lstrip"] or added_token["rstrip"]
+    is_cut = content.split() != [content] or len(_cut_into_words(pa.array([content]))[0]) > 1
+    return is_cut or added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words, each with the white space before it, and the bounds of each text among them."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of the texts, and the bounds of each text among them.
+
+    Cuts are made only where a token is sure to start: at white space behind a visible character,
+    behind a single line feed between two such, and at a full stop or comma behind a letter.
+    """
     data, text_bounds = utf8_bytes(texts)
+    is_visible, is_feed = (data > ord(" ")) & (data < 0x7F), data == ord("\n")
+    # No character from U+00C0 to U+07FF is white space.
+    is_lead = (data >= 0xC3) & (data <= 0xDF)
+    is_visible |= is_lead
+    is_visible[1:] |= is_lead[:-1]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
+    is_start[1:-1] = is_visible[:-1] & (is_feed | (data == ord(" ")))[1:]
+    is_start[2:-1] |= is_visible[:-2] & is_feed[1:-1] & is_visible[2:]
+    is_start[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     is_start[text_bounds] = True
     starts = np.flatnonzero(is_start)
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))

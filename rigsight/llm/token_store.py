@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rigsight.kernels.arrays import rows_by_key
+from rigsight.llm.corpus import text_bytes
 from rigsight.llm.encoding import Encoder
 from rigsight.llm.seekable import FrameReader, FrameWriter
 from rigsight.llm.words import bounds_of, text_slices
@@ -33,6 +34,9 @@ from rigsight.workspace import Output, task_count
 
 _INDEX_COLUMNS = "doc_id bigint, file_no int, file string, frame bigint, n_tokens bigint"
 
+# The text that goes into one file. The more that is, the more often a word has been encoded before.
+FILE_TEXT_BYTES = 48 << 20
+
 _BYTES_AT_ONCE = 4 << 20
 
 
@@ -67,11 +71,15 @@ def write_tokens(
                 yield pa.record_batch({"doc_id": batch["doc_id"], "file_no": batch["file_no"]} | place)
                 batch = next(slices, None)
             writer.finish()
+        # The worker lives on, and would keep the encoder's memory through later stages.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
+    n_files = n_files or max(text_bytes(docs) // FILE_TEXT_BYTES + 1, spark.sparkContext.defaultParallelism)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = (
         docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        .repartitionByRange(n_files or task_count(spark), *order)
+        .repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .withColumn("file_no", F.spark_partition_id())
     )

@@ -18,6 +18,7 @@ from rigsight.workspace import Output
 from tests.llm.corpora import ODD_ROWS, document, documents, prose, with_extra_columns
 
 PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\x1f", "'s", "'", "a", "The", "é", "1", "...", "😀", "<|endoftext|>"]
+PIECES += [",", "×", "\u0301", "\u0085", "\r", "x", " y"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
