@@ -6,7 +6,7 @@ import numpy as np
 
 from rigsight.llm.words import bounds_of, ranges
 
-_ROUNDS, _NEWCOMERS_PER_ROUND, _SWEEPS_PER_ROUND = 24, 24, 3
+_PASSES, _NEWCOMERS_PER_PASS, _SWEEPS_PER_PASS = 24, 24, 3
 
 # A light ridge penalty keeps the weights of the dense columns finite when the classes are separable.
 _RIDGE = 0.02
@@ -69,8 +69,8 @@ def fit_lasso(
     rate = (labels @ included + 0.5) / (included.sum() + 1)
     excess, support = incidence.per_feature(included * (labels - rate)), incidence.per_feature(included)
     promising, working = np.flatnonzero(excess > 2 * np.sqrt(support * rate * (1 - rate))), []
-    for _ in range(_ROUNDS):
-        for _ in range(_SWEEPS_PER_ROUND):
+    for _ in range(_PASSES):
+        for _ in range(_SWEEPS_PER_PASS):
             for feature_no in working:
                 examples = incidence.having(feature_no)
                 errors, curvature = slopes(examples)
@@ -86,6 +86,6 @@ def fit_lasso(
         pulls, curvatures = (incidence.per_feature(values, promising) for values in slopes())
         wanting = (sparse[promising] == 0) & (pulls > penalty)
         gains = ((pulls - penalty) ** 2 / (curvatures + 1))[wanting]
-        newcomers = promising[wanting][np.argsort(-gains, kind="stable")[:_NEWCOMERS_PER_ROUND]]
+        newcomers = promising[wanting][np.argsort(-gains, kind="stable")[:_NEWCOMERS_PER_PASS]]
         working = [*newcomers, *np.flatnonzero(sparse)]
     return LassoFit(dense, sparse)
