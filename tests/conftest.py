@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rigsight.cli import SESSION_SETTINGS
 from rigsight.operators import chunks, groups, ordering, quantiles, windows
 from tests import fleets
 
@@ -12,6 +13,7 @@ from tests import fleets
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
