@@ -2,11 +2,13 @@
 
 1. Copies of a text collapse into one node, before anything is compared.
 2. Nodes that share the shortest prefix the search can need, in any tree, are *neighbours*. Each
-   moves into a block with its lowest neighbour. Crowded blocks are split to a bounded size.
-3. A *tile* is a block, or two blocks that hold neighbours. Only the texts concerned are sent to it.
+   moves into a block with its lowest neighbour, and crowds are split into blocks of bounded size.
+3. A crowd is first measured against its most central text. Jaccard distance is a metric, so those
+   close enough to it form a *core* whose members are linked without being compared with each other.
+4. A *tile* is a block, or two blocks that hold neighbours. Only the texts concerned are sent to it.
    It searches its tries, verifies the candidates exactly, and reports link counts and a spanning
-   forest. Every pair belongs to one tile, and no pair ever becomes a row.
-4. The forests merge into classes by connected components.
+   forest. Every pair belongs to one core or one tile, and no pair ever becomes a row.
+5. Cores and forests merge into classes by connected components.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rigsight.kernels.arrays import lists_to_matrix, to_lists
+from rigsight.kernels.arrays import lists_to_matrix, rows_by_key, to_lists
 from rigsight.llm import minhash
 from rigsight.llm.components import connected_components
 from rigsight.llm.corpus import TEXT_DIGEST, spread, unwrap, wrap
@@ -28,6 +30,8 @@ from rigsight.workspace import Scratch, store, task_count
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1 << 19
 
+_NO_CORE = -1
+
 _LINK_SCHEMA = pa.schema({"node": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
 
@@ -50,17 +54,28 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row of each class of :func:`jaccard_join`, the one with the smallest ``doc_id``."""
-    rows = attach(wrap(docs, digest=TEXT_DIGEST), linked_texts(docs, settings), ["digest"], "left")
+    rows = attach(wrap(docs, digest=TEXT_DIGEST), linked_texts(docs, settings, count_links=False), ["digest"], "left")
     heads = rows.where("heads_class AND original.doc_id <=> class_id").dropDuplicates(["digest"])
     return unwrap(rows.where("heads_class IS NULL").unionByName(heads))
 
 
-def linked_texts(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Describe each distinct text that has links: ``digest``, ``n_links``, its class, and if it ``heads_class``."""
+def linked_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
+    """Describe each distinct text that has links: ``digest``, ``n_links``, its class, and if it ``heads_class``.
+
+    Without ``count_links`` the classes are the same and ``n_links`` is null. A core then only has to be
+    connected, so it takes in everything linked to its centre, and far less is left for the tiles.
+    """
     rows = docs.where("text IS NOT NULL").selectExpr("doc_id", "text", f"{TEXT_DIGEST} AS digest")
+    closeness = (1 + settings.threshold) / 2 if count_links else settings.threshold
     with Scratch(docs.sparkSession) as scratch:
         nodes = scratch.store(_sign(rows, settings))
-        links = scratch.store(_verify(rows, scratch.store(_route(nodes, settings, scratch)), settings))
+        entries = _shared_prefixes(nodes, settings, scratch)
+        texts = scratch.store(_neighboured_texts(rows, nodes, entries))
+        cores = scratch.store(_cores(texts, closeness, settings, scratch))
+        routes = scratch.store(_route(entries, texts.join(cores.drop("copies"), "node", "left"), scratch))
+        in_cores = attach(cores, summarize(cores, ["core"], size="sum(copies)"), ["core"]).where("size > copies")
+        links = in_cores.selectExpr("node", "core AS root", "size - copies AS n_links")
+        links = scratch.store(links.unionByName(_verify(texts.join(routes, "node"), settings)))
         members = scratch.store(
             nodes.join(summarize(links, ["node"], near="sum(n_links)"), "node", "left")
             .where("copies > 1 OR near IS NOT NULL")
@@ -72,7 +87,7 @@ def linked_texts(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
         return store(
             attach(members, classes, ["root"]).selectExpr(
                 "digest",
-                "copies - 1 + near AS n_links",
+                f"if({count_links}, copies - 1 + near, NULL) AS n_links",
                 "head.doc_id AS class_id",
                 "class_size",
                 "digest = head.digest AS heads_class",
@@ -96,27 +111,62 @@ def _sign(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     return texts.selectExpr("monotonically_increasing_id() AS node", "*")
 
 
-def _route(nodes: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """The nodes that have neighbours, each with its own ``block`` and those of its ``neighbours``."""
+def _shared_prefixes(nodes: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """One stored row per ``node`` and prefix that it shares: the ``bucket``, its ``size`` and its ``lowest`` node."""
     prefix = f"shiftrightunsigned(path, {8 * (DEPTH - settings.shortest_prefix)})"
-    entries = nodes.selectExpr("node", "n_shingles", "posexplode(paths) AS (tree, path)").selectExpr(
-        "node", "n_shingles", f"xxhash64(tree, {prefix}) AS bucket"
-    )
-    crowded = summarize(entries, ["bucket"], lowest="min(node)", size="count(*)").where("size > 1").drop("size")
-    entries = scratch.store(attach(entries, scratch.store(crowded), ["bucket"]))
+    paths = nodes.where("n_shingles > 0").selectExpr("node", "posexplode(paths) AS (tree, path)")
+    entries = paths.selectExpr("node", f"xxhash64(tree, {prefix}) AS bucket")
+    shared = summarize(entries, ["bucket"], lowest="min(node)", size="count(*)").where("size > 1")
+    return scratch.store(attach(entries, scratch.store(shared), ["bucket"]))
+
+
+def _neighboured_texts(rows: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The nodes that have neighbours, with their ``text``, lowest neighbour as ``anchor``, and ``centrality``."""
+    anchored = summarize(entries, ["node"], anchor="min(lowest)", centrality="sum(size)").join(nodes, "node")
+    # Matching the id as well leaves one row per text, so a crowd of copies is never shuffled to one place.
+    found = attach(rows.withColumnRenamed("doc_id", "own_id"), anchored, ["digest"]).where("own_id <=> doc_id")
+    return found.drop("own_id", "doc_id", "digest").dropDuplicates(["node"])
+
+
+def _blocks_needed() -> str:
+    return f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(n_shingles) / {BLOCK_SHINGLES}))"
+
 
-    anchored = scratch.store(summarize(entries, ["node"], anchor="min(lowest)", n_shingles="first(n_shingles)"))
-    n_blocks = f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(n_shingles) / {BLOCK_SHINGLES}))"
-    homes = attach(anchored, summarize(anchored, ["anchor"], n_blocks=n_blocks), ["anchor"]).selectExpr(
-        "node", "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block"
+def _cores(texts: DataFrame, closeness: float, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """The members of crowds that are at least this similar to their centre, which names their ``core``."""
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for _, own in rows_by_key(batch, ["core"]):
+                compared = pa.concat_arrays([batch["centre_text"].take(own[:1]), batch["text"].take(own)])
+                centre, others = np.split(np.arange(len(compared)), [1])
+                (exact,) = minhash.similarities(compared, centre, others, settings.shingle_words)
+                yield batch.select(["node", "copies", "core"]).take(own[exact >= closeness])
+
+    crowds = summarize(texts, ["anchor"], core="max_by(node, struct(centrality, node))", n_blocks=_blocks_needed())
+    centres = attach(texts, crowds.where("n_blocks > 1"), ["anchor"]).where("node = core")
+    members = attach(texts, scratch.store(centres.selectExpr("anchor", "core", "text AS centre_text")), ["anchor"])
+    members = members.select("node", "copies", "core", "text", "centre_text")
+    return members.mapInArrow(keep_close, "node bigint, copies bigint, core bigint")
+
+
+def _route(entries: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each node's own ``block``, and the blocks of its ``neighbours`` outside its core."""
+    members = texts.selectExpr("node", "n_shingles", "anchor", f"coalesce(core, {_NO_CORE}) AS core")
+    members, home = scratch.store(members), ["anchor", "core"]
+    homes = attach(members, summarize(members, home, n_blocks=_blocks_needed()), home).selectExpr(
+        "node", "core", "xxhash64(anchor, core, pmod(xxhash64(node), n_blocks)) AS block"
     )
-    placed = scratch.store(entries.join(homes, "node").select("node", "bucket", "block"))
-    reached = attach(placed, summarize(placed, ["bucket"], blocks="collect_set(block)"), ["bucket"])
-    routes = summarize(reached, ["node", "block"], neighbours="array_distinct(flatten(collect_set(blocks)))")
-    return nodes.drop("n_shingles").join(routes, "node")
+    placed = scratch.store(entries.select("node", "bucket").join(homes, "node"))
+    parties = summarize(placed, ["bucket", "core"], blocks="collect_set(block)")
+    others = f"flatten(filter(parties, party -> party.core != core OR core = {_NO_CORE}).blocks) AS blocks"
+    to_meet = summarize(parties, ["bucket"], parties="collect_list(struct(core, blocks))")
+    to_meet = to_meet.selectExpr("*", "explode(parties.core) AS core").selectExpr("bucket", "core", others)
+    reached = attach(placed, to_meet, ["bucket", "core"])
+    return summarize(reached, ["node", "block"], neighbours="array_distinct(flatten(collect_set(blocks)))")
 
 
-def _verify(rows: DataFrame, routes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verify(routed: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each tile and node with links in it: ``n_links`` to documents, and a ``root`` that it is connected to."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -138,14 +188,11 @@ def _verify(rows: DataFrame, routes: DataFrame, settings: JoinSettings) -> DataF
         roots = nodes[minhash.lowest_connected(ones, others, len(nodes))]
         return pa.table([nodes, roots, n_links.astype(np.int64)], schema=_LINK_SCHEMA).filter(n_links > 0)
 
-    # Matching the id as well leaves one row per text, so a crowd of copies is never shuffled to one place.
-    texts = attach(rows.withColumnRenamed("doc_id", "own_id"), routes, ["digest"]).where("own_id <=> doc_id")
     tile = {"first_block": "least(block, neighbour)", "second_block": "greatest(block, neighbour)"}
     return (
-        texts.dropDuplicates(["node"])
-        .selectExpr("*", "explode(neighbours) AS neighbour")
+        routed.selectExpr("*", "explode(neighbours) AS neighbour")
         .selectExpr("node", "block", "copies", "paths", "text", *(f"{sql} AS {name}" for name, sql in tile.items()))
-        .repartition(task_count(rows.sparkSession), *tile)
+        .repartition(task_count(routed.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(link, "node bigint, root bigint, n_links bigint")
     )

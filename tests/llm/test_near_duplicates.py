@@ -31,6 +31,8 @@ def planted() -> list[tuple]:
     # A chain whose ends have nothing in common, a crowd of near copies, and one of exact copies.
     texts += [" ".join(prose("chain", 400).split()[start : start + 100]) for start in range(0, 200, 8)]
     texts += [prose("crowd", 120) + f" own{number}" for number in range(60)] + [prose("crowd", 120)] * 150
+    # The crowd has a fringe, whose members are linked to only some of it, or only to each other.
+    texts += [prose("crowd", 120) + " " + prose("fringe", length) for length in range(2, 60, 2)]
     # A shared passage alone is no link. Short texts are compared as a whole.
     texts += [prose("passage", 60) + " " + prose(f"rest{number}", 30) for number in range(40)]
     texts += ["Two words", "two, WORDS!", "two other words"]
@@ -65,12 +67,26 @@ def test_links_and_classes_against_brute_force(spark, monkeypatch, block_texts):
     assert kept_extra_columns(joined)
 
 
-def test_one_row_of_each_class_stays(spark, tiny_limits):
+def test_one_row_of_each_class_stays(spark, monkeypatch, tiny_limits):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
     rows = planted()
     kept = drop_near_duplicates(documents(spark, rows)).collect()
     assert Counter(kept) == Counter(rows[head] for head in {facts[3] for facts in brute_force(rows)})
 
 
+def test_a_tight_crowd_is_linked_without_a_single_tile(spark, monkeypatch):
+    verify, routed_rows = near_duplicates._verify, []
+
+    def counting(routed, settings):
+        routed_rows.append(routed.selectExpr("sum(size(neighbours))").first()[0])
+        return verify(routed, settings)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    joined = jaccard_join(documents(spark, [document(n, f"{prose('crowd', 200)} own{n}") for n in range(500)]))
+    assert joined.groupBy("class_id", "n_links").count().collect() == [(0, 499, 500)] and routed_rows == [0]
+
+
 def test_prefixes_match_as_often_as_the_recall_formula_says():
     texts = [" ".join(f"p{pair}w{at}" for at in range(length)) for pair in range(2000) for length in (54, 44)]
     paths = minhash.trie_paths(*minhash.shingle(pa.array(texts), 5), JoinSettings(trees=4)).view(np.uint64)
