@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from rigsight.functions.numbers import literal
 from rigsight.llm import trigrams
 from rigsight.llm.trigrams import FIRST_WORD, LAST_TWO_WORDS, LAST_WORD, START, UNKNOWN, WORD_BITS, sum_by_gram
-from rigsight.llm.words import text_slices
 from rigsight.operators.groups import summarize
 from rigsight.workspace import Scratch, store
 
@@ -107,7 +106,7 @@ def _choose_words(texts: DataFrame, settings: ModelSettings) -> tuple[np.ndarray
     """The known words from most to least frequent, how many distinct words are left out, and the number of tokens."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, trigrams.TEXT_BYTES_AT_ONCE):
+        for batch in trigrams.large_slices(batches):
             counted = pc.value_counts(trigrams.tokenize(batch["text"]).hashes().view(np.int64))
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
@@ -136,7 +135,7 @@ def _count(texts: DataFrame, words: np.ndarray, n_tokens: int, min_count: int) -
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pd.Index(shared.value)
-        for batch in text_slices(batches, trigrams.TEXT_BYTES_AT_ONCE):
+        for batch in trigrams.large_slices(batches):
             grams, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary)[0], return_counts=True)
             dealt = dict(trigrams.by_shard(trigrams.shard_of(grams & LAST_TWO_WORDS, n_shards)))
             packets = [trigrams.pack(grams[own], counts[own]) for own in dealt.values()]
@@ -160,15 +159,17 @@ def _shard_counts(grams: np.ndarray, counts: np.ndarray, min_count: int) -> Iter
         return pa.record_batch({"part": pa.repeat(part, len(gram))} | numbers)
 
     # Each occurrence of a pair of words ends one trigram, and is the context of the next.
-    pairs, predecessors, occurrences = sum_by_gram(grams & LAST_TWO_WORDS, np.ones_like(counts), counts)
-    yield rows("grams", 3, grams, counts).filter(counts >= min_count)
-    yield rows("grams", 2, pairs, predecessors, occurrences).filter(occurrences >= min_count)
+    pairs, predecessors, occurrences = sum_by_gram(grams & LAST_TWO_WORDS, np.broadcast_to(1, counts.shape), counts)
+    yield rows("grams", 3, *(column[counts >= min_count] for column in (grams, counts)))
+    yield rows("grams", 2, *(column[occurrences >= min_count] for column in (pairs, predecessors, occurrences)))
     opening = START << WORD_BITS | START
     yield rows("grams", 2, np.array([opening]), 0, counts[grams >> WORD_BITS == opening].sum())
 
-    none, each = np.zeros_like(pairs), np.ones_like(pairs)
-    as_last, as_first = (pairs & LAST_WORD, each, none), (pairs >> WORD_BITS, none, predecessors)
-    yield rows("grams", 1, *sum_by_gram(*np.hstack([as_last, as_first])))
+    n_words = max((pairs & LAST_WORD).max(initial=0), pairs.max(initial=0) >> WORD_BITS) + 1
+    as_last = np.bincount(pairs & LAST_WORD, minlength=n_words)
+    as_first = np.bincount(pairs >> WORD_BITS, predecessors, n_words).astype(np.int64)
+    seen = np.flatnonzero(as_last | as_first)
+    yield rows("grams", 1, seen, as_last[seen], as_first[seen])
     yield rows("grams", 0, np.array([0]), 0, len(pairs))
     for length, adjusted in ((2, predecessors), (3, counts)):
         yield rows("spectrum", length, np.arange(1, 5), np.bincount(np.minimum(adjusted, 5), minlength=5)[1:5])
@@ -199,6 +200,6 @@ def _discount(counts: DataFrame, length: int, scratch: Scratch) -> tuple[DataFra
 def _look_up(grams: DataFrame, shorter: DataFrame, key: str, length: int) -> DataFrame:
     """Join distinct n-grams to a table keyed by one word less.
 
-    The vocabulary bounds both a table of single words and the number of n-grams that share a key.
+    No key is shared by more n-grams than there are words. Single words all share the one empty context.
     """
-    return grams.join(shorter.hint("broadcast" if length < 3 else "merge"), key)
+    return grams.join(shorter.hint("broadcast" if length == 1 else "merge"), key)

@@ -21,7 +21,7 @@ from rigsight.llm import trigrams
 from rigsight.llm.corpus import spread, text_bytes, unwrap, wrap
 from rigsight.llm.kneser_ney import WEIGHT_UNIT, TrigramModel
 from rigsight.llm.trigrams import LAST_TWO_WORDS, LAST_WORD, START, WORD_BITS, pack, unpack
-from rigsight.llm.words import scramble, text_slices
+from rigsight.llm.words import scramble
 from rigsight.operators.groups import attach, summarize
 from rigsight.operators.quantiles import nearest_rank, order_statistics
 from rigsight.workspace import Scratch, store
@@ -77,6 +77,17 @@ def _filter_places(grams: np.ndarray, n_bits: int) -> np.ndarray:
     return (scramble(grams.view(np.uint64)) & (n_bits - 1)).view(np.int64)
 
 
+def _pack_whole(weights: DataFrame) -> list[bytes]:
+    """Gather a bounded part of the model as packets, which take a fraction of the memory of its rows."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = trigrams.sum_by_gram(batch["gram"].to_numpy(), batch["weight"].to_numpy())
+            yield pa.record_batch({"packet": [pack(*entries)]})
+
+    return [row.packet for row in weights.select("gram", "weight").mapInArrow(pack_batches, "packet binary").collect()]
+
+
 def _make_shards(weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
     """Store one row per shard with its packed ``grams``, and return them with a row of filter bits for each."""
     n_grams = weights.count()
@@ -102,17 +113,16 @@ def _make_shards(weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.nd
 def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
     """Rows of ``key``, ``weight`` and ``n_predicted`` that add up to each text's log probability and length."""
     is_hot = f"gram <= {LAST_WORD} OR frequency > {max(HOT_SHARE * model.n_tokens, _FEWEST_HOT_USES):.0f}"
-    hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
     shards, filters = _make_shards(model.weights.where(f"NOT ({is_hot})"), scratch)
     n_shards, context = len(filters), texts.sparkSession.sparkContext
-    shared = context.broadcast((model.words, *trigrams.sum_by_gram(*(column.to_numpy() for column in hot)), filters))
+    shared = context.broadcast((model.words, _pack_whole(model.weights.where(is_hot)), filters))
     # A shard is copied into as many lanes as it takes to bound the packets of each task. A partition
     # keeps to one lane, so a retry sends every n-gram the same way even if its rows come in another order.
     n_lanes = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_TASK) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender, lane = _Sender(*shared.value), TaskContext.get().partitionId() % (n_lanes * n_shards)
-        for batch in text_slices(batches, trigrams.TEXT_BYTES_AT_ONCE):
+        for batch in trigrams.large_slices(batches):
             shard_numbers, owners, grams = zip(*sender.packets(batch))
             tasks = [lane if shard == _HOME_SHARD else shard * n_lanes + lane % n_lanes for shard in shard_numbers]
             yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "owners": owners, "grams": grams})
@@ -136,12 +146,14 @@ def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) ->
 class _Sender:
     """Settles the broadcast part of the model for a batch of texts, and addresses the rest to the shards."""
 
-    def __init__(self, words: np.ndarray, hot_grams: np.ndarray, hot_weights: np.ndarray, filters: np.ndarray):
+    def __init__(self, words: np.ndarray, hot_packets: list[bytes], filters: np.ndarray):
         self._vocabulary, self._filters = pd.Index(words), filters
-        is_word = hot_grams <= LAST_WORD
-        self._word_weights = np.zeros(len(words) + trigrams.FIRST_WORD, np.int64)
-        self._word_weights[hot_grams[is_word]] = hot_weights[is_word]
-        self._hot_grams, self._hot_weights = pd.Index(hot_grams[~is_word]), hot_weights[~is_word]
+        self._word_weights, longer = np.zeros(len(words) + trigrams.FIRST_WORD, np.int64), []
+        for entries in map(unpack, hot_packets):
+            np.add.at(self._word_weights, *entries[:, entries[0] <= LAST_WORD])
+            longer.append(entries[:, entries[0] > LAST_WORD])
+        hot_grams, self._hot_weights = trigrams.sum_by_gram(*np.hstack(longer))
+        self._hot_grams = pd.Index(hot_grams)
 
     def packets(self, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, bytes]]:
         """Yield, per shard, the texts concerned with their sums so far, and their n-grams with owner and count."""
@@ -150,21 +162,25 @@ class _Sender:
         # Every prediction can back off to the empty context. The first also passes the start marks.
         settled = n_predicted * self._word_weights[0] + self._word_weights[START]
         np.add.at(settled, owners, self._word_weights[ends & LAST_WORD])
-        grams = np.concatenate([ends, ends & LAST_TWO_WORDS, np.full(len(keys), START << WORD_BITS | START)])
-        owners = np.concatenate([owners, owners, np.arange(len(keys))])
+        openings = np.full(len(keys), START << WORD_BITS | START), np.arange(len(keys))
+        kinds = (ends, owners), (ends & LAST_TWO_WORDS, owners), openings
+        grams, owners = map(np.concatenate, zip(*(self._settle(*kind, settled) for kind in kinds)))
+        yield _HOME_SHARD, pack(keys, settled, n_predicted), pack(*np.empty((3, 0), np.int64))
+
+        distinct, numbers = np.unique(grams, return_inverse=True)
+        uses, counts = np.unique(numbers * len(keys) + owners, return_counts=True)
+        grams, owners = distinct[uses // len(keys)], uses % len(keys)
+        for shard, own in trigrams.by_shard(trigrams.shard_of(grams, len(self._filters))):
+            renumbered, concerned = pd.factorize(owners[own])
+            nothing = np.zeros_like(concerned)
+            yield shard, pack(keys[concerned], nothing, nothing), pack(grams[own], renumbered, counts[own])
 
+    def _settle(self, grams: np.ndarray, owners: np.ndarray, settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the weights of the hot n-grams to their owners' sums, and return those that a shard may have."""
         hot = self._hot_grams.get_indexer(grams)
         np.add.at(settled, owners[hot >= 0], self._hot_weights[hot[hot >= 0]])
-        yield _HOME_SHARD, pack(keys, settled, n_predicted), pack(*np.empty((3, 0), np.int64))
-
         n_shards, n_bytes = self._filters.shape
         places = _filter_places(grams, 8 * n_bytes)
         passing = self._filters[trigrams.shard_of(grams, n_shards), places >> 3] >> (places & 7) & 1
         asked = np.flatnonzero(passing & (hot < 0))
-        distinct, numbers = np.unique(grams[asked], return_inverse=True)
-        uses, counts = np.unique(numbers * len(keys) + owners[asked], return_counts=True)
-        grams, owners = distinct[uses // len(keys)], uses % len(keys)
-        for shard, own in trigrams.by_shard(trigrams.shard_of(grams, n_shards)):
-            renumbered, concerned = pd.factorize(owners[own])
-            nothing = np.zeros_like(concerned)
-            yield shard, pack(keys[concerned], nothing, nothing), pack(grams[own], renumbered, counts[own])
+        return grams[asked], owners[asked]

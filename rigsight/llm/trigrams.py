@@ -11,18 +11,25 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from rigsight.llm.words import LETTERS, SYMBOLS, Tokens, bounds_of, ranges
+from rigsight.llm.words import LETTERS, SYMBOLS, Tokens, bounds_of, ranges, text_slices
 
 WORD_BITS = 21
 LAST_WORD, LAST_TWO_WORDS = (1 << WORD_BITS) - 1, (1 << 2 * WORD_BITS) - 1
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 # Reducing by a large prime first lets every word of an n-gram affect its shard.
 _PRIME = 1_000_000_007
 
 
+def large_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices that fill packets well. The memory of each is handed back, since workers live on."""
+    for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def tokenize(texts: pa.Array) -> Tokens:
     """Cut at white space only. Case and punctuation stay, since they are much of what sets junk apart."""
     return Tokens(texts, LETTERS | SYMBOLS, fold_case=False)
