@@ -35,6 +35,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files in and below a folder."""
+    filesystem, path = resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -157,7 +157,7 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, deliver):
 
 
 def test_keyed_table_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=3)
     history = [{}]
     revisions = [{1: 1, 2: 2}, {2: 3}, {1: None}, {3: 4}, {1: 5, 2: None}, {}, {3: None}, {4: 6}]
     for revision, changes in enumerate(revisions):
@@ -167,3 +167,26 @@ def test_keyed_table_across_snapshots(spark, tmp_path):
         assert sorted(table.read().collect()) == sorted(history[-1].items())
     assert dict(table.read(before=3).collect()) == history[3]
     assert {file.split("/")[-2][-10:] for file in table.read().inputFiles()} == {"6-snapshot", "07-changes"}
+
+
+def test_a_large_table_is_rewritten_only_once_the_changes_are_large_too(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], compact_every=2)
+
+    def set_keys(revision: int, start: int, stop: int, value: str) -> None:
+        rows = spark.range(start, stop, numPartitions=1).selectExpr("id AS key", f"bigint({value}) AS value")
+        table.upsert(rows, revision, "value IS NULL")
+
+    def folders_read() -> set[str]:
+        return {file.split("/")[-2][11:] for file in table.read().inputFiles()}
+
+    set_keys(0, 0, 20_000, "xxhash64(id)")
+    set_keys(1, 0, 3, "NULL")
+    for attempt in ("-1", "7"):
+        set_keys(2, 2, 4, attempt)
+    assert folders_read() == {"0-changes", "2-since-1"} and table.next_revision() == 3
+    assert dict(table.read().where("key < 4").collect()) == {2: 7, 3: 7}
+
+    set_keys(3, 4, 10_000, "xxhash64(-id)")
+    set_keys(4, 3, 4, "8")
+    assert folders_read() == {"4-snapshot"}
+    assert dict(table.read().where("key < 4").collect()) == {2: 7, 3: 8} and table.read().count() == 19_998
