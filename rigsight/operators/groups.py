@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rigsight.workspace import materialize
 
@@ -14,6 +14,7 @@ HOT_GROUP_ROWS = 1_000_000
 # Any group outside the largest ten thousand holds under 0.01% of the rows.
 _MOST_HOT_GROUPS = 10_000
 _ROW_OVERHEAD_BYTES = 48
+_SLOT_BYTES = "8L"
 _SALTS = 32
 
 
@@ -36,13 +37,30 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
 
 def _size_in_bytes(df: DataFrame) -> int:
-    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.columns))]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({field.name}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8 * coalesce(array_size({field.name}), 0)")
-    return df.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return df.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {_fields_bytes('', df.schema, 0)})").first()[0] or 0
+
+
+def _fields_bytes(prefix: str, fields: StructType, depth: int) -> str:
+    sizes = (_value_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType, depth) for field in fields)
+    return " + ".join(sizes) or "0"
+
+
+def _value_bytes(value: str, kind: DataType, depth: int) -> str:
+    """The SQL for the size of a value: its slot in the row, and all that is nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = _fields_bytes(f"{value}.", kind, depth)
+    elif isinstance(kind, MapType):
+        sides = {f"map_keys({value})": kind.keyType, f"map_values({value})": kind.valueType}
+        content = " + ".join(_value_bytes(side, ArrayType(items), depth) for side, items in sides.items())
+    elif isinstance(kind, ArrayType):
+        each = _value_bytes(f"item_{depth}", kind.elementType, depth + 1)
+        one_by_one = f"aggregate({value}, 0L, (sum_{depth}, item_{depth}) -> sum_{depth} + {each})"
+        content = f"{each} * array_size({value})" if each == _SLOT_BYTES else one_by_one
+    else:
+        return _SLOT_BYTES
+    return f"{_SLOT_BYTES} + coalesce({content}, 0)"
 
 
 def _salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -142,3 +142,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("nested", ["array(text)", "struct(id, array(struct(text)) AS items)", "map(id, array(text))"])
+def test_nested_values_count_towards_the_size_of_a_summary(spark, monkeypatch, nested):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 5000)
+    rows = spark.range(3, numPartitions=1)
+    for length, is_small in ((10, True), (2000, False)):
+        summary = rows.selectExpr("id", f"repeat('x', {length}) AS text").selectExpr("id", f"{nested} AS `held in`")
+        plan = attach(rows, summary, ["id"])._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == is_small
