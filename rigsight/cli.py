@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,15 @@ _AREAS = (
     scorecards,
     live,
 )
-JOBS = {job.__name__: job for area in _AREAS for job in area.JOBS}
+
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def _jobs_of(areas: Sequence[ModuleType]) -> Jobs:
+    return {job.__name__: job for area in areas for job in area.JOBS}
+
+
+JOBS = _jobs_of(_AREAS)
 
 # Have Spark drop checkpoints that are no longer needed, and keep the generated code that jobs share.
 SESSION_SETTINGS = {
@@ -49,9 +58,11 @@ SESSION_SETTINGS = {
 }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None, jobs: Jobs = JOBS
+) -> DataFrame:
     """Run a job by name. With an output folder, its result is also left there under that name."""
-    job = JOBS[name]
+    job = jobs[name]
     if not output_dir:
         return job(spark, data_dir)
     output = Output(spark, output_dir)
@@ -64,32 +75,33 @@ def _headline(documented: object) -> str:
     return inspect.getdoc(documented).partition("\n")[0]
 
 
-def _catalogue() -> str:
+def _catalogue(areas: Sequence[ModuleType]) -> str:
     lines = []
-    for area in _AREAS:
+    for area in areas:
         lines += [_headline(area), *(f"  {job.__name__:<29}{_headline(job)}" for job in area.JOBS), ""]
     return "\n".join(lines)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rigsight", description="Analytics for fleets of gas-sensor rigs.")
+def _parser(program: str, jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="List the jobs, or run one on a folder of data.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs")
     run = commands.add_parser("run", help="run a job and show the start of its result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder that holds the input tables or a 'runs' folder")
+    run.add_argument("job", choices=jobs, metavar="JOB")
+    run.add_argument("--data", required=True, help="the folder that holds the input")
     run.add_argument("--output", help="the folder to write tables to")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS, program: str = "rigsight") -> None:
+    """Run the command line, with the ``JOBS`` of the given modules."""
+    jobs = _jobs_of(areas)
+    arguments = _parser(program, jobs).parse_args(argv)
     if arguments.command == "list":
-        print(_catalogue(), end="")
+        print(_catalogue(areas), end="")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rigsight").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"rigsight {arguments.job}").config(map=SESSION_SETTINGS).getOrCreate()
-    run_job(spark, arguments.job, arguments.data, arguments.output).show(arguments.rows)
+    spark = SparkSession.builder.appName(f"{program} {arguments.job}").config(map=SESSION_SETTINGS).getOrCreate()
+    run_job(spark, arguments.job, arguments.data, arguments.output, jobs).show(arguments.rows)
