@@ -114,3 +114,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates, and the number of documents that it is 80% similar to."""
     joined = jaccard_join(read_corpus_table(spark, data_dir, "documents"))
     return joined.select("doc_id", "class_id", "n_links")
+
+
+JOBS = (
+    toxicity_scores,
+    perplexity_filter,
+    boilerplate_removal,
+    near_duplicate_classes,
+    benchmark_leaks,
+    source_mix,
+    hilbert_shards,
+    token_files,
+    nearest_neighbours,
+)
