@@ -25,39 +25,43 @@ from pyspark.sql import DataFrame
 
 from rigsight.functions.numbers import literal
 from rigsight.llm import trigrams
-from rigsight.llm.trigrams import FIRST_WORD, LAST_TWO_WORDS, LAST_WORD, START, UNKNOWN, WORD_BITS, sum_by_gram
+from rigsight.llm.trigrams import START, WORD_BITS, key_of, sum_by_gram
 from rigsight.operators.groups import summarize
 from rigsight.workspace import Scratch, store
 
 # The trigram occurrences that one counting task takes on.
 TOKENS_PER_SHARD = 1 << 21
 
+# At most this many words are broadcast and get short keys. The rest go by hash, with the same probabilities.
+HOT_WORDS = 1 << 20
+
 # Weights are whole numbers of this many nats, so their sums don't depend on the order of addition.
 WEIGHT_UNIT = 2.0**-20
 
 # The customary discounts for a corpus too small to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNT_COLUMNS = "part string, length bigint, gram bigint, count bigint, total bigint"
+_ROWS_AT_ONCE = 1 << 16
+
+_COUNT_COLUMNS = "part string, length bigint, gram bigint, count bigint, total bigint, context bigint, suffix bigint"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Words and n-grams seen fewer than ``min_count`` times get no entry; 1 keeps them all.
+    """Bigrams and trigrams seen fewer than ``min_count`` times get no entry; 1 keeps them all.
 
     Such n-grams still count towards every total and discount, and their mass goes to the backoff.
-    The words, and any beyond the ``max_words`` most frequent, share the probability of one unknown word.
+    Every word of the trusted text has its own probability.
     """
 
     min_count: int = 2
-    max_words: int = 1 << 20
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The hashes of the known ``words`` by rank, and rows of ``gram``, ``frequency`` and a part of its ``weight``."""
+    """The hashes of the ``hot_words`` by rank, and rows of ``gram``, ``frequency`` and a part of its ``weight``."""
 
-    words: np.ndarray
+    hot_words: np.ndarray
     weights: DataFrame
     n_tokens: int
 
@@ -73,37 +77,34 @@ def discounts(with_count: Mapping[int, int]) -> tuple[float, ...]:
 
 def fit_trigram_model(trusted: DataFrame, settings: ModelSettings = ModelSettings()) -> TrigramModel:
     """Estimate the model from every ``text`` that isn't null. Without any, it gives every text the same perplexity."""
-    if not 0 <= settings.max_words <= LAST_WORD - FIRST_WORD:
-        raise ValueError(f"A model can know at most {LAST_WORD - FIRST_WORD} words.")
     texts = trusted.select("text").dropna()
-    words, n_unknown, n_tokens = _choose_words(texts, settings)
-    # A known word, the unknown word or the end of the text can come next.
-    n_outcomes = len(words) + 2
+    hot_words, n_words, n_tokens = _rank_words(texts)
+    # A known word, an unknown word or the end of the text can come next.
+    n_outcomes = n_words + 2
     with Scratch(trusted.sparkSession) as scratch:
-        counts = scratch.store(_count(texts, words, n_tokens, settings.min_count), partition_by=["length"])
+        counts = scratch.store(_count(texts, hot_words, n_tokens, settings.min_count), partition_by=["length"])
         entries, estimates = [], None
         for length in (1, 2, 3):
             grams, backoffs = _discount(counts, length, scratch)
             if estimates is None:
                 grams = grams.selectExpr("*", f"1D / {n_outcomes} AS lower")
             else:
-                grams = grams.selectExpr("*", f"gram & {(1 << WORD_BITS * (length - 1)) - 1} AS suffix")
                 grams = _look_up(grams, estimates.selectExpr("gram AS suffix", "p AS lower"), "suffix", length)
             interpolated = "own + backoff * lower AS p", "log1p(own / (backoff * lower)) AS nats"
             estimates = grams.selectExpr("gram", "frequency", *interpolated)
             estimates = scratch.store(estimates) if length < 3 else estimates
             entries += [estimates.drop("p"), backoffs]
 
-        every_word = trusted.sparkSession.range(trigrams.END, FIRST_WORD + len(words))
-        floor = f"-ln({n_outcomes}) - if(id = {UNKNOWN}, ln({n_unknown + 1}), 0)"
-        entries.append(every_word.selectExpr("id AS gram", "0L AS frequency", f"{floor} AS nats"))
+        # Every prediction passes the empty context, which so carries the uniform distribution.
+        floor = f"-ln({n_outcomes}) AS nats"
+        entries.append(trusted.sparkSession.range(1).selectExpr("0L AS gram", "0L AS frequency", floor))
         weight = f"bigint(rint(nats / {literal(WEIGHT_UNIT)})) AS weight"
         weights = reduce(DataFrame.unionByName, entries).selectExpr("gram", "frequency", weight)
-        return TrigramModel(words, store(weights), n_tokens)
+        return TrigramModel(hot_words, store(weights), n_tokens)
 
 
-def _choose_words(texts: DataFrame, settings: ModelSettings) -> tuple[np.ndarray, int, int]:
-    """The known words from most to least frequent, how many distinct words are left out, and the number of tokens."""
+def _rank_words(texts: DataFrame) -> tuple[np.ndarray, int, int]:
+    """The hot words from most to least frequent, and the numbers of all distinct words and of tokens."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in trigrams.large_slices(batches):
@@ -115,61 +116,75 @@ def _choose_words(texts: DataFrame, settings: ModelSettings) -> tuple[np.ndarray
         counts = scratch.store(summarize(seen, ["word"], count="sum(count)"))
         # There are at most about sqrt(2 * tokens) different counts.
         spectrum = sorted(summarize(counts, ["count"], n_words="count(*)").collect(), reverse=True)
-        n_words, too_rare = 0, settings.min_count - 1
+        n_words, too_rare = 0, 0
         for count, n_with_count in spectrum:
             n_words += n_with_count
-            if n_words > settings.max_words:
+            if n_words > HOT_WORDS:
                 too_rare = max(too_rare, count)
-        known = counts.where(f"count > {too_rare}").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-        return known["word"].to_numpy(), n_words - known.num_rows, sum(math.prod(row) for row in spectrum)
+        hot = counts.where(f"count > {too_rare}").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        return hot["word"].to_numpy(), n_words, sum(math.prod(row) for row in spectrum)
 
 
-def _count(texts: DataFrame, words: np.ndarray, n_tokens: int, min_count: int) -> DataFrame:
+def _count(texts: DataFrame, hot_words: np.ndarray, n_tokens: int, min_count: int) -> DataFrame:
     """Count in shards, by the last two words.
 
     Rows of the part 'grams' give an n-gram's ``count`` and its ``total`` as a context; those of one
     n-gram add up. Rows of the part 'spectrum' say how many n-grams have the count ``gram``.
+    Only n-grams with a hashed key state their ``context`` and ``suffix``, since other keys hold them.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+    shared = texts.sparkSession.sparkContext.broadcast(hot_words)
     n_shards = n_tokens // TOKENS_PER_SHARD + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(shared.value)
+        index = pd.Index(shared.value)
         for batch in trigrams.large_slices(batches):
-            grams, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary)[0], return_counts=True)
-            dealt = dict(trigrams.by_shard(trigrams.shard_of(grams & LAST_TWO_WORDS, n_shards)))
-            packets = [trigrams.pack(grams[own], counts[own]) for own in dealt.values()]
+            words = trigrams.trigrams_of(batch["text"], index)[0]
+            grams, places, counts = np.unique(key_of(*words), return_index=True, return_counts=True)
+            words = words[:, places]
+            dealt = dict(trigrams.by_shard(trigrams.shard_of(key_of(*words[1:]), n_shards)))
+            spelt = words * (grams < 0)
+            packets = [trigrams.pack(grams[own], counts[own], *spelt[:, own]) for own in dealt.values()]
             yield pa.record_batch({"shard": pa.array(list(dealt), pa.int32()), "packet": packets})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = np.empty((2, 0), np.int64)
+        grams, counts, spelt = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((3, 0), np.int64)
         for batch in batches:
-            merged = sum_by_gram(*np.hstack([merged, *map(trigrams.unpack, batch["packet"].to_pylist())]))
-        yield from _shard_counts(*merged, min_count)
+            rows = np.hstack([np.vstack([grams, counts, spelt]), *map(trigrams.unpack, batch["packet"].to_pylist())])
+            grams, counts = sum_by_gram(rows[0], rows[1])
+            spelt, hashed = np.zeros((3, len(grams)), np.int64), rows[:, rows[0] < 0]
+            spelt[:, grams.searchsorted(hashed[0])] = hashed[2:]
+            del rows, hashed
+        yield from _shard_counts(grams, counts, trigrams.words_of(grams, spelt), min_count)
 
     packets = texts.mapInArrow(send, "shard int, packet binary")
     return packets.repartitionById(n_shards, "shard").mapInArrow(tally, _COUNT_COLUMNS)
 
 
-def _shard_counts(grams: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Everything that follows from a shard's distinct trigrams and their counts."""
+def _shard_counts(
+    grams: np.ndarray, counts: np.ndarray, words: list[np.ndarray], min_count: int
+) -> Iterator[pa.RecordBatch]:
+    """Everything that follows from a shard's distinct trigrams, their counts and their words."""
 
-    def rows(part: str, length: int, gram: np.ndarray, count: np.ndarray | int, total: np.ndarray | int = 0):
-        numbers = dict(zip(("length", "gram", "count", "total"), np.broadcast_arrays(length, gram, count, total)))
+    def rows(part: str, length: int, gram: np.ndarray, count, total=0, context=0, suffix=0) -> pa.RecordBatch:
+        values = np.broadcast_arrays(length, gram, count, total, context * (gram < 0), suffix * (gram < 0))
+        numbers = dict(zip(("length", "gram", "count", "total", "context", "suffix"), values))
         return pa.record_batch({"part": pa.repeat(part, len(gram))} | numbers)
 
+    def pieces(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.slice(at, _ROWS_AT_ONCE).filter(wanted[at : at + _ROWS_AT_ONCE])
+
+    suffixes = key_of(*words[1:])
+    yield from pieces(rows("grams", 3, grams, counts, 0, key_of(*words[:2]), suffixes), counts >= min_count)
     # Each occurrence of a pair of words ends one trigram, and is the context of the next.
-    pairs, predecessors, occurrences = sum_by_gram(grams & LAST_TWO_WORDS, np.broadcast_to(1, counts.shape), counts)
-    yield rows("grams", 3, *(column[counts >= min_count] for column in (grams, counts)))
-    yield rows("grams", 2, *(column[occurrences >= min_count] for column in (pairs, predecessors, occurrences)))
-    opening = START << WORD_BITS | START
-    yield rows("grams", 2, np.array([opening]), 0, counts[grams >> WORD_BITS == opening].sum())
-
-    n_words = max((pairs & LAST_WORD).max(initial=0), pairs.max(initial=0) >> WORD_BITS) + 1
-    as_last = np.bincount(pairs & LAST_WORD, minlength=n_words)
-    as_first = np.bincount(pairs >> WORD_BITS, predecessors, n_words).astype(np.int64)
-    seen = np.flatnonzero(as_last | as_first)
-    yield rows("grams", 1, seen, as_last[seen], as_first[seen])
+    pairs, places, predecessors = np.unique(suffixes, return_index=True, return_counts=True)
+    occurrences, first, last = sum_by_gram(suffixes, counts)[1], words[1][places], words[2][places]
+    yield from pieces(rows("grams", 2, pairs, predecessors, occurrences, first, last), occurrences >= min_count)
+    yield rows("grams", 2, np.array([START << WORD_BITS | START]), 0, counts[words[1] == START].sum())
+
+    yield rows("grams", 1, *np.unique(last, return_counts=True))
+    seen, as_first = sum_by_gram(first, predecessors)
+    yield rows("grams", 1, seen, 0, as_first)
     yield rows("grams", 0, np.array([0]), 0, len(pairs))
     for length, adjusted in ((2, predecessors), (3, counts)):
         yield rows("spectrum", length, np.arange(1, 5), np.bincount(np.minimum(adjusted, 5), minlength=5)[1:5])
@@ -180,12 +195,13 @@ def _discount(counts: DataFrame, length: int, scratch: Scratch) -> tuple[DataFra
     grams = counts.where(f"part = 'grams' AND length = {length} AND count > 0")
     spectrum = counts.where(f"part = 'spectrum' AND length = {length}")
     if length == 1:
-        grams = scratch.store(summarize(grams, ["gram"], count="sum(count)", total="0L"))
+        grams = scratch.store(summarize(grams, ["gram"], count="sum(count)", total="0L", context="0L", suffix="0L"))
         spectrum = grams.where("count <= 4").selectExpr("count AS gram", "1 AS count")
     amounts = discounts(dict(summarize(spectrum, ["gram"], n="sum(count)").collect()))
     grams = grams.selectExpr(
         "gram",
-        f"shiftright(gram, {WORD_BITS}) AS context",
+        f"if(gram < 0, context, shiftright(gram, {WORD_BITS})) AS context",
+        f"if(gram < 0, suffix, gram & {(1 << WORD_BITS * (length - 1)) - 1}) AS suffix",
         "greatest(count, total) AS frequency",
         f"count - array({', '.join(map(literal, amounts))})[int(least(count, 3)) - 1] AS kept",
     )

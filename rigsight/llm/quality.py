@@ -3,7 +3,7 @@
 The model grows with the trusted text, so it is cut into shards, and the documents' n-grams are joined
 to them. Three things keep that join small and even:
 
-- Single words and the most frequent n-grams are broadcast, so no key in the join is hot.
+- The most frequent words and n-grams are broadcast, so no key in the join is hot.
 - A bit filter of bounded size holds back most n-grams that the model doesn't have.
 - The rest travel as compressed packets, and a shard answers with one sum per document.
 """
@@ -20,7 +20,7 @@ from rigsight.functions.numbers import literal
 from rigsight.llm import trigrams
 from rigsight.llm.corpus import spread, text_bytes, unwrap, wrap
 from rigsight.llm.kneser_ney import WEIGHT_UNIT, TrigramModel
-from rigsight.llm.trigrams import LAST_TWO_WORDS, LAST_WORD, START, WORD_BITS, pack, unpack
+from rigsight.llm.trigrams import LAST_WORD, START, WORD_BITS, key_of, pack, unpack
 from rigsight.llm.words import scramble
 from rigsight.operators.groups import attach, summarize
 from rigsight.operators.quantiles import nearest_rank, order_statistics
@@ -112,10 +112,10 @@ def _make_shards(weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.nd
 
 def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
     """Rows of ``key``, ``weight`` and ``n_predicted`` that add up to each text's log probability and length."""
-    is_hot = f"gram <= {LAST_WORD} OR frequency > {max(HOT_SHARE * model.n_tokens, _FEWEST_HOT_USES):.0f}"
+    is_hot = f"gram BETWEEN 0 AND {LAST_WORD} OR frequency > {max(HOT_SHARE * model.n_tokens, _FEWEST_HOT_USES):.0f}"
     shards, filters = _make_shards(model.weights.where(f"NOT ({is_hot})"), scratch)
     n_shards, context = len(filters), texts.sparkSession.sparkContext
-    shared = context.broadcast((model.words, _pack_whole(model.weights.where(is_hot)), filters))
+    shared = context.broadcast((model.hot_words, _pack_whole(model.weights.where(is_hot)), filters))
     # A shard is copied into as many lanes as it takes to bound the packets of each task. A partition
     # keeps to one lane, so a retry sends every n-gram the same way even if its rows come in another order.
     n_lanes = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_TASK) + 1
@@ -146,24 +146,26 @@ def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) ->
 class _Sender:
     """Settles the broadcast part of the model for a batch of texts, and addresses the rest to the shards."""
 
-    def __init__(self, words: np.ndarray, hot_packets: list[bytes], filters: np.ndarray):
-        self._vocabulary, self._filters = pd.Index(words), filters
-        self._word_weights, longer = np.zeros(len(words) + trigrams.FIRST_WORD, np.int64), []
+    def __init__(self, hot_words: np.ndarray, hot_packets: list[bytes], filters: np.ndarray):
+        self._hot_words, self._filters = pd.Index(hot_words), filters
+        self._word_weights, others = np.zeros(len(hot_words) + trigrams.FIRST_WORD, np.int64), []
         for entries in map(unpack, hot_packets):
-            np.add.at(self._word_weights, *entries[:, entries[0] <= LAST_WORD])
-            longer.append(entries[:, entries[0] > LAST_WORD])
-        hot_grams, self._hot_weights = trigrams.sum_by_gram(*np.hstack(longer))
+            is_hot_word = (entries[0] >= 0) & (entries[0] <= LAST_WORD)
+            np.add.at(self._word_weights, *entries[:, is_hot_word])
+            others.append(entries[:, ~is_hot_word])
+        hot_grams, self._hot_weights = trigrams.sum_by_gram(*np.hstack(others))
         self._hot_grams = pd.Index(hot_grams)
 
     def packets(self, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, bytes]]:
         """Yield, per shard, the texts concerned with their sums so far, and their n-grams with owner and count."""
-        keys, (ends, owners) = batch["key"].to_numpy(), trigrams.trigrams_of(batch["text"], self._vocabulary)
+        keys, (words, owners) = batch["key"].to_numpy(), trigrams.trigrams_of(batch["text"], self._hot_words)
         n_predicted = np.bincount(owners)
         # Every prediction can back off to the empty context. The first also passes the start marks.
         settled = n_predicted * self._word_weights[0] + self._word_weights[START]
-        np.add.at(settled, owners, self._word_weights[ends & LAST_WORD])
+        rare = words[2] < 0
+        np.add.at(settled, owners[~rare], self._word_weights[words[2][~rare]])
         openings = np.full(len(keys), START << WORD_BITS | START), np.arange(len(keys))
-        kinds = (ends, owners), (ends & LAST_TWO_WORDS, owners), openings
+        kinds = (key_of(*words), owners), (key_of(*words[1:]), owners), (words[2][rare], owners[rare]), openings
         grams, owners = map(np.concatenate, zip(*(self._settle(*kind, settled) for kind in kinds)))
         yield _HOME_SHARD, pack(keys, settled, n_predicted), pack(*np.empty((3, 0), np.int64))
 

@@ -1,7 +1,8 @@
 """N-grams as single integers, and the compact packets in which they travel to their shards.
 
-A word is a number from 1 that fills ``WORD_BITS`` bits, and an n-gram is its words side by side. So
-n-grams of different lengths never coincide, a shift gives the context, and a mask gives the suffix.
+A frequent word is a number from 1 that fills ``WORD_BITS`` bits, and an n-gram of such words is its words
+side by side. So a shift gives the context, a mask gives the suffix, and the keys compress well.
+Any other word, and any n-gram that holds one, is keyed by a hash with the sign bit set.
 """
 
 from collections.abc import Iterator
@@ -11,11 +12,14 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from rigsight.llm.words import LETTERS, SYMBOLS, Tokens, bounds_of, ranges, text_slices
+from rigsight.llm.words import LETTERS, SYMBOLS, Tokens, bounds_of, ranges, scramble, text_slices
 
 WORD_BITS = 21
-LAST_WORD, LAST_TWO_WORDS = (1 << WORD_BITS) - 1, (1 << 2 * WORD_BITS) - 1
-START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+LAST_WORD = (1 << WORD_BITS) - 1
+START, END, FIRST_WORD = 1, 2, 3
+
+_HASHED = -1 << 63
+_ODD_FACTOR = 0x9E3779B97F4A7C15
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
@@ -35,16 +39,31 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(texts, LETTERS | SYMBOLS, fold_case=False)
 
 
-def trigrams_of(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Return the trigram that ends at each word and at the end of each text, and the number of its text."""
+def trigrams_of(texts: pa.Array, hot_words: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """Return the trigram that ends at each word and each text's end, as three rows of words, and its text's number."""
     tokens = tokenize(texts)
-    bounds = bounds_of(tokens.counts + 3)
-    words = np.full(bounds[-1], START, np.int64)
-    # The index answers -1 for a word that it doesn't have, and UNKNOWN is the number before FIRST_WORD.
-    words[ranges(bounds[:-1] + 2, tokens.counts)] = vocabulary.get_indexer(tokens.hashes().view(np.int64)) + FIRST_WORD
+    bounds, hashes = bounds_of(tokens.counts + 3), tokens.hashes().view(np.int64)
+    words, ranks = np.full(bounds[-1], START, np.int64), hot_words.get_indexer(hashes)
+    words[ranges(bounds[:-1] + 2, tokens.counts)] = np.where(ranks < 0, hashes | _HASHED, ranks + FIRST_WORD)
     words[bounds[1:] - 1] = END
-    trigrams = (words[:-2] << WORD_BITS | words[1:-1]) << WORD_BITS | words[2:]
-    return trigrams[words[2:] != START], np.repeat(np.arange(len(texts)), tokens.counts + 1)
+    predicted = words[2:] != START
+    trigrams = np.stack([words[:-2][predicted], words[1:-1][predicted], words[2:][predicted]])
+    return trigrams, np.repeat(np.arange(len(texts)), tokens.counts + 1)
+
+
+def key_of(grams: np.ndarray, *further: np.ndarray) -> np.ndarray:
+    """Return the keys of the n-grams that consist of these words."""
+    for words in further:
+        hashed = np.flatnonzero((grams | words) < 0)
+        hashes = scramble(scramble(grams[hashed].view(np.uint64)) * _ODD_FACTOR + words[hashed].view(np.uint64))
+        grams = grams << WORD_BITS | words
+        grams[hashed] = hashes.view(np.int64) | _HASHED
+    return grams
+
+
+def words_of(grams: np.ndarray, spelt: np.ndarray) -> list[np.ndarray]:
+    """Return the three words of each trigram: from its key, or as ``spelt`` where the key is a hash."""
+    return [np.where(grams < 0, spelt[at], grams >> (2 - at) * WORD_BITS & LAST_WORD) for at in range(3)]
 
 
 def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
@@ -54,7 +73,7 @@ def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
 
 def shard_sql(gram: str, n_shards: int) -> str:
     """Return :func:`shard_of` as SQL."""
-    return f"int({gram} % {_PRIME} % {n_shards})"
+    return f"int(pmod({gram}, {_PRIME}) % {n_shards})"
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -67,7 +86,7 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def sum_by_gram(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Return the distinct n-grams in ascending order, and the sum of each amount for each of them."""
     order = grams.argsort()
-    starts = np.flatnonzero(np.diff(grams[order], prepend=-1))
+    starts = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
     return grams[order[starts]], *(np.add.reduceat(amount[order], starts) for amount in amounts)
 
 

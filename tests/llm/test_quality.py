@@ -13,10 +13,7 @@ class TextbookModel:
     """The recursive definition, with dictionaries."""
 
     def __init__(self, texts: list[str], settings: ModelSettings):
-        seen = Counter(word for text in texts for word in text.split())
-        beyond = sorted(seen.values(), reverse=True)[settings.max_words :] or [0]
-        self.words = {word for word, count in seen.items() if count >= settings.min_count and count > beyond[0]}
-        self.n_unknown = len(seen) - len(self.words)
+        self.words = {word for text in texts for word in text.split()}
         raw = Counter(gram[skip:] for text in texts for gram in self.trigrams(text) for skip in (0, 1))
         counts = {3: {gram: count for gram, count in raw.items() if len(gram) == 3}}
         for length in (2, 1):
@@ -43,8 +40,7 @@ class TextbookModel:
 
     def perplexity(self, text: str) -> float:
         grams = self.trigrams(text)
-        shares = [self.probability(gram) / (self.n_unknown + 1 if gram[-1] == "<unk>" else 1) for gram in grams]
-        return math.exp(-math.fsum(map(math.log, shares)) / len(grams))
+        return math.exp(-math.fsum(math.log(self.probability(gram)) for gram in grams) / len(grams))
 
 
 def phrases(seed: object, count: int) -> str:
@@ -60,8 +56,13 @@ def test_discounts_by_hand():
     assert discounts({1: 3}) == discounts({1: 100, 2: 1, 3: 50, 4: 1}) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("settings", [ModelSettings(min_count=1), ModelSettings(2, 500)], ids=["whole", "pruned"])
-def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, settings):
+@pytest.mark.parametrize(
+    ("settings", "hot_words"),
+    [(ModelSettings(1), 1 << 20), (ModelSettings(1), 500), (ModelSettings(2), 500)],
+    ids=["whole", "whole with few hot words", "pruned"],
+)
+def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, settings, hot_words):
+    monkeypatch.setattr(kneser_ney, "HOT_WORDS", hot_words)
     monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 5000)
     monkeypatch.setattr(quality, "GRAMS_PER_SHARD", 2000)
     monkeypatch.setattr(quality, "TEXT_BYTES_PER_TASK", 20_000)
@@ -80,6 +81,16 @@ def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, settings):
         assert row.perplexity == (None if row.text is None else pytest.approx(textbook.perplexity(row.text), rel=1e-5))
 
 
+def test_trusted_words_stay_known_among_more_than_a_million(spark):
+    # Made-up words, each of which is seen twice.
+    text = "array_join(transform(sequence(0, 999), at -> concat('w', id % 1100 * 1000 + at)), ' ') AS text"
+    model = fit_trigram_model(spark.range(2200).selectExpr(text))
+    rows = [document(1, "w5 w6 w7 w8 w9"), document(2, "w9 w8 w7 w6 w5"), document(3, "x5 x6 x7 x8 x9")]
+    scored = score_perplexity(documents(spark, rows), model).orderBy("doc_id").collect()
+    in_order, backwards, unseen = (row.perplexity for row in scored)
+    assert 1000 * in_order < min(backwards, unseen)
+
+
 def test_junk_is_dropped_by_the_standard_of_its_own_language(spark):
     model = fit_trigram_model(documents(spark, [document(0, text) for text in TRUSTED]))
     rows = [document(None, None)]
