@@ -48,13 +48,13 @@ _COUNT_COLUMNS = "part string, length bigint, gram bigint, count bigint, total b
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Bigrams and trigrams seen fewer than ``min_count`` times get no entry; 1 keeps them all.
+    """Bigrams and trigrams seen fewer than ``min_count`` times get no entry. By default all have one.
 
     Such n-grams still count towards every total and discount, and their mass goes to the backoff.
     Every word of the trusted text has its own probability.
     """
 
-    min_count: int = 2
+    min_count: int = 1
 
 
 @dataclass(frozen=True)

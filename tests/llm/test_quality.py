@@ -91,6 +91,13 @@ def test_trusted_words_stay_known_among_more_than_a_million(spark):
     assert 1000 * in_order < min(backwards, unseen)
 
 
+def test_by_default_ngrams_seen_once_are_learnt(spark):
+    texts = TRUSTED[:5]
+    docs, whole = documents(spark, [document(*row) for row in enumerate(texts)]), TextbookModel(texts, ModelSettings(1))
+    scored = score_perplexity(docs, fit_trigram_model(docs)).orderBy("doc_id").collect()
+    assert [row.perplexity for row in scored] == pytest.approx(list(map(whole.perplexity, texts)), rel=1e-5)
+
+
 def test_junk_is_dropped_by_the_standard_of_its_own_language(spark):
     model = fit_trigram_model(documents(spark, [document(0, text) for text in TRUSTED]))
     rows = [document(None, None)]
