@@ -3,6 +3,7 @@
 Every passage of every document is compared with every passage of the benchmark, by cosine in a
 latent semantic space. Candidates are then checked on their words: by the longest common subsequence
 within a short stretch of the document and, where that is inconclusive, by the item's answer.
+Quotes are also looked up word for word, so they are found whatever their cosine.
 Words are runs of letters and digits, in any case.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from rigsight.llm.corpus import TEXT_DIGEST, spread, unwrap, wrap
 from rigsight.llm.latent import BLOCK_WORDS, Passages, SpaceSettings, fit_space, sum_rows, unit_rows
-from rigsight.llm.words import Tokens, text_slices
+from rigsight.llm.words import Tokens, ranges, scramble, text_slices
 from rigsight.operators.groups import attach, summarize
 from rigsight.workspace import store
 
@@ -27,6 +28,7 @@ PORTION_BYTES = 256 << 10
 
 _PASSAGE_WORDS = 2 * BLOCK_WORDS
 _COSINES_AT_ONCE = 1 << 19
+_ODD_FACTOR = 0x9E3779B97F4A7C15
 
 _LEAK_COLUMNS = "digest binary, item_id bigint, near_word bigint, cosine double, overlap double, answer_found boolean"
 
@@ -38,6 +40,7 @@ class LeakSettings:
     Overlap is the share of the passage's words that a stretch half as long again has in the same order.
     ``copy_overlap``, or ``decisive_words`` in common, settle it. From ``paraphrase_overlap`` on, the answer
     must be in the document too. An item without an answer has its last ``answer_words`` words as one.
+    A quote always counts: ``quote_words`` consecutive words of an item, or the whole of a shorter one.
     Items shorter than ``min_words`` match nothing, since such phrases turn up by chance.
     """
 
@@ -48,6 +51,11 @@ class LeakSettings:
     paraphrase_overlap: float = 0.5
     answer_words: int = 4
     min_words: int = 8
+    quote_words: int = 13
+
+    def __post_init__(self) -> None:
+        if not 0 < self.quote_words <= BLOCK_WORDS + 1:
+            raise ValueError(f"quote_words must be from 1 to {BLOCK_WORDS + 1}, so that every quote fits a passage.")
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
@@ -61,6 +69,37 @@ def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~unmatched)
 
 
+class _Quotes:
+    """Every run of ``n_words`` consecutive words in the chosen passages of items."""
+
+    def __init__(self, terms: np.ndarray, chosen: np.ndarray, n_words: int):
+        rows, offsets = np.nonzero(terms[chosen, n_words - 1 :] >= 0)
+        hashes = _run_hashes(terms[chosen], n_words)[rows, offsets]
+        order = hashes.argsort()
+        runs, self._starts, self._counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        self._runs, self._sought, self._n_words = pd.Index(runs), chosen[rows[order]], n_words
+
+    def find(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """Return, for each quote in the texts in turn, a passage that holds all of it and the number of its run."""
+        runs = self._runs.get_indexer(_run_hashes(passages.terms, self._n_words))
+        places = np.flatnonzero(runs >= 0)
+        return passages.starts.searchsorted(places // BLOCK_WORDS, "right") - 1, runs[places]
+
+    def pairs(self, found: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each quoting passage with every item passage that has its run."""
+        return np.repeat(found, self._counts[runs]), self._sought[ranges(self._starts[runs], self._counts[runs])]
+
+
+def _run_hashes(terms: np.ndarray, n_words: int) -> np.ndarray:
+    """Hash each run of consecutive terms along the last axis."""
+    words, n_runs = scramble((terms + 1).astype(np.uint64)), terms.shape[-1] - n_words + 1
+    hashes = words[..., :n_runs].copy()
+    for offset in range(1, n_words):
+        hashes *= _ODD_FACTOR
+        hashes += words[..., offset : offset + n_runs]
+    return hashes
+
+
 class _Search:
     """The passages of a portion of the benchmark, ready to be looked for."""
 
@@ -85,13 +124,16 @@ class _Search:
         self._lengths = (self._terms >= 0).sum(axis=1)
         # A short item fills only part of a document's passage, which lowers the cosine of even a true copy.
         self._min_cosines = (settings.min_cosine * (self._lengths / _PASSAGE_WORDS) ** 0.25).astype(np.float32)
+        run_lengths = np.minimum(self._lengths, settings.quote_words)
+        self._quotes = [_Quotes(self._terms, np.flatnonzero(run_lengths == n), n) for n in np.unique(run_lengths)]
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Yield the passages of these texts that pass the checks."""
         passages, settings = Passages(batch["text"], self._vocabulary), self._settings
-        for found, sought, cosines in self._candidates(passages):
-            common = self._words_in_common(passages, found, sought)
-            close = common >= settings.paraphrase_overlap * self._lengths[sought]
+        for found, sought, cosines, quoted in self._candidates(passages):
+            needed = np.where(quoted, 0, settings.paraphrase_overlap * self._lengths[sought])
+            common = self._words_in_common(passages, found, sought, needed)
+            close = common >= needed
             if not close.any():
                 continue
             found, sought, cosines, common = found[close], sought[close], cosines[close], common[close]
@@ -107,30 +149,41 @@ class _Search:
                 "overlap": overlaps,
                 "answer_found": answered,
             }
-            is_copy = (overlaps >= settings.copy_overlap) | (common >= settings.decisive_words)
+            is_copy = quoted[close] | (overlaps >= settings.copy_overlap) | (common >= settings.decisive_words)
             yield pa.record_batch(evidence).filter(is_copy | answered)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
-        """All close pairs of a document's and an item's passage, with their cosines, in lots of bounded size."""
+        """All close or quoting pairs of a document's and an item's passage, in lots of bounded size.
+
+        Each comes with its cosine, and whether it is a quote.
+        """
+        hits = [(quotes, *quotes.find(passages)) for quotes in self._quotes]
         vectors, pending = unit_rows(passages.times(self._term_vectors)), []
         step = max(_COSINES_AT_ONCE // len(self._vectors), 1)
         for first in range(0, len(vectors), step):
             cosines = vectors[first : first + step] @ self._vectors.T
-            found, sought = np.divmod(np.flatnonzero(cosines >= self._min_cosines), len(self._vectors))
-            pending.append((first + found, sought, cosines[found, sought]))
+            quoted = np.zeros(cosines.shape, bool)
+            for quotes, quoting, runs in hits:
+                start, stop = quoting.searchsorted([first, first + step])
+                if start < stop:
+                    quoted[quotes.pairs(quoting[start:stop] - first, runs[start:stop])] = True
+            found, sought = np.divmod(np.flatnonzero(quoted | (cosines >= self._min_cosines)), len(self._vectors))
+            pending.append((first + found, sought, cosines[found, sought], quoted[found, sought]))
             if first + step >= len(vectors) or sum(len(lot[0]) for lot in pending) >= 4096:
                 columns = [np.concatenate(column) for column in zip(*pending)]
                 yield from zip(*(np.array_split(column, len(column) // 8192 + 1) for column in columns))
                 pending = []
 
-    def _words_in_common(self, passages: Passages, found: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    def _words_in_common(
+        self, passages: Passages, found: np.ndarray, sought: np.ndarray, needed: np.ndarray
+    ) -> np.ndarray:
         """The longest common subsequence of each item passage with a short stretch around the document's."""
         around = passages.blocks[passages.starts[found, None] + np.arange(-1, 3)].reshape(-1, 4 * BLOCK_WORDS, 1)
         equal = around.astype(np.int32) == self._terms[sought, None, :]
         matches = np.packbits(equal, bitorder="little").view("<u4").reshape(-1, 4 * BLOCK_WORDS)
         common = common_subsequence_lengths(matches)
         # That is an upper bound. Only pairs that it doesn't rule out are tried stretch by stretch.
-        hopeful = np.flatnonzero(common >= self._settings.paraphrase_overlap * self._lengths[sought])
+        hopeful = np.flatnonzero(common >= needed)
         offsets = np.arange(4 * BLOCK_WORDS) - np.arange(4 * BLOCK_WORDS)[:, None]
         inside = (offsets >= 0) & (2 * offsets < 3 * self._lengths[sought[hopeful], None, None])
         common[hopeful] = common_subsequence_lengths(matches[hopeful, None, :] * inside).max(axis=1)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rigsight.llm import decontamination
-from rigsight.llm.decontamination import common_subsequence_lengths, flag_leaks
+from rigsight.llm.decontamination import LeakSettings, common_subsequence_lengths, flag_leaks
 from rigsight.llm.latent import Passages, SpaceSettings, fit_space
 from rigsight.llm.words import Tokens
 from tests.llm.corpora import ODD_ROWS, document, documents, edited, kept_extra_columns, prose, with_extra_columns
@@ -73,6 +73,22 @@ def test_a_paraphrase_counts_only_together_with_the_answer(spark):
     assert leaks(flag_leaks(documents(spark, rows), benchmark)) == {1: [1], 2: [1], 6: [2]}
 
 
+def test_a_partial_quote_is_found_at_every_offset(spark):
+    # Made-up items whose words don't occur in the text around the quotes.
+    items = [[f"q{item}{word}" for word in prose(item, n_words).split()] for item, n_words in enumerate([20, 31, 59])]
+    rows, expected = [], {}
+    for item, words in enumerate(items):
+        for start, before in np.ndindex(len(words) - 12, 32):
+            for n_quoted in (12, 13):
+                quote = " ".join(words[start : start + n_quoted])
+                rows.append(document(len(rows), f"{prose(start, before)} {quote} {prose(before, start % 3 * 20)}"))
+            expected[len(rows) - 1] = [item]
+    others = [(item, prose(f"item{item}", 40), None) for item in range(3, 200)]
+    benchmark = spark.createDataFrame([(n, " ".join(words), None) for n, words in enumerate(items)] + others, ITEMS)
+    for min_cosine in (LeakSettings.min_cosine, 2.0):
+        assert leaks(flag_leaks(documents(spark, rows), benchmark, LeakSettings(min_cosine=min_cosine))) == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     twice, nameless = prose("twice", 40), prose("nameless", 40)
     items = [(1, twice, ""), (1, twice, ""), (None, nameless, None), (3, None, "x"), (4, "", None), (5, "lonely", None)]
