@@ -40,8 +40,9 @@ class LeakSettings:
     Overlap is the share of the passage's words that a stretch half as long again has in the same order.
     ``copy_overlap``, or ``decisive_words`` in common, settle it. From ``paraphrase_overlap`` on, the answer
     must be in the document too. An item without an answer has its last ``answer_words`` words as one.
-    A quote always counts: ``quote_words`` consecutive words of an item, or the whole of a shorter one.
-    Items shorter than ``min_words`` match nothing, since such phrases turn up by chance.
+    A quote settles it as well: ``quote_words`` consecutive words of an item, or the whole of a shorter one.
+    Phrases shorter than ``min_words`` turn up by chance, so such an item counts only where it is quoted
+    whole and the document also has the answer that the benchmark states for it.
     """
 
     space: SpaceSettings = SpaceSettings()
@@ -124,6 +125,8 @@ class _Search:
         self._lengths = (self._terms >= 0).sum(axis=1)
         # A short item fills only part of a document's passage, which lowers the cosine of even a true copy.
         self._min_cosines = (settings.min_cosine * (self._lengths / _PASSAGE_WORDS) ** 0.25).astype(np.float32)
+        self._is_short = own.n_words[own.owners] < settings.min_words
+        self._min_cosines[self._is_short] = np.inf
         run_lengths = np.minimum(self._lengths, settings.quote_words)
         self._quotes = [_Quotes(self._terms, np.flatnonzero(run_lengths == n), n) for n in np.unique(run_lengths)]
 
@@ -150,7 +153,7 @@ class _Search:
                 "answer_found": answered,
             }
             is_copy = quoted[close] | (overlaps >= settings.copy_overlap) | (common >= settings.decisive_words)
-            yield pa.record_batch(evidence).filter(is_copy | answered)
+            yield pa.record_batch(evidence).filter((is_copy & ~self._is_short[sought]) | answered)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
         """All close or quoting pairs of a document's and an item's passage, in lots of bounded size.
@@ -212,7 +215,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     leaks = [spark.createDataFrame([], _LEAK_COLUMNS)]
     for number in range(n_portions):
         portion = items.where(f"pmod(xxhash64(item_id, text), {n_portions}) = {number}").toArrow().sort_by("text")
-        portion = portion.filter(Tokens(portion["text"].combine_chunks()).counts >= settings.min_words)
+        n_words, n_answer_words = (Tokens(portion[name].combine_chunks()).counts for name in ("text", "answer"))
+        portion = portion.filter((n_words > 0) & ((n_words >= settings.min_words) | (n_answer_words > 0)))
         if portion.num_rows:
             leaks.append(_run_search(texts, _Search(texts, portion, settings)))
     return reduce(DataFrame.unionByName, leaks)

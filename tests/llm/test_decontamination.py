@@ -89,6 +89,22 @@ def test_a_partial_quote_is_found_at_every_offset(spark):
         assert leaks(flag_leaks(documents(spark, rows), benchmark, LeakSettings(min_cosine=min_cosine))) == expected
 
 
+@pytest.mark.parametrize("long_items", [[], [(9, prose("long item", 40), None)]], ids=["alone", "beside a long one"])
+def test_a_short_item_counts_word_for_word_and_with_its_answer(spark, long_items):
+    # The questions and answers are made up for the test.
+    items = [(1, "Who founded the city of Zorp?", "Queen Blix"), (2, "Glorb?", "seven"), (3, "Where is Zorp?", None)]
+    rows = [hidden(doc_id, "WHO founded the city of Zorp? It was queen Blix.") for doc_id in range(32)]
+    rows += [
+        document(40, "Glorb: seven"),
+        hidden(41, "Who founded the city of Zorp?"),
+        hidden(42, "Queen Blix"),
+        hidden(43, "Who founded the old city of Zorp? Queen Blix"),
+        hidden(44, "Where is Zorp? Glorb."),
+    ]
+    flagged = flag_leaks(documents(spark, rows), spark.createDataFrame(items + long_items, ITEMS))
+    assert leaks(flagged) == {doc_id: [1] for doc_id in range(32)} | {40: [2]}
+
+
 def test_odd_rows_and_empty_tables(spark):
     twice, nameless = prose("twice", 40), prose("nameless", 40)
     items = [(1, twice, ""), (1, twice, ""), (None, nameless, None), (3, None, "x"), (4, "", None), (5, "lonely", None)]
