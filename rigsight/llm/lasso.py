@@ -6,7 +6,11 @@ import numpy as np
 
 from rigsight.llm.words import bounds_of, ranges
 
-_PASSES, _NEWCOMERS_PER_PASS, _SWEEPS_PER_PASS = 24, 24, 3
+# These only pace the fit. A pass admits this many features, or half as many as have a weight if that is more.
+_FEWEST_NEWCOMERS, _SWEEPS_PER_PASS = 24, 3
+
+# The fit ends when no weight has a slope steeper than this. One wholly wrong example adds 1 to a slope.
+_TOLERANCE = 0.01
 
 # A light ridge penalty keeps the weights of the dense columns finite when the classes are separable.
 _RIDGE = 0.02
@@ -58,7 +62,7 @@ class LassoFit(NamedTuple):
 def fit_lasso(
     columns: np.ndarray, incidence: Incidence, labels: np.ndarray, included: np.ndarray, penalty: float
 ) -> LassoFit:
-    """Fit the dense ``columns`` and the features to the ``included`` examples."""
+    """Fit the dense ``columns`` and the features to the ``included`` examples, until no weight can improve."""
     dense, sparse, margins = np.zeros(columns.shape[1]), np.zeros(len(incidence.features)), np.zeros(len(labels))
 
     def slopes(examples: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +73,7 @@ def fit_lasso(
     rate = (labels @ included + 0.5) / (included.sum() + 1)
     excess, support = incidence.per_feature(included * (labels - rate)), incidence.per_feature(included)
     promising, working = np.flatnonzero(excess > 2 * np.sqrt(support * rate * (1 - rate))), []
-    for _ in range(_PASSES):
+    while True:
         for _ in range(_SWEEPS_PER_PASS):
             for feature_no in working:
                 examples = incidence.having(feature_no)
@@ -84,8 +88,11 @@ def fit_lasso(
                 dense[column_no] += step
                 margins += step * column
         pulls, curvatures = (incidence.per_feature(values, promising) for values in slopes())
+        unsettled = np.where(sparse[promising] > 0, abs(pulls - penalty), pulls - penalty)
+        if not (np.append(unsettled, abs(slopes()[0] @ columns - _RIDGE * dense)) > _TOLERANCE).any():
+            return LassoFit(dense, sparse)
         wanting = (sparse[promising] == 0) & (pulls > penalty)
         gains = ((pulls - penalty) ** 2 / (curvatures + 1))[wanting]
-        newcomers = promising[wanting][np.argsort(-gains, kind="stable")[:_NEWCOMERS_PER_PASS]]
+        n_newcomers = max(_FEWEST_NEWCOMERS, np.count_nonzero(sparse) // 2)
+        newcomers = promising[wanting][np.argsort(-gains, kind="stable")[:n_newcomers]]
         working = [*newcomers, *np.flatnonzero(sparse)]
-    return LassoFit(dense, sparse)

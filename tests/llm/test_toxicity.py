@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from rigsight.llm.lasso import Incidence, fit_lasso
 from rigsight.llm.toxicity import ChainSettings, fit_chain, score_toxicity
 from tests.llm.corpora import ODD_ROWS, document, documents, kept_extra_columns, prose, with_extra_columns
 
@@ -36,6 +38,16 @@ def test_every_category_is_right_on_held_out_documents(spark, chain):
     assert min(scored.selectExpr(*right, "avg(int(rejected = (toxic = 1)))").first()) >= 0.99
 
 
+def test_any_number_of_telling_terms_get_a_weight():
+    # Each of 1,000 terms marks four positive examples, which have no other.
+    labels, positives = np.repeat([1.0, 0.0], [4000, 8000]), np.arange(4000)
+    columns, incidence = np.ones((len(labels), 1)), Incidence(positives, positives // 4, len(labels))
+    fit = fit_lasso(columns, incidence, labels, np.ones(len(labels), bool), ChainSettings.penalty)
+    chances = fit.predict(columns, incidence)
+    assert np.count_nonzero(fit.sparse) == 1000 and ((chances > 0.5) == labels).all()
+    assert incidence.per_feature(labels - chances) == pytest.approx(ChainSettings.penalty, abs=0.011)
+
+
 def test_the_last_link_builds_on_the_earlier_ones(chain):
     assert (chain.links["toxic"].dense[1:] > 1).all()
 
