@@ -19,7 +19,7 @@ from rigsight.streaming.forecasts import LiveForecasts
 from rigsight.streaming.monitors import LiveConditionShare, LiveForecastErrors, LiveHighHeaterCo, LiveSensorStats
 from rigsight.streaming.replay import files_per_batch, replay_table
 from rigsight.streaming.steps import LiveAlerts, LiveFeatures, LiveReadings, LiveSteps
-from rigsight.workspace import Output
+from rigsight.workspace import Output, materialize
 
 
 def _home(spark: SparkSession, output_dir: str | None, job: str) -> Output:
@@ -57,9 +57,15 @@ def stream_live_forecasting(spark: SparkSession, data_dir: str, output_dir: str
     The first run fits the models to the loaded readings. A resumed one keeps them.
     """
     home, learner = _home(spark, output_dir, "stream_live_forecasting"), LEARNERS["lr"]
+    series = open_series_store(data_dir, home)
     if not filesystem.is_complete(spark, home.path("linear_models")):
-        learner.fit(usable_rows(supervise_panel(stored_panel(spark, data_dir)), "train")).save(home, "linear_models")
-    table = LiveForecasts(spark, home.folder, open_series_store(data_dir, home), learner.load(home, "linear_models"))
+        # Nothing is streamed before the models are saved, so the store holds just the loaded readings' steps.
+        if has_loaded_readings(spark, data_dir):
+            panel = materialize(series.panel().drop("n_readings", "merge_state"))
+        else:
+            panel = stored_panel(spark, data_dir)
+        learner.fit(usable_rows(supervise_panel(panel), "train")).save(home, "linear_models")
+    table = LiveForecasts(spark, home.folder, series, learner.load(home, "linear_models"))
     return table.catch_up(_arriving_runs(data_dir, home))
 
 

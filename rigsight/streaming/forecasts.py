@@ -12,12 +12,15 @@ from rigsight.streaming.live_table import RevisedTable
 # A step is the truth of the one before it, and shifts or changes the lags of those behind it.
 _NEAR_A_CHANGE = Neighbourhood("max(touched) {framed}", before=max(LAGS), after=1)
 
+# The steps near a change need their own lags and truth in turn.
+_REACH = _NEAR_A_CHANGE.before + _NEAR_A_CHANGE.after
+
 
 class LiveForecasts(RevisedTable):
     """The forecast ``yhat`` made at every step with streamed readings, and the next step's value ``y``.
 
     The stream must deliver whole files. A late one revises, adds or withdraws every row that it
-    affects. A batch reads the steps of its own rigs only, and writes only those rows.
+    affects. A batch works on the days around its own steps, and writes only those rows.
     """
 
     schema = "rig_id bigint, sensor_id string, t5 timestamp, y double, yhat double"
@@ -32,7 +35,7 @@ class LiveForecasts(RevisedTable):
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         touched = self._series.merge(changes).selectExpr("*", "true AS touched")
-        panel = self._series.panel(touched.select(*RIG).distinct()).join(touched, [*RIG, "t5"], "left")
+        panel = self._series.panel_around(touched, _REACH).join(touched, [*RIG, "t5"], "left")
         affected = step_features(panel, affected=_NEAR_A_CHANGE).where("affected AND merge_state != 'kept'")
         forecasts = self._models.predict(affected.withColumnRenamed(TARGET, "y"))
         self._rows.upsert(forecasts, batch_id, withdrawn="yhat IS NULL")
