@@ -3,6 +3,8 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from rigsight.llm.words import bounds_of, ranges
 
@@ -15,6 +17,8 @@ _TOLERANCE = 0.01
 # A light ridge penalty keeps the weights of the dense columns finite when the classes are separable.
 _RIDGE = 0.02
 
+_PAIRS_AT_ONCE = 1 << 17
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Turn log-odds into probabilities, without overflow."""
@@ -22,12 +26,22 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Incidence:
-    """Which examples have which features, listed feature by feature."""
-
-    def __init__(self, examples: np.ndarray, features: np.ndarray, n_examples: int):
-        order = features.argsort()
-        self.features, self._starts, self._counts = np.unique(features[order], return_index=True, return_counts=True)
-        self._examples, self._n_examples = examples.astype(np.int32)[order], n_examples
+    """Which examples have which features, listed feature by feature.
+
+    There are millions of pairs, so they are held in narrow numbers and worked through a slice at a time.
+    """
+
+    def __init__(self, examples: np.ndarray, features: np.ndarray | pa.ChunkedArray, n_examples: int):
+        self.features, self._n_examples = np.sort(pc.unique(features).to_numpy()), n_examples
+        pa.default_memory_pool().release_unused()
+        feature_nos, self._counts = np.empty(len(examples), np.int32), np.zeros(len(self.features), np.int64)
+        for at in range(0, len(examples), _PAIRS_AT_ONCE):
+            part = slice(at, at + _PAIRS_AT_ONCE)
+            feature_nos[part] = self.features.searchsorted(features[part])
+            np.add.at(self._counts, feature_nos[part], 1)
+        order = feature_nos.argsort()
+        del feature_nos
+        self._starts, self._examples = bounds_of(self._counts)[:-1], examples[order]
 
     def having(self, feature_no: int) -> np.ndarray:
         """Return the examples that have a feature."""
@@ -36,10 +50,13 @@ class Incidence:
     def per_feature(self, values: np.ndarray, feature_nos: np.ndarray | None = None) -> np.ndarray:
         """Sum the values of the examples that have each feature, or each of the given ones."""
         if feature_nos is None:
-            return np.add.reduceat(values.astype(np.float32)[self._examples], self._starts)
-        counts = self._counts[feature_nos]
-        examples = self._examples[ranges(self._starts[feature_nos], counts)]
-        return np.add.reduceat(values[examples], bounds_of(counts)[:-1])
+            values, feature_nos = values.astype(np.float32), np.arange(len(self.features))
+        slice_nos, sums = bounds_of(self._counts[feature_nos])[:-1] // _PAIRS_AT_ONCE, []
+        for numbers in np.split(feature_nos, np.flatnonzero(np.diff(slice_nos)) + 1):
+            counts = self._counts[numbers]
+            examples = self._examples[ranges(self._starts[numbers], counts)]
+            sums.append(np.add.reduceat(values[examples], bounds_of(counts)[:-1]))
+        return np.concatenate(sums)
 
     def per_example(self, weights: np.ndarray) -> np.ndarray:
         """Sum the weights of the features that each example has."""

@@ -23,6 +23,9 @@ from rigsight.llm.words import SYMBOLS, Tokens, bounds_of, text_slices
 
 _STEM_BYTES = 4
 
+# Finding features takes many times the memory of their text, and scoring does it on every core.
+_SCORED_BYTES_AT_ONCE = 1 << 18
+
 _LINK_COLUMNS = "dense array<double>, features array<bigint>, weights array<double>"
 
 
@@ -115,7 +118,7 @@ def score_toxicity(
 
     @F.arrow_udf("array<double>")
     def predict(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
+        slices = text_slices([pa.record_batch({"text": texts})], _SCORED_BYTES_AT_ONCE)
         chances = np.concatenate([chain.probabilities(piece["text"]) for piece in slices])
         return pa.FixedSizeListArray.from_arrays(chances.ravel(), chances.shape[1]).cast(pa.list_(pa.float64()))
 
@@ -154,7 +157,8 @@ def _silent_link(n_earlier: int) -> Link:
 
 def _train_links(examples: pa.Table, targets: Sequence[str], settings: ChainSettings) -> Iterator[Link]:
     features, n_examples = examples["features"], examples.num_rows
-    incidence = Incidence(pc.list_parent_indices(features).to_numpy(), pc.list_flatten(features).to_numpy(), n_examples)
+    numbers, sizes = np.arange(n_examples, dtype=np.min_scalar_type(n_examples)), pc.list_value_length(features)
+    incidence = Incidence(numbers.repeat(sizes.to_numpy()), pc.list_flatten(features), n_examples)
     fold_of = np.array([digest[-1] % settings.folds for digest in examples["digest"].to_pylist()])
     columns = np.ones((n_examples, 1))
     for number, target in enumerate(targets):

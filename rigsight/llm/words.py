@@ -58,6 +58,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 20) -> It
         starts = np.unique(bounds_of(sizes)[:-1] // n_bytes, return_index=True)[1]
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
+        # Workers live on, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 class Tokens:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -48,6 +49,17 @@ def test_any_number_of_telling_terms_get_a_weight():
     assert incidence.per_feature(labels - chances) == pytest.approx(ChainSettings.penalty, abs=0.011)
 
 
+def test_listing_examples_by_feature_takes_less_memory_than_two_copies_of_the_features():
+    examples = np.arange(10_000, dtype=np.uint16).repeat(300)
+    features = np.random.default_rng(0).integers(5000, size=len(examples))
+    tracemalloc.start()
+    sums = Incidence(examples, features, 10_000).per_feature(np.arange(10_000.0), np.arange(5000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * features.nbytes
+    assert (sums == np.bincount(features, examples)).all()
+
+
 def test_the_last_link_builds_on_the_earlier_ones(chain):
     assert (chain.links["toxic"].dense[1:] > 1).all()
 
