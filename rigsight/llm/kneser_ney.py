@@ -10,27 +10,32 @@ and below the single words lies the uniform distribution.
 The model is stored in additive form (Heafield et al. 2012). An n-gram's *weight* is what it adds to
 the log probability beyond backing off, plus its own log backoff as a context. The log probability of
 a text is the sum of the weights of the n-grams in it, so scoring needs one join and no order.
+
+Most n-grams occur once, so as rows they would take many times the space of the text. They are therefore
+shuffled and stored in packets: counted by their last two words, summed by context, and joined to those sums.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rigsight.functions.numbers import literal
 from rigsight.llm import trigrams
-from rigsight.llm.trigrams import START, WORD_BITS, key_of, sum_by_gram
+from rigsight.llm.trigrams import OPENING, START, key_of, pack, sum_by_gram, unpack
 from rigsight.operators.groups import summarize
-from rigsight.workspace import Scratch, store
+from rigsight.workspace import Scratch, store, temporary_broadcast
 
 # The trigram occurrences that one counting task takes on.
-TOKENS_PER_SHARD = 1 << 21
+TOKENS_PER_SHARD = 1 << 20
+MIN_SHARDS = 8
 
 # At most this many words are broadcast and get short keys. The rest go by hash, with the same probabilities.
 HOT_WORDS = 1 << 20
@@ -41,9 +46,18 @@ WEIGHT_UNIT = 2.0**-20
 # The customary discounts for a corpus too small to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_ROWS_AT_ONCE = 1 << 16
+# What is summed for a word or pair. As a context: the counts of its n-grams, the counts of those without an entry,
+# and how many entries have a count of 1, 2 and more. Then, for a word alone, its own count.
+_N_SUMS = 6
+_TOTAL, _PRUNED, _ONCE, _TWICE, _OFTEN, _WORD_COUNT = range(_N_SUMS)
+
+# A spectrum says, for each length from 1, how many n-grams have a count of 1, 2, 3, 4 and more.
+_SPECTRUM_SHAPE = (3, 5)
 
-_COUNT_COLUMNS = "part string, length bigint, gram bigint, count bigint, total bigint, context bigint, suffix bigint"
+_PACKET_COLUMNS = "shard int, part string, sender int, packet binary, spectrum array<bigint>"
+_PACKET_SCHEMA = pa.schema(
+    dict(shard=pa.int32(), part=pa.string(), sender=pa.int32(), packet=pa.binary(), spectrum=pa.list_(pa.int64()))
+)
 
 
 @dataclass(frozen=True)
@@ -59,11 +73,17 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The hashes of the ``hot_words`` by rank, and rows of ``gram``, ``frequency`` and a part of its ``weight``."""
+    """The hashes of the ``hot_words`` by rank, the weights of all n-grams, and the weight of the empty context.
+
+    ``weights`` has a row for each ``shard`` that isn't empty. Its ``n_grams`` keys, weights and frequencies
+    are packed in ``grams``.
+    """
 
     hot_words: np.ndarray
     weights: DataFrame
     n_tokens: int
+    n_shards: int
+    base_weight: int
 
 
 def discounts(with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -77,30 +97,21 @@ def discounts(with_count: Mapping[int, int]) -> tuple[float, ...]:
 
 def fit_trigram_model(trusted: DataFrame, settings: ModelSettings = ModelSettings()) -> TrigramModel:
     """Estimate the model from every ``text`` that isn't null. Without any, it gives every text the same perplexity."""
-    texts = trusted.select("text").dropna()
+    spark, texts = trusted.sparkSession, trusted.select("text").dropna()
     hot_words, n_words, n_tokens = _rank_words(texts)
-    # A known word, an unknown word or the end of the text can come next.
-    n_outcomes = n_words + 2
-    with Scratch(trusted.sparkSession) as scratch:
-        counts = scratch.store(_count(texts, hot_words, n_tokens, settings.min_count), partition_by=["length"])
-        entries, estimates = [], None
-        for length in (1, 2, 3):
-            grams, backoffs = _discount(counts, length, scratch)
-            if estimates is None:
-                grams = grams.selectExpr("*", f"1D / {n_outcomes} AS lower")
-            else:
-                grams = _look_up(grams, estimates.selectExpr("gram AS suffix", "p AS lower"), "suffix", length)
-            interpolated = "own + backoff * lower AS p", "log1p(own / (backoff * lower)) AS nats"
-            estimates = grams.selectExpr("gram", "frequency", *interpolated)
-            estimates = scratch.store(estimates) if length < 3 else estimates
-            entries += [estimates.drop("p"), backoffs]
-
-        # Every prediction passes the empty context, which so carries the uniform distribution.
-        floor = f"-ln({n_outcomes}) AS nats"
-        entries.append(trusted.sparkSession.range(1).selectExpr("0L AS gram", "0L AS frequency", floor))
-        weight = f"bigint(rint(nats / {literal(WEIGHT_UNIT)})) AS weight"
-        weights = reduce(DataFrame.unionByName, entries).selectExpr("gram", "frequency", weight)
-        return TrigramModel(hot_words, store(weights), n_tokens)
+    n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, MIN_SHARDS)
+    with Scratch(spark) as scratch:
+        with temporary_broadcast(spark, hot_words) as shared:
+            counts = scratch.store(_count(texts, shared, n_shards))
+        packets = counts.union(scratch.store(_sum_contexts(counts, n_shards, settings.min_count)))
+        # A known word, an unknown word or the end of the text can come next.
+        estimator = _Estimator(_whole_spectrum(packets), n_words + 2, n_shards, settings.min_count)
+        weights = []
+        for shards in trigrams.passes(n_shards, spark.sparkContext.defaultParallelism):
+            own = packets.where(f"shard BETWEEN {shards[0]} AND {shards[-1]}")
+            weighed = _per_shard(own, len(shards), estimator.weigh, "shard int, n_grams bigint, grams binary")
+            weights.append(store(weighed))
+    return TrigramModel(hot_words, reduce(DataFrame.union, weights), n_tokens, n_shards, estimator.base_weight)
 
 
 def _rank_words(texts: DataFrame) -> tuple[np.ndarray, int, int]:
@@ -125,97 +136,204 @@ def _rank_words(texts: DataFrame) -> tuple[np.ndarray, int, int]:
         return hot["word"].to_numpy(), n_words, sum(math.prod(row) for row in spectrum)
 
 
-def _count(texts: DataFrame, hot_words: np.ndarray, n_tokens: int, min_count: int) -> DataFrame:
-    """Count in shards, by the last two words.
+def _per_shard(packets: DataFrame, n_shards: int, work: Callable[..., pa.Table], columns: str) -> DataFrame:
+    """Give each of some consecutive shards a task of its own, which gets the shard's number and rows."""
+    grouped = packets.repartitionById(n_shards, "shard").groupBy("shard")
+    return grouped.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), columns)
+
+
+def _spectrum(counts_by_length: Mapping[int, np.ndarray]) -> np.ndarray:
+    spectrum, most = np.zeros(_SPECTRUM_SHAPE, np.int64), _SPECTRUM_SHAPE[1]
+    for length, counts in counts_by_length.items():
+        spectrum[length - 1] = np.bincount(np.minimum(counts, most), minlength=most + 1)[1:]
+    return spectrum.ravel()
+
+
+def _whole_spectrum(packets: DataFrame) -> np.ndarray:
+    spectrum = np.zeros(_SPECTRUM_SHAPE, np.int64)
+    for at, n in summarize(packets.selectExpr("posexplode(spectrum)"), ["pos"], n="sum(col)").collect():
+        spectrum.flat[at] = n
+    return spectrum
+
 
-    Rows of the part 'grams' give an n-gram's ``count`` and its ``total`` as a context; those of one
-    n-gram add up. Rows of the part 'spectrum' say how many n-grams have the count ``gram``.
-    Only n-grams with a hashed key state their ``context`` and ``suffix``, since other keys hold them.
+def _count(texts: DataFrame, hot_words: Broadcast, n_shards: int) -> DataFrame:
+    """Count in shards, by the last two words. Each gives one packet of the part 'counts'.
+
+    Only trigrams with a hashed key spell out their words, since other keys hold them.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(hot_words)
-    n_shards = n_tokens // TOKENS_PER_SHARD + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value)
+        index = pd.Index(hot_words.value)
         for batch in trigrams.large_slices(batches):
             words = trigrams.trigrams_of(batch["text"], index)[0]
             grams, places, counts = np.unique(key_of(*words), return_index=True, return_counts=True)
             words = words[:, places]
             dealt = dict(trigrams.by_shard(trigrams.shard_of(key_of(*words[1:]), n_shards)))
             spelt = words * (grams < 0)
-            packets = [trigrams.pack(grams[own], counts[own], *spelt[:, own]) for own in dealt.values()]
+            packets = [pack(grams[own], counts[own], *spelt[:, own]) for own in dealt.values()]
             yield pa.record_batch({"shard": pa.array(list(dealt), pa.int32()), "packet": packets})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts, spelt = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((3, 0), np.int64)
+        shard, grams, counts, spelt = None, np.empty(0, np.int64), np.empty(0, np.int64), np.empty((3, 0), np.int64)
         for batch in batches:
-            rows = np.hstack([np.vstack([grams, counts, spelt]), *map(trigrams.unpack, batch["packet"].to_pylist())])
+            shard = batch["shard"][0].as_py()
+            rows = np.hstack([np.vstack([grams, counts, spelt]), *map(unpack, batch["packet"].to_pylist())])
             grams, counts = sum_by_gram(rows[0], rows[1])
             spelt, hashed = np.zeros((3, len(grams)), np.int64), rows[:, rows[0] < 0]
             spelt[:, grams.searchsorted(hashed[0])] = hashed[2:]
             del rows, hashed
-        yield from _shard_counts(grams, counts, trigrams.words_of(grams, spelt), min_count)
+        if shard is not None:
+            predecessors = np.unique(key_of(*trigrams.words_of(grams, spelt)[1:]), return_counts=True)[1]
+            packet, spectrum = pack(grams, counts, *spelt), _spectrum({2: predecessors, 3: counts})
+            row = dict(shard=shard, part="counts", packet=packet, spectrum=spectrum)
+            yield pa.RecordBatch.from_pylist([row], _PACKET_SCHEMA)
 
     packets = texts.mapInArrow(send, "shard int, packet binary")
-    return packets.repartitionById(n_shards, "shard").mapInArrow(tally, _COUNT_COLUMNS)
-
-
-def _shard_counts(
-    grams: np.ndarray, counts: np.ndarray, words: list[np.ndarray], min_count: int
-) -> Iterator[pa.RecordBatch]:
-    """Everything that follows from a shard's distinct trigrams, their counts and their words."""
-
-    def rows(part: str, length: int, gram: np.ndarray, count, total=0, context=0, suffix=0) -> pa.RecordBatch:
-        values = np.broadcast_arrays(length, gram, count, total, context * (gram < 0), suffix * (gram < 0))
-        numbers = dict(zip(("length", "gram", "count", "total", "context", "suffix"), values))
-        return pa.record_batch({"part": pa.repeat(part, len(gram))} | numbers)
-
-    def pieces(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(at, _ROWS_AT_ONCE).filter(wanted[at : at + _ROWS_AT_ONCE])
-
-    suffixes = key_of(*words[1:])
-    yield from pieces(rows("grams", 3, grams, counts, 0, key_of(*words[:2]), suffixes), counts >= min_count)
-    # Each occurrence of a pair of words ends one trigram, and is the context of the next.
-    pairs, places, predecessors = np.unique(suffixes, return_index=True, return_counts=True)
-    occurrences, first, last = sum_by_gram(suffixes, counts)[1], words[1][places], words[2][places]
-    yield from pieces(rows("grams", 2, pairs, predecessors, occurrences, first, last), occurrences >= min_count)
-    yield rows("grams", 2, np.array([START << WORD_BITS | START]), 0, counts[words[1] == START].sum())
-
-    yield rows("grams", 1, *np.unique(last, return_counts=True))
-    seen, as_first = sum_by_gram(first, predecessors)
-    yield rows("grams", 1, seen, 0, as_first)
-    yield rows("grams", 0, np.array([0]), 0, len(pairs))
-    for length, adjusted in ((2, predecessors), (3, counts)):
-        yield rows("spectrum", length, np.arange(1, 5), np.bincount(np.minimum(adjusted, 5), minlength=5)[1:5])
-
-
-def _discount(counts: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The n-grams of one length with their ``own`` probability and ``backoff``, and the log backoff of each context."""
-    grams = counts.where(f"part = 'grams' AND length = {length} AND count > 0")
-    spectrum = counts.where(f"part = 'spectrum' AND length = {length}")
-    if length == 1:
-        grams = scratch.store(summarize(grams, ["gram"], count="sum(count)", total="0L", context="0L", suffix="0L"))
-        spectrum = grams.where("count <= 4").selectExpr("count AS gram", "1 AS count")
-    amounts = discounts(dict(summarize(spectrum, ["gram"], n="sum(count)").collect()))
-    grams = grams.selectExpr(
-        "gram",
-        f"if(gram < 0, context, shiftright(gram, {WORD_BITS})) AS context",
-        f"if(gram < 0, suffix, gram & {(1 << WORD_BITS * (length - 1)) - 1}) AS suffix",
-        "greatest(count, total) AS frequency",
-        f"count - array({', '.join(map(literal, amounts))})[int(least(count, 3)) - 1] AS kept",
-    )
-    totals = counts.where(f"part = 'grams' AND length = {length - 1} AND total > 0")
-    masses = grams.selectExpr("context", "kept", "0L AS total").union(totals.selectExpr("gram", "0D", "total"))
-    contexts = summarize(masses, ["context"], kept="sum(kept)", total="sum(total)").where("kept > 0")
-    contexts = scratch.store(contexts.selectExpr("context", "total", "1 - kept / total AS backoff"))
-    shares = _look_up(grams, contexts, "context", length).selectExpr("*", "kept / total AS own")
-    return shares, contexts.selectExpr("context AS gram", "total AS frequency", "ln(backoff) AS nats")
+    return packets.repartitionById(n_shards, "shard").mapInArrow(tally, _PACKET_COLUMNS)
+
 
+class _Grams(NamedTuple):
+    """A shard's n-grams of one length. Their ``contexts`` and ``suffixes`` are positions, not keys."""
 
-def _look_up(grams: DataFrame, shorter: DataFrame, key: str, length: int) -> DataFrame:
-    """Join distinct n-grams to a table keyed by one word less.
+    keys: np.ndarray
+    counts: np.ndarray
+    frequencies: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
 
-    No key is shared by more n-grams than there are words. Single words all share the one empty context.
+
+def _read_counts(packet: bytes) -> tuple[np.ndarray, dict[int, _Grams]]:
+    """The words and pairs whose sums a shard needs, in ascending order, and its bigrams and trigrams.
+
+    A trigram's suffix is a position among the bigrams. All other positions are among the needed keys.
     """
-    return grams.join(shorter.hint("broadcast" if length == 1 else "merge"), key)
+    grams, counts, *spelt = map(np.copy, unpack(packet))
+    first, middle, last = trigrams.words_of(grams, spelt)
+    del spelt
+    pairs, places, suffixes, predecessors = np.unique(
+        key_of(middle, last), return_index=True, return_inverse=True, return_counts=True
+    )
+    occurrences = np.bincount(suffixes, counts).astype(np.int64)
+    needed = np.concatenate([middle[places], last[places], key_of(first, middle)])
+    del first, middle, last
+    needed, positions = np.unique(needed, return_inverse=True)
+    middle, last, contexts = np.split(positions, [len(pairs), 2 * len(pairs)])
+    return needed, {
+        2: _Grams(pairs, predecessors, occurrences, middle, last),
+        3: _Grams(grams, counts, counts, contexts, suffixes),
+    }
+
+
+def _sum_contexts(counts: DataFrame, n_shards: int, min_count: int) -> DataFrame:
+    """Add up what the shards know of each word and pair, in that key's own shard. A shard sends each key once.
+
+    The part 'own' keeps the keys and their sums there. The part 'answer' returns the sums to each shard
+    that needs them, in the order in which it sent the keys.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sender, packet in zip(batch["shard"].to_pylist(), batch["packet"]):
+                needed, sums = _partial_sums(packet.as_py(), min_count)
+                dealt = trigrams.by_shard(trigrams.shard_of(needed, n_shards))
+                rows = [dict(shard=to, sender=sender, packet=pack(needed[own], *sums[:, own])) for to, own in dealt]
+                del needed, sums
+                yield pa.RecordBatch.from_pylist(rows, _PACKET_SCHEMA)
+
+    def add_up(shard: int, received: pa.Table) -> pa.Table:
+        partial = [unpack(packet.as_py()) for packet in received["packet"]]
+        keys, positions = np.unique(np.concatenate([columns[0] for columns in partial]), return_inverse=True)
+        positions = np.split(positions, np.cumsum([columns.shape[1] for columns in partial[:-1]], dtype=int))
+        sums = np.zeros((_N_SUMS, len(keys)), np.int64)
+        for own, columns in zip(positions, partial):
+            sums[:, own] += columns[1:]
+        rows = [dict(shard=shard, part="own", packet=pack(keys, *sums), spectrum=_spectrum({1: sums[_WORD_COUNT]}))]
+        for sender, own in zip(received["sender"].to_pylist(), positions):
+            rows.append(dict(shard=sender, part="answer", sender=shard, packet=pack(np.zeros_like(own), *sums[:, own])))
+        return pa.Table.from_pylist(rows, _PACKET_SCHEMA)
+
+    return _per_shard(counts.mapInArrow(send, _PACKET_COLUMNS), n_shards, add_up, _PACKET_COLUMNS)
+
+
+def _partial_sums(packet: bytes, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys whose sums a shard needs, and its own share of those sums."""
+    needed, by_length = _read_counts(packet)
+    sums = np.zeros((_N_SUMS, len(needed)), np.int64)
+    np.add.at(sums[_WORD_COUNT], by_length[2].suffixes, 1)
+    for grams in by_length.values():
+        pruned, kinds = grams.frequencies < min_count, np.minimum(grams.counts, 3)
+        np.add.at(sums[_TOTAL], grams.contexts, grams.counts)
+        np.add.at(sums[_PRUNED], grams.contexts[pruned], grams.counts[pruned])
+        for kind, row in enumerate((_ONCE, _TWICE, _OFTEN), 1):
+            np.add.at(sums[row], grams.contexts[(kinds == kind) & ~pruned], 1)
+    return needed, sums
+
+
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / WEIGHT_UNIT).astype(np.int64)
+
+
+class _Estimator:
+    """Turns a shard's counts and sums into the keys, weights and frequencies of its n-grams."""
+
+    def __init__(self, spectrum: np.ndarray, n_outcomes: int, n_shards: int, min_count: int):
+        self._n_shards, self._min_count, self._uniform = n_shards, min_count, 1 / n_outcomes
+        self._discounts = {
+            length: np.array([0, *discounts(dict(enumerate(numbers, 1)))])
+            for length, numbers in enumerate(spectrum.tolist(), 1)
+        }
+        # The counts of the words add up to the number of bigrams.
+        total, freed = spectrum[1].sum(), spectrum[0] @ self._discounts[1][[1, 2, 3, 3, 3]]
+        self._empty_context = total, (freed / total if total else 1.0)
+        # Every prediction passes the empty context, which so carries the uniform distribution.
+        self.base_weight = int(_in_units(np.log([self._empty_context[1], self._uniform])).sum())
+
+    def weigh(self, shard: int, packets: pa.Table) -> pa.Table:
+        """Return the shard's row of the model."""
+        parts = {"counts": [], "answer": [], "own": []}
+        for row in packets.sort_by("sender").to_pylist():
+            parts[row["part"]].append(row["packet"])
+        entries = [self._words_and_contexts(packet) for packet in parts["own"]]
+        for packet in parts["counts"]:
+            entries += self._longer_grams(packet, parts["answer"])
+        columns = sum_by_gram(*map(np.concatenate, zip(*entries)))
+        row = {"shard": pa.array([shard], pa.int32()), "n_grams": [len(columns[0])], "grams": [pack(*columns)]}
+        return pa.table(row)
+
+    def _words_and_contexts(self, packet: bytes) -> tuple[np.ndarray, ...]:
+        columns = unpack(packet)
+        keys, sums = columns[0], columns[1:]
+        weights = self._words(sums)[1] + _in_units(np.log(self._backoffs(keys, sums)))
+        # The other pairs get their frequency as bigrams.
+        frequencies = np.maximum(sums[_TOTAL], sums[_WORD_COUNT]) * (self._is_word(keys, sums) | (keys == OPENING))
+        return tuple(column[weights != 0] for column in (keys, weights, frequencies))
+
+    def _longer_grams(self, packet: bytes, answers: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+        needed, by_length = _read_counts(packet)
+        sums = np.empty((_N_SUMS, len(needed)), np.int64)
+        for (_, own), answer in zip(trigrams.by_shard(trigrams.shard_of(needed, self._n_shards)), answers, strict=True):
+            sums[:, own] = unpack(answer)[1:]
+        backoffs, lower = self._backoffs(needed, sums), self._words(sums)[0]
+        for length, grams in by_length.items():
+            contexts = sums[_TOTAL][grams.contexts], backoffs[grams.contexts]
+            lower, weights = self._interpolate(length, grams.counts, *contexts, lower[grams.suffixes])
+            kept = grams.frequencies >= self._min_count
+            yield grams.keys[kept], weights[kept], grams.frequencies[kept]
+
+    @staticmethod
+    def _is_word(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return (sums[_WORD_COUNT] > 0) | (keys == START)
+
+    def _backoffs(self, keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The share of each context's mass that goes to the shorter context. All of it, if nothing follows the key."""
+        by_length = (sum(d * n for d, n in zip(self._discounts[length][1:], sums[_ONCE:])) for length in (2, 3))
+        freed = sums[_PRUNED] + np.where(self._is_word(keys, sums), *by_length)
+        return np.divide(freed, sums[_TOTAL], out=np.ones(len(keys)), where=sums[_TOTAL] > 0)
+
+    def _words(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._interpolate(1, sums[_WORD_COUNT], *self._empty_context, self._uniform)
+
+    def _interpolate(self, length: int, counts: np.ndarray, totals, backoffs, lower) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of n-grams, and what each adds to the log probability beyond backing off."""
+        own, backed_off = (counts - self._discounts[length][np.minimum(counts, 3)]) / totals, backoffs * lower
+        return own + backed_off, _in_units(np.log1p(own / backed_off))

@@ -1,34 +1,36 @@
 """Judging quality by perplexity under a model of trusted text, against other documents of the same language.
 
 The model grows with the trusted text, so it is cut into shards, and the documents' n-grams are joined
-to them. Three things keep that join small and even:
+to them. Four things keep that join small and even:
 
 - The most frequent words and n-grams are broadcast, so no key in the join is hot.
 - A bit filter of bounded size holds back most n-grams that the model doesn't have.
 - The rest travel as compressed packets, and a shard answers with one sum per document.
+- The shards are joined in a few passes, so only a part of the packets is on disk at any time.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from rigsight.functions.numbers import literal
 from rigsight.llm import trigrams
 from rigsight.llm.corpus import spread, text_bytes, unwrap, wrap
-from rigsight.llm.kneser_ney import WEIGHT_UNIT, TrigramModel
-from rigsight.llm.trigrams import LAST_WORD, START, WORD_BITS, key_of, pack, unpack
+from rigsight.llm.kneser_ney import MIN_SHARDS, WEIGHT_UNIT, TrigramModel
+from rigsight.llm.trigrams import LAST_WORD, OPENING, START, key_of, pack, unpack
 from rigsight.llm.words import scramble
 from rigsight.operators.groups import attach, summarize
 from rigsight.operators.quantiles import nearest_rank, order_statistics
-from rigsight.workspace import Scratch, store
+from rigsight.workspace import Scratch, store, temporary_broadcast
 
-# A task of the join holds one shard of up to this many n-grams, and the packets for about this much text.
-# Shards are few and large, since a document gets an answer from each. Lanes supply the parallelism.
-MIN_SHARDS = 8
+# A task of the join merges shards up to this many n-grams, and holds the packets for about this much text.
+# Merged shards are few and large, since a document gets an answer from each. Lanes supply the parallelism.
 GRAMS_PER_SHARD = 1 << 22
 TEXT_BYTES_PER_TASK = 128 << 20
 
@@ -51,10 +53,10 @@ def score_perplexity(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """
     texts = docs.where("text IS NOT NULL").selectExpr(f"{_DOCUMENT_KEY} AS key", "text")
     with Scratch(docs.sparkSession) as scratch:
-        sums = _join_to_shards(texts, model, scratch)
-        # Repeated rows have the same key, and multiply both sums alike.
-        perplexity = f"exp(-{literal(WEIGHT_UNIT)} * (sum(weight) / sum(n_predicted)))"
-        scores = store(summarize(sums, ["key"], n_tokens="max(n_predicted) - 1", perplexity=perplexity))
+        sums = reduce(DataFrame.union, _sum_in_passes(texts, model, scratch))
+        # Repeated rows have the same key, and multiply both sums alike. Every pass counts all tokens.
+        perplexity = f"exp(-{literal(WEIGHT_UNIT)} * ((sum(weight) + {model.base_weight} * max(n_all)) / max(n_all)))"
+        scores = store(summarize(sums, ["key"], n_tokens="max(n_tokens)", perplexity=perplexity))
     rows = wrap(docs, key=_DOCUMENT_KEY).join(scores.hint("shuffle_hash"), "key", "left")
     return unwrap(rows, n_tokens="coalesce(n_tokens, 0)", perplexity="perplexity")
 
@@ -77,48 +79,53 @@ def _filter_places(grams: np.ndarray, n_bits: int) -> np.ndarray:
     return (scramble(grams.view(np.uint64)) & (n_bits - 1)).view(np.int64)
 
 
-def _pack_whole(weights: DataFrame) -> list[bytes]:
-    """Gather a bounded part of the model as packets, which take a fraction of the memory of its rows."""
-
-    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = trigrams.sum_by_gram(batch["gram"].to_numpy(), batch["weight"].to_numpy())
-            yield pa.record_batch({"packet": [pack(*entries)]})
-
-    return [row.packet for row in weights.select("gram", "weight").mapInArrow(pack_batches, "packet binary").collect()]
-
-
-def _make_shards(weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
-    """Store one row per shard with its packed ``grams``, and return them with a row of filter bits for each."""
-    n_grams = weights.count()
-    n_shards = max(n_grams // GRAMS_PER_SHARD + 1, MIN_SHARDS)
-    n_bits = 1 << max((min(16 * n_grams, _FILTER_BITS // 2) // n_shards).bit_length(), 3)
-
-    def pack_shard(table: pa.Table) -> pa.Table:
-        grams, values = trigrams.sum_by_gram(table["gram"].to_numpy(), table["weight"].to_numpy())
-        present = np.zeros(n_bits, bool)
-        present[_filter_places(grams, n_bits)] = True
-        bits = np.packbits(present, bitorder="little").tobytes()
-        return pa.table({"shard": table["shard"][:1], "grams": [pack(grams, values)], "bits": [bits]})
-
-    dealt = weights.selectExpr(f"{trigrams.shard_sql('gram', n_shards)} AS shard", "gram", "weight")
-    packed = dealt.repartitionById(n_shards, "shard").groupBy("shard")
-    shards = scratch.store(packed.applyInArrow(pack_shard, "shard int, grams binary, bits binary"))
-    filters = np.zeros((n_shards, n_bits // 8), np.uint8)
-    for shard, bits in shards.select("shard", "bits").collect():
+def _sum_in_passes(texts: DataFrame, model: TrigramModel, scratch: Scratch) -> list[DataFrame]:
+    """Store the sums of :func:`_join_to_shards` per key, for one part of the model after another."""
+    spark, hot_uses = texts.sparkSession, max(HOT_SHARE * model.n_tokens, _FEWEST_HOT_USES)
+    largest = model.weights.selectExpr("max(n_grams)").first()[0] or 1
+    width = max(min(GRAMS_PER_SHARD // largest, model.n_shards // MIN_SHARDS), 1)
+    n_merged = math.ceil(model.n_shards / width)
+    # A shard is copied into as many lanes as it takes to bound the packets of each task. A partition
+    # keeps to one lane, so a retry sends every n-gram the same way even if its rows come in another order.
+    n_lanes = text_bytes(texts) // (n_merged * TEXT_BYTES_PER_TASK) + 1
+    sums, totals = [], {"weight": "sum(weight)", "n_all": "sum(n_predicted)", "n_tokens": "max(n_predicted) - 1"}
+    for merged in trigrams.passes(n_merged, spark.sparkContext.defaultParallelism):
+        shards = range(model.n_shards)[merged.start * width : merged.stop * width]
+        weights = model.weights.where(f"shard BETWEEN {shards[0]} AND {shards[-1]}")
+        weights = weights.selectExpr(f"shard - {shards[0]} AS shard", "grams")
+        n_bits = 1 << max(min(16 * largest, _FILTER_BITS // 2 // len(shards)).bit_length(), 3)
+        outline = _outline(weights, len(shards), n_bits, hot_uses)
+        with temporary_broadcast(spark, (model.hot_words, *outline, model.n_shards, shards, width)) as shared:
+            weights = weights.selectExpr(f"int(shard div {width}) AS shard", "grams")
+            answers = _join_to_shards(texts, weights, shared, len(merged), n_lanes)
+            sums.append(scratch.store(summarize(answers, ["key"], **totals)))
+    return sums
+
+
+def _outline(weights: DataFrame, n_shards: int, n_bits: int, hot_uses: float) -> tuple[list[bytes], np.ndarray]:
+    """Gather the bounded part of some shards: their hot n-grams as packets, and a row of filter bits for each."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            grams, values, frequencies = unpack(row["grams"][0].as_py())
+            is_hot = ((grams >= 0) & (grams <= LAST_WORD)) | (frequencies > hot_uses)
+            present = np.zeros(n_bits, bool)
+            present[_filter_places(grams[~is_hot], n_bits)] = True
+            bits = np.packbits(present, bitorder="little").tobytes()
+            yield pa.record_batch({"shard": row["shard"], "hot": [pack(grams[is_hot], values[is_hot])], "bits": [bits]})
+
+    hot_packets, filters = [], np.zeros((n_shards, n_bits // 8), np.uint8)
+    for shard, hot, bits in weights.mapInArrow(outline, "shard int, hot binary, bits binary").collect():
+        hot_packets.append(hot)
         filters[shard] = np.frombuffer(bits, np.uint8)
-    return shards.drop("bits"), filters
+    return hot_packets, filters
 
 
-def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
-    """Rows of ``key``, ``weight`` and ``n_predicted`` that add up to each text's log probability and length."""
-    is_hot = f"gram BETWEEN 0 AND {LAST_WORD} OR frequency > {max(HOT_SHARE * model.n_tokens, _FEWEST_HOT_USES):.0f}"
-    shards, filters = _make_shards(model.weights.where(f"NOT ({is_hot})"), scratch)
-    n_shards, context = len(filters), texts.sparkSession.sparkContext
-    shared = context.broadcast((model.hot_words, _pack_whole(model.weights.where(is_hot)), filters))
-    # A shard is copied into as many lanes as it takes to bound the packets of each task. A partition
-    # keeps to one lane, so a retry sends every n-gram the same way even if its rows come in another order.
-    n_lanes = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_TASK) + 1
+def _join_to_shards(texts: DataFrame, shards: DataFrame, shared: Broadcast, n_shards: int, n_lanes: int) -> DataFrame:
+    """Rows of ``key``, ``weight`` and ``n_predicted`` that add up to each text's weight in the shards and its length.
+
+    The shards are merged ones, numbered from 0. ``shared`` holds the arguments of :class:`_Sender`.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender, lane = _Sender(*shared.value), TaskContext.get().partitionId() % (n_lanes * n_shards)
@@ -127,13 +134,13 @@ def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) ->
             tasks = [lane if shard == _HOME_SHARD else shard * n_lanes + lane % n_lanes for shard in shard_numbers]
             yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "owners": owners, "grams": grams})
 
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        known, weights = unpack(shard["grams"][0].as_py()) if shard.num_rows else np.empty((2, 0), np.int64)
-        known, weights, sums = pd.Index(known), np.append(weights, 0), [np.empty((3, 0), np.int64)]
+    def answer(requests: pa.Table, merged: pa.Table) -> pa.Table:
+        (known, values), sums = _merge(merged["grams"]), [np.empty((3, 0), np.int64)]
         for owners, grams in zip(requests["owners"], requests["grams"]):
             sums.append(unpack(owners.as_py()))
             grams, owners, counts = unpack(grams.as_py())
-            np.add.at(sums[-1][1], owners, counts * weights[known.get_indexer(grams)])
+            places = known[:-1].searchsorted(grams)
+            np.add.at(sums[-1][1], owners, counts * values[places] * (known[places] == grams))
         return pa.table(list(np.hstack(sums)), ["key", "weight", "n_predicted"])
 
     requests = spread(texts).mapInArrow(ask, "task int, owners binary, grams binary")
@@ -143,46 +150,72 @@ def _join_to_shards(texts: DataFrame, model: TrigramModel, scratch: Scratch) ->
     return requests.cogroup(copies).applyInArrow(answer, "key bigint, weight bigint, n_predicted bigint")
 
 
+def _merge(shards: pa.ChunkedArray) -> np.ndarray:
+    """The n-grams of some shards in ascending order, and their weights."""
+    entries = np.hstack([np.empty((2, 0), np.int64), *(unpack(shard.as_py())[:2].copy() for shard in shards)])
+    order = entries[0].argsort(kind="stable")
+    for column in entries:
+        column[:] = column[order]
+    return entries
+
+
 class _Sender:
-    """Settles the broadcast part of the model for a batch of texts, and addresses the rest to the shards."""
+    """Settles the broadcast part of some shards for a batch of texts, and addresses the rest to those shards."""
 
-    def __init__(self, hot_words: np.ndarray, hot_packets: list[bytes], filters: np.ndarray):
+    def __init__(
+        self, hot_words: np.ndarray, hot: list[bytes], filters: np.ndarray, n_shards: int, shards: range, width: int
+    ):
         self._hot_words, self._filters = pd.Index(hot_words), filters
-        self._word_weights, others = np.zeros(len(hot_words) + trigrams.FIRST_WORD, np.int64), []
-        for entries in map(unpack, hot_packets):
+        self._n_shards, self._shards, self._width = n_shards, shards, width
+        self._word_weights = np.zeros(len(hot_words) + trigrams.FIRST_WORD, np.int64)
+        others = [np.empty((2, 0), np.int64)]
+        for entries in map(unpack, hot):
             is_hot_word = (entries[0] >= 0) & (entries[0] <= LAST_WORD)
             np.add.at(self._word_weights, *entries[:, is_hot_word])
             others.append(entries[:, ~is_hot_word])
-        hot_grams, self._hot_weights = trigrams.sum_by_gram(*np.hstack(others))
+        hot_grams, self._hot_weights = np.hstack(others)
         self._hot_grams = pd.Index(hot_grams)
 
     def packets(self, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, bytes]]:
-        """Yield, per shard, the texts concerned with their sums so far, and their n-grams with owner and count."""
+        """Yield, per merged shard, the texts concerned with their sums so far, and n-grams with owner and count."""
         keys, (words, owners) = batch["key"].to_numpy(), trigrams.trigrams_of(batch["text"], self._hot_words)
         n_predicted = np.bincount(owners)
-        # Every prediction can back off to the empty context. The first also passes the start marks.
-        settled = n_predicted * self._word_weights[0] + self._word_weights[START]
+        # The first prediction passes the start marks.
+        settled = np.full(len(keys), self._word_weights[START])
         rare = words[2] < 0
         np.add.at(settled, owners[~rare], self._word_weights[words[2][~rare]])
-        openings = np.full(len(keys), START << WORD_BITS | START), np.arange(len(keys))
-        kinds = (key_of(*words), owners), (key_of(*words[1:]), owners), (words[2][rare], owners[rare]), openings
-        grams, owners = map(np.concatenate, zip(*(self._settle(*kind, settled) for kind in kinds)))
+        pairs = key_of(*words[1:])
+        here, shards = self._locate(pairs)
+        kinds = [(grams, shards, owners[here]) for grams in (key_of(*words[:, here]), pairs[here])]
+        for grams, texts in (words[2][rare], owners[rare]), (np.full(len(keys), OPENING), np.arange(len(keys))):
+            here, shards = self._locate(grams)
+            kinds.append((grams[here], shards, texts[here]))
+        grams, shards, owners = map(np.concatenate, zip(*(self._settle(*kind, settled) for kind in kinds)))
         yield _HOME_SHARD, pack(keys, settled, n_predicted), pack(*np.empty((3, 0), np.int64))
 
         distinct, numbers = np.unique(grams, return_inverse=True)
+        merged = np.empty_like(distinct)
+        merged[numbers] = shards // self._width
         uses, counts = np.unique(numbers * len(keys) + owners, return_counts=True)
-        grams, owners = distinct[uses // len(keys)], uses % len(keys)
-        for shard, own in trigrams.by_shard(trigrams.shard_of(grams, len(self._filters))):
+        numbers, owners = np.divmod(uses, len(keys))
+        for shard, own in trigrams.by_shard(merged[numbers]):
             renumbered, concerned = pd.factorize(owners[own])
             nothing = np.zeros_like(concerned)
-            yield shard, pack(keys[concerned], nothing, nothing), pack(grams[own], renumbered, counts[own])
+            yield shard, pack(keys[concerned], nothing, nothing), pack(distinct[numbers[own]], renumbered, counts[own])
+
+    def _locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the words or pairs that belong to these shards, and their shards counted from 0."""
+        shards = trigrams.shard_of(grams, self._n_shards) - self._shards.start
+        here = np.flatnonzero((shards >= 0) & (shards < len(self._shards)))
+        return here, shards[here]
 
-    def _settle(self, grams: np.ndarray, owners: np.ndarray, settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _settle(
+        self, grams: np.ndarray, shards: np.ndarray, owners: np.ndarray, settled: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Add the weights of the hot n-grams to their owners' sums, and return those that a shard may have."""
         hot = self._hot_grams.get_indexer(grams)
         np.add.at(settled, owners[hot >= 0], self._hot_weights[hot[hot >= 0]])
-        n_shards, n_bytes = self._filters.shape
-        places = _filter_places(grams, 8 * n_bytes)
-        passing = self._filters[trigrams.shard_of(grams, n_shards), places >> 3] >> (places & 7) & 1
+        places = _filter_places(grams, 8 * self._filters.shape[1])
+        passing = self._filters[shards, places >> 3] >> (places & 7) & 1
         asked = np.flatnonzero(passing & (hot < 0))
-        return grams[asked], owners[asked]
+        return grams[asked], shards[asked], owners[asked]

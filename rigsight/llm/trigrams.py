@@ -5,6 +5,7 @@ side by side. So a shift gives the context, a mask gives the suffix, and the key
 Any other word, and any n-gram that holds one, is keyed by a hash with the sign bit set.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,12 @@ WORD_BITS = 21
 LAST_WORD = (1 << WORD_BITS) - 1
 START, END, FIRST_WORD = 1, 2, 3
 
+# The context of a text's first word.
+OPENING = START << WORD_BITS | START
+
+# Shards are worked through in up to this many passes, each of which frees its shuffle files before the next.
+MAX_PASSES = 4
+
 _HASHED = -1 << 63
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
@@ -67,13 +74,15 @@ def words_of(grams: np.ndarray, spelt: np.ndarray) -> list[np.ndarray]:
 
 
 def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
-    """Return the shard of each n-gram."""
+    """Return the shard of each word or pair of words. A trigram belongs to the shard of its last two words."""
     return grams % _PRIME % n_shards
 
 
-def shard_sql(gram: str, n_shards: int) -> str:
-    """Return :func:`shard_of` as SQL."""
-    return f"int(pmod({gram}, {_PRIME}) % {n_shards})"
+def passes(n_shards: int, n_cores: int) -> list[range]:
+    """Return the shards of each pass. Shards that can all run at once share a single pass."""
+    size = max(math.ceil(n_shards / MAX_PASSES), n_cores)
+    size = math.ceil(n_shards / math.ceil(n_shards / size))
+    return [range(first, min(first + size, n_shards)) for first in range(0, n_shards, size)]
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -92,21 +101,27 @@ def sum_by_gram(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ..
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Compress integer columns byte plane by byte plane. The keys are stored as gaps, so sorted ones pack best."""
-    columns = np.stack([np.diff(keys, prepend=0), *values]).astype("<i8")
-    planes = columns.view(np.uint8).reshape(len(columns), len(keys), 8).transpose(0, 2, 1)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=columns.nbytes)
-    blocks = [
-        compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in planes
-        for plane in column
-    ]
-    return b"".join([bytes([len(columns)]), *blocks, compressor.flush()])
+    widths, planes = [], []
+    for column in np.diff(keys, prepend=0), *values:
+        # With the sign in the lowest bit, small numbers leave the upper planes empty, and those are left out.
+        column = np.asarray(column, np.int64)
+        folded = (column << 1 ^ column >> 63).astype("<u8")
+        widths.append((int(folded.max(initial=1)).bit_length() + 7) // 8)
+        planes += [plane.copy() for plane in folded.view(np.uint8).reshape(-1, 8).T[: widths[-1]]]
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=len(planes) * len(keys))
+    blocks = [compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([len(widths), *widths]), *blocks, compressor.flush()])
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """Return the columns that :func:`pack` was given, as the rows of an array."""
-    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8)
-    planes = planes.reshape(packet[0], 8, len(planes) // (8 * packet[0]))
-    columns = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    widths = list(packet[1 : 1 + packet[0]])
+    planes = np.frombuffer(zstandard.decompress(packet[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
+    columns, planes = np.zeros((len(widths), planes.shape[1]), "<u8"), iter(planes)
+    for folded, width in zip(columns, widths):
+        for at in range(width):
+            folded.view(np.uint8)[at::8] = next(planes)
+        folded[:] = folded >> 1 ^ -(folded & 1)
+    columns = columns.view("<i8")
     columns[0] = columns[0].cumsum()
     return columns

@@ -11,6 +11,7 @@ import weakref
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rigsight.sources import filesystem
@@ -79,6 +80,16 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def temporary_broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value for the length of a block. Otherwise every executor would keep a copy of it on disk."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 class Output:
     """The folder that a job writes its tables to; a new one on shared storage if none is given."""
 

@@ -6,6 +6,8 @@ import pytest
 from rigsight.llm import kneser_ney, quality
 from rigsight.llm.kneser_ney import ModelSettings, discounts, fit_trigram_model
 from rigsight.llm.quality import judge_quality, score_perplexity
+from rigsight.sources import filesystem
+from rigsight.workspace import Output
 from tests.llm.corpora import ODD_ROWS, document, documents, kept_extra_columns, prose, with_extra_columns
 
 
@@ -98,6 +100,37 @@ def test_by_default_ngrams_seen_once_are_learnt(spark):
     assert [row.perplexity for row in scored] == pytest.approx(list(map(whole.perplexity, texts)), rel=1e-5)
 
 
+def test_fitting_stores_few_bytes_for_each_ngram(spark, monkeypatch):
+    sizes, save = [], Output.save
+
+    def save_and_measure(output, name, *arguments, **options):
+        table = save(output, name, *arguments, **options)
+        sizes.append(filesystem.size_in_bytes(spark, output.path(name)))
+        return table
+
+    monkeypatch.setattr(Output, "save", save_and_measure)
+    # Made-up words in random order. A few are frequent, but most trigrams are seen once.
+    word = "concat('w', int(pow(20000, pmod(xxhash64(id, at), 1000000) / 1e6)))"
+    texts = spark.range(1000).selectExpr(f"array_join(transform(sequence(0, 499), at -> {word}), ' ') AS text")
+    model = fit_trigram_model(texts)
+    assert sum(sizes) < 20 * model.n_tokens
+
+
+def test_merged_shards_and_several_passes_give_the_textbook_perplexities(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "HOT_WORDS", 20)
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 700)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    model = fit_trigram_model(documents(spark, [document(0, text) for text in TRUSTED]))
+    assert model.n_shards > 2 * kneser_ney.MIN_SHARDS
+    rows = [document(seed, phrases(seed, 60)) for seed in [*range(140, 160), 140, 159]] + [document(1, "")]
+    textbook = TextbookModel(TRUSTED, ModelSettings())
+    scored = score_perplexity(documents(spark, rows), model).collect()
+    assert len(scored) == len(rows)
+    for row in scored:
+        assert row.n_tokens == len(row.text.split())
+        assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
+
+
 def test_junk_is_dropped_by_the_standard_of_its_own_language(spark):
     model = fit_trigram_model(documents(spark, [document(0, text) for text in TRUSTED]))
     rows = [document(None, None)]
