@@ -22,14 +22,13 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rigsight.llm import trigrams
-from rigsight.llm.trigrams import OPENING, START, key_of, pack, sum_by_gram, unpack
+from rigsight.llm.trigrams import OPENING, START, key_of, pack, sorted_runs, sum_by_gram, unpack
 from rigsight.operators.groups import summarize
 from rigsight.workspace import Scratch, store, temporary_broadcast
 
@@ -163,14 +162,15 @@ def _count(texts: DataFrame, hot_words: Broadcast, n_shards: int) -> DataFrame:
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(hot_words.value)
+        vocabulary = trigrams.Vocabulary(hot_words.value)
         for batch in trigrams.large_slices(batches):
-            words = trigrams.trigrams_of(batch["text"], index)[0]
-            grams, places, counts = np.unique(key_of(*words), return_index=True, return_counts=True)
-            words = words[:, places]
-            dealt = dict(trigrams.by_shard(trigrams.shard_of(key_of(*words[1:]), n_shards)))
-            spelt = words * (grams < 0)
-            packets = [pack(grams[own], counts[own], *spelt[:, own]) for own in dealt.values()]
+            row = np.concatenate([words for _, words, _ in trigrams.marked_words(batch["text"], vocabulary)])
+            places = np.flatnonzero(row[2:] != START)
+            grams, order, bounds = sorted_runs(key_of(row[:-2], row[1:-1], row[2:])[places])
+            counts, spelt, hashed = np.diff(bounds), np.zeros((3, len(grams)), np.int64), np.flatnonzero(grams < 0)
+            spelt[:, hashed] = row[places[order[bounds[hashed]]] + np.arange(3)[:, None]]
+            dealt = dict(trigrams.by_shard(trigrams.shard_of(trigrams.suffix_of(grams, spelt), n_shards)))
+            packets = [pack(grams[own], counts[own], *spelt.take(own, axis=1)) for own in dealt.values()]
             yield pa.record_batch({"shard": pa.array(list(dealt), pa.int32()), "packet": packets})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +183,7 @@ def _count(texts: DataFrame, hot_words: Broadcast, n_shards: int) -> DataFrame:
             spelt[:, grams.searchsorted(hashed[0])] = hashed[2:]
             del rows, hashed
         if shard is not None:
-            predecessors = np.unique(key_of(*trigrams.words_of(grams, spelt)[1:]), return_counts=True)[1]
+            predecessors = np.unique(trigrams.suffix_of(grams, spelt), return_counts=True)[1]
             packet, spectrum = pack(grams, counts, *spelt), _spectrum({2: predecessors, 3: counts})
             row = dict(shard=shard, part="counts", packet=packet, spectrum=spectrum)
             yield pa.RecordBatch.from_pylist([row], _PACKET_SCHEMA)
@@ -210,9 +210,10 @@ def _read_counts(packet: bytes) -> tuple[np.ndarray, dict[int, _Grams]]:
     grams, counts, *spelt = map(np.copy, unpack(packet))
     first, middle, last = trigrams.words_of(grams, spelt)
     del spelt
-    pairs, places, suffixes, predecessors = np.unique(
-        key_of(middle, last), return_index=True, return_inverse=True, return_counts=True
-    )
+    pairs, order, bounds = sorted_runs(key_of(middle, last))
+    places, predecessors, suffixes = order[bounds[:-1]], np.diff(bounds), np.empty_like(order)
+    suffixes[order] = np.repeat(np.arange(len(pairs)), predecessors)
+    del order, bounds
     occurrences = np.bincount(suffixes, counts).astype(np.int64)
     needed = np.concatenate([middle[places], last[places], key_of(first, middle)])
     del first, middle, last
@@ -236,7 +237,8 @@ def _sum_contexts(counts: DataFrame, n_shards: int, min_count: int) -> DataFrame
             for sender, packet in zip(batch["shard"].to_pylist(), batch["packet"]):
                 needed, sums = _partial_sums(packet.as_py(), min_count)
                 dealt = trigrams.by_shard(trigrams.shard_of(needed, n_shards))
-                rows = [dict(shard=to, sender=sender, packet=pack(needed[own], *sums[:, own])) for to, own in dealt]
+                packets = {to: pack(needed[own], *sums.take(own, axis=1)) for to, own in dealt}
+                rows = [dict(shard=to, sender=sender, packet=packet) for to, packet in packets.items()]
                 del needed, sums
                 yield pa.RecordBatch.from_pylist(rows, _PACKET_SCHEMA)
 
@@ -246,10 +248,12 @@ def _sum_contexts(counts: DataFrame, n_shards: int, min_count: int) -> DataFrame
         positions = np.split(positions, np.cumsum([columns.shape[1] for columns in partial[:-1]], dtype=int))
         sums = np.zeros((_N_SUMS, len(keys)), np.int64)
         for own, columns in zip(positions, partial):
-            sums[:, own] += columns[1:]
+            for total, column in zip(sums, columns[1:]):
+                np.add.at(total, own, column)
         rows = [dict(shard=shard, part="own", packet=pack(keys, *sums), spectrum=_spectrum({1: sums[_WORD_COUNT]}))]
         for sender, own in zip(received["sender"].to_pylist(), positions):
-            rows.append(dict(shard=sender, part="answer", sender=shard, packet=pack(np.zeros_like(own), *sums[:, own])))
+            answer = pack(np.zeros_like(own), *sums.take(own, axis=1))
+            rows.append(dict(shard=sender, part="answer", sender=shard, packet=answer))
         return pa.Table.from_pylist(rows, _PACKET_SCHEMA)
 
     return _per_shard(counts.mapInArrow(send, _PACKET_COLUMNS), n_shards, add_up, _PACKET_COLUMNS)
@@ -296,7 +300,9 @@ class _Estimator:
         entries = [self._words_and_contexts(packet) for packet in parts["own"]]
         for packet in parts["counts"]:
             entries += self._longer_grams(packet, parts["answer"])
-        columns = sum_by_gram(*map(np.concatenate, zip(*entries)))
+        entries = list(map(np.concatenate, zip(*entries)))
+        columns = sum_by_gram(*entries)
+        del entries
         row = {"shard": pa.array([shard], pa.int32()), "n_grams": [len(columns[0])], "grams": [pack(*columns)]}
         return pa.table(row)
 
@@ -312,10 +318,12 @@ class _Estimator:
         needed, by_length = _read_counts(packet)
         sums = np.empty((_N_SUMS, len(needed)), np.int64)
         for (_, own), answer in zip(trigrams.by_shard(trigrams.shard_of(needed, self._n_shards)), answers, strict=True):
-            sums[:, own] = unpack(answer)[1:]
-        backoffs, lower = self._backoffs(needed, sums), self._words(sums)[0]
+            for row, column in enumerate(unpack(answer)[1:]):
+                sums[row][own] = column
+        backoffs, lower, totals = self._backoffs(needed, sums), self._words(sums)[0], sums[_TOTAL].copy()
+        del needed, sums
         for length, grams in by_length.items():
-            contexts = sums[_TOTAL][grams.contexts], backoffs[grams.contexts]
+            contexts = totals[grams.contexts], backoffs[grams.contexts]
             lower, weights = self._interpolate(length, grams.counts, *contexts, lower[grams.suffixes])
             kept = grams.frequencies >= self._min_count
             yield grams.keys[kept], weights[kept], grams.frequencies[kept]

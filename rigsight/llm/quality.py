@@ -165,7 +165,7 @@ class _Sender:
     def __init__(
         self, hot_words: np.ndarray, hot: list[bytes], filters: np.ndarray, n_shards: int, shards: range, width: int
     ):
-        self._hot_words, self._filters = pd.Index(hot_words), filters
+        self._vocabulary, self._filters = trigrams.Vocabulary(hot_words), filters
         self._n_shards, self._shards, self._width = n_shards, shards, width
         self._word_weights = np.zeros(len(hot_words) + trigrams.FIRST_WORD, np.int64)
         others = [np.empty((2, 0), np.int64)]
@@ -178,19 +178,18 @@ class _Sender:
 
     def packets(self, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, bytes]]:
         """Yield, per merged shard, the texts concerned with their sums so far, and n-grams with owner and count."""
-        keys, (words, owners) = batch["key"].to_numpy(), trigrams.trigrams_of(batch["text"], self._hot_words)
-        n_predicted = np.bincount(owners)
-        # The first prediction passes the start marks.
-        settled = np.full(len(keys), self._word_weights[START])
-        rare = words[2] < 0
-        np.add.at(settled, owners[~rare], self._word_weights[words[2][~rare]])
-        pairs = key_of(*words[1:])
-        here, shards = self._locate(pairs)
-        kinds = [(grams, shards, owners[here]) for grams in (key_of(*words[:, here]), pairs[here])]
-        for grams, texts in (words[2][rare], owners[rare]), (np.full(len(keys), OPENING), np.arange(len(keys))):
-            here, shards = self._locate(grams)
-            kinds.append((grams[here], shards, texts[here]))
-        grams, shards, owners = map(np.concatenate, zip(*(self._settle(*kind, settled) for kind in kinds)))
+        keys, asked = batch["key"].to_numpy(), []
+        settled, n_predicted = np.zeros((2, len(keys)), np.int64)
+        for first, words, bounds in trigrams.marked_words(batch["text"], self._vocabulary):
+            texts = np.arange(first, first + len(bounds) - 1)
+            n_predicted[texts] = np.diff(bounds) - 2
+            # Hashed words are clipped to 0, which has no weight. The first prediction passes the start marks once.
+            weights = self._word_weights.take(words, mode="clip")
+            settled[texts] = np.add.reduceat(weights, bounds[:-1]) - self._word_weights[START]
+            for grams, shards, places in self._own_grams(words, bounds):
+                owners = np.repeat(texts, np.diff(places.searchsorted(bounds)))
+                asked.append(self._settle(grams, shards, owners, settled))
+        grams, shards, owners = map(np.concatenate, zip(*asked))
         yield _HOME_SHARD, pack(keys, settled, n_predicted), pack(*np.empty((3, 0), np.int64))
 
         distinct, numbers = np.unique(grams, return_inverse=True)
@@ -203,6 +202,19 @@ class _Sender:
             nothing = np.zeros_like(concerned)
             yield shard, pack(keys[concerned], nothing, nothing), pack(distinct[numbers[own]], renumbered, counts[own])
 
+    def _own_grams(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield these shards' trigrams, bigrams, hashed words and openings, with their shards and ascending places."""
+        pairs = key_of(words[1:-1], words[2:])
+        here, shards = self._locate(pairs)
+        predicted = words[2:][here] != START
+        here, shards = here[predicted], shards[predicted]
+        yield key_of(words[here], words[1:][here], words[2:][here]), shards, here
+        yield pairs[here], shards, here
+        rare = np.flatnonzero(words < 0)
+        for grams, places in (words[rare], rare), (np.full(len(bounds) - 1, OPENING), bounds[:-1]):
+            here, shards = self._locate(grams)
+            yield grams[here], shards, places[here]
+
     def _locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the words or pairs that belong to these shards, and their shards counted from 0."""
         shards = trigrams.shard_of(grams, self._n_shards) - self._shards.start
@@ -214,8 +226,10 @@ class _Sender:
     ) -> tuple[np.ndarray, ...]:
         """Add the weights of the hot n-grams to their owners' sums, and return those that a shard may have."""
         hot = self._hot_grams.get_indexer(grams)
-        np.add.at(settled, owners[hot >= 0], self._hot_weights[hot[hot >= 0]])
+        found = np.flatnonzero(hot >= 0)
+        np.add.at(settled, owners[found], self._hot_weights[hot[found]])
         places = _filter_places(grams, 8 * self._filters.shape[1])
-        passing = self._filters[shards, places >> 3] >> (places & 7) & 1
-        asked = np.flatnonzero(passing & (hot < 0))
+        octets = self._filters.take(shards * self._filters.shape[1] + (places >> 3))
+        passing = octets >> (places.astype(np.uint8) & 7) & 1
+        asked = np.flatnonzero(passing.view(bool) & (hot < 0))
         return grams[asked], shards[asked], owners[asked]

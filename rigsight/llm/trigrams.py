@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from rigsight.llm.words import LETTERS, SYMBOLS, Tokens, bounds_of, ranges, scramble, text_slices
+from rigsight.llm.words import LETTERS, SYMBOLS, Tokens, bounds_of, ranges, scramble, text_slices, utf8_bytes
 
 WORD_BITS = 21
 LAST_WORD = (1 << WORD_BITS) - 1
@@ -30,6 +30,10 @@ _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
+# The arrays for this much text stay in a core's cache, and so does a table of this many words.
+_TEXT_BYTES_IN_CACHE = 256 << 10
+_WORD_SLOTS = 1 << 16
+
 # Reducing by a large prime first lets every word of an n-gram affect its shard.
 _PRIME = 1_000_000_007
 
@@ -46,16 +50,38 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(texts, LETTERS | SYMBOLS, fold_case=False)
 
 
-def trigrams_of(texts: pa.Array, hot_words: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Return the trigram that ends at each word and each text's end, as three rows of words, and its text's number."""
-    tokens = tokenize(texts)
-    bounds, hashes = bounds_of(tokens.counts + 3), tokens.hashes().view(np.int64)
-    words, ranks = np.full(bounds[-1], START, np.int64), hot_words.get_indexer(hashes)
-    words[ranges(bounds[:-1] + 2, tokens.counts)] = np.where(ranks < 0, hashes | _HASHED, ranks + FIRST_WORD)
-    words[bounds[1:] - 1] = END
-    predicted = words[2:] != START
-    trigrams = np.stack([words[:-2][predicted], words[1:-1][predicted], words[2:][predicted]])
-    return trigrams, np.repeat(np.arange(len(texts)), tokens.counts + 1)
+class Vocabulary:
+    """Numbers the hot words by rank. The commonest are found in a small table, by the last bits of their hash."""
+
+    def __init__(self, hot_words: np.ndarray):
+        self._index = pd.Index(hot_words)
+        slots, ranks = np.unique(hot_words[: _WORD_SLOTS // 2] & (_WORD_SLOTS - 1), return_index=True)
+        # An empty slot holds a hash that doesn't lead to it.
+        self._slots = np.repeat(~np.arange(_WORD_SLOTS), 2).reshape(-1, 2)
+        self._slots[slots] = np.column_stack([hot_words[ranks], ranks + FIRST_WORD])
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the key of each hashed token."""
+        found, keys = self._slots.take(hashes & (_WORD_SLOTS - 1), axis=0).T
+        missed = np.flatnonzero(found != hashes)
+        ranks = self._index.get_indexer(hashes[missed])
+        keys[missed] = np.where(ranks < 0, hashes[missed] | _HASHED, ranks + FIRST_WORD)
+        return keys
+
+
+def marked_words(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield a few texts at a time: the number of the first, their words in one row, and each text's bounds in it.
+
+    A text's words stand between two start marks and an end mark.
+    """
+    firsts = np.unique(utf8_bytes(texts)[1][:-1] // _TEXT_BYTES_IN_CACHE, return_index=True)[1]
+    for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
+        tokens = tokenize(texts[first:stop])
+        bounds = bounds_of(tokens.counts + 3)
+        words = np.full(bounds[-1], START, np.int64)
+        words[ranges(bounds[:-1] + 2, tokens.counts)] = vocabulary.keys(tokens.hashes().view(np.int64))
+        words[bounds[1:] - 1] = END
+        yield first, words, bounds
 
 
 def key_of(grams: np.ndarray, *further: np.ndarray) -> np.ndarray:
@@ -73,9 +99,18 @@ def words_of(grams: np.ndarray, spelt: np.ndarray) -> list[np.ndarray]:
     return [np.where(grams < 0, spelt[at], grams >> (2 - at) * WORD_BITS & LAST_WORD) for at in range(3)]
 
 
+def suffix_of(grams: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+    """Return the key of each trigram's last two words, which are ``spelt`` where its own key is a hash."""
+    suffixes, hashed = grams & (1 << 2 * WORD_BITS) - 1, np.flatnonzero(grams < 0)
+    suffixes[hashed] = key_of(*spelt[1:, hashed])
+    return suffixes
+
+
 def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
     """Return the shard of each word or pair of words. A trigram belongs to the shard of its last two words."""
-    return grams % _PRIME % n_shards
+    # NumPy divides by a constant several times faster than it takes the remainder.
+    reduced = grams - grams // _PRIME * _PRIME
+    return reduced - reduced // n_shards * n_shards
 
 
 def passes(n_shards: int, n_cores: int) -> list[range]:
@@ -92,11 +127,23 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[positions[0]]), positions
 
 
+def sorted_runs(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct n-grams in ascending order, an order that sorts all of them, and each one's bounds in it."""
+    order = grams.argsort()
+    ordered, is_bound = grams[order], np.ones(len(grams) + 1, bool)
+    is_bound[1:-1] = ordered[1:] != ordered[:-1]
+    bounds = np.flatnonzero(is_bound)
+    return ordered[bounds[:-1]], order, bounds
+
+
 def sum_by_gram(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Return the distinct n-grams in ascending order, and the sum of each amount for each of them."""
-    order = grams.argsort()
-    starts = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
-    return grams[order[starts]], *(np.add.reduceat(amount[order], starts) for amount in amounts)
+    distinct, order, bounds = sorted_runs(grams)
+    return distinct, *(np.add.reduceat(amount[order], bounds[:-1]) for amount in amounts)
+
+
+def _unsigned(n_bytes: int) -> np.dtype:
+    return np.dtype(f"<u{1 << (n_bytes - 1).bit_length()}")
 
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
@@ -105,9 +152,13 @@ def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     for column in np.diff(keys, prepend=0), *values:
         # With the sign in the lowest bit, small numbers leave the upper planes empty, and those are left out.
         column = np.asarray(column, np.int64)
-        folded = (column << 1 ^ column >> 63).astype("<u8")
-        widths.append((int(folded.max(initial=1)).bit_length() + 7) // 8)
-        planes += [plane.copy() for plane in folded.view(np.uint8).reshape(-1, 8).T[: widths[-1]]]
+        widths.append(max(int(column.max(initial=0)), ~int(column.min(initial=0))).bit_length() // 8 + 1)
+        size = _unsigned(widths[-1]).itemsize
+        folded = column.astype(f"<i{size}")
+        signs = folded >> 8 * size - 1
+        folded <<= 1
+        folded ^= signs
+        planes += [plane.copy() for plane in folded.view(np.uint8).reshape(-1, size).T[: widths[-1]]]
     compressor = zstandard.ZstdCompressor(level=1).compressobj(size=len(planes) * len(keys))
     blocks = [compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([len(widths), *widths]), *blocks, compressor.flush()])
@@ -117,11 +168,14 @@ def unpack(packet: bytes) -> np.ndarray:
     """Return the columns that :func:`pack` was given, as the rows of an array."""
     widths = list(packet[1 : 1 + packet[0]])
     planes = np.frombuffer(zstandard.decompress(packet[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
-    columns, planes = np.zeros((len(widths), planes.shape[1]), "<u8"), iter(planes)
-    for folded, width in zip(columns, widths):
-        for at in range(width):
-            folded.view(np.uint8)[at::8] = next(planes)
-        folded[:] = folded >> 1 ^ -(folded & 1)
-    columns = columns.view("<i8")
-    columns[0] = columns[0].cumsum()
+    columns, planes = np.empty((len(widths), planes.shape[1]), np.int64), iter(planes)
+    for column, width in zip(columns, widths):
+        folded = next(planes).astype(_unsigned(width))
+        for at in range(1, width):
+            folded.view(np.uint8)[at :: folded.itemsize] = next(planes)
+        signs = -(folded & 1)
+        folded >>= 1
+        folded ^= signs
+        column[:] = folded.view(f"<i{folded.itemsize}")
+    columns[0].cumsum(out=columns[0])
     return columns

@@ -1,9 +1,12 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rigsight.llm import kneser_ney, quality
+from rigsight.llm import kneser_ney, quality, trigrams
 from rigsight.llm.kneser_ney import ModelSettings, discounts, fit_trigram_model
 from rigsight.llm.quality import judge_quality, score_perplexity
 from rigsight.sources import filesystem
@@ -131,6 +134,28 @@ def test_merged_shards_and_several_passes_give_the_textbook_perplexities(spark,
         assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
 
 
+def test_a_pass_over_much_text_works_in_little_memory():
+    texts = TRUSTED[:150] * 40
+    batch = pa.record_batch({"key": np.arange(len(texts)), "text": texts})
+    hot_words = np.unique(trigrams.tokenize(batch["text"]).hashes().view(np.int64))
+    sender = quality._Sender(hot_words, [], np.zeros((2, 8), np.uint8), 8, range(2), 1)
+    tracemalloc.start()
+    try:
+        ((_, owners, _),) = sender.packets(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert trigrams.unpack(owners)[2].tolist() == [len(text.split()) + 1 for text in texts]
+    assert peak < 2 * batch.nbytes
+
+
+def test_words_that_share_a_slot_keep_their_own_keys():
+    vocabulary = trigrams.Vocabulary(np.array([5, 5 + (1 << 40), -7]))
+    keys = vocabulary.keys(np.array([-7, 5 + (1 << 40), 5, 5 + (1 << 41), 0, -1]))
+    assert (keys[:3] - trigrams.FIRST_WORD).tolist() == [2, 1, 0]
+    assert (keys[3:] < 0).all() and len(set(keys)) == 6
+
+
 def test_junk_is_dropped_by_the_standard_of_its_own_language(spark):
     model = fit_trigram_model(documents(spark, [document(0, text) for text in TRUSTED]))
     rows = [document(None, None)]
