@@ -2,7 +2,8 @@ import time
 
 import pytest
 
-from rigsight.workspace import in_background
+from rigsight.workspace import in_background, in_own_session, session_defaults
+from tests.compare import assert_same_rows
 
 
 def test_background_work_is_cancelled_when_its_block_fails(spark):
@@ -19,3 +20,12 @@ def test_background_work_is_cancelled_when_its_block_fails(spark):
 def test_a_failure_in_the_background_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError), in_background(spark, lambda: 1 / 0):
         pass
+
+
+def test_an_own_session_starts_with_the_same_settings_and_keeps_its_changes(spark):
+    rows = spark.range(5).selectExpr("id % 2 AS repeated", "nullif(id, 3) AS holed")
+    name = "spark.sql.maxMetadataStringLength"
+    with session_defaults(spark, {name: "321"}):
+        moved = in_own_session(rows)
+    assert (moved.sparkSession.conf.get(name), spark.conf.get(name, None)) == ("321", None)
+    assert_same_rows(moved, rows)
